@@ -35,7 +35,8 @@ def is_holdout(url: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(url), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def stance_pipeline() -> Pipeline:
+def feature_pipeline() -> Pipeline:
+    """Normalised text to hashed, IDF-weighted unigram and bigram features."""
     tok = RegexTokenizer(inputCol="text", outputCol="tokens", gaps=False,
                          pattern=r"[a-z0-9]+|[^\sa-z0-9\p{Punct}]", toLowercase=True)
     bi = NGram(n=2, inputCol="tokens", outputCol="bigrams")
@@ -44,10 +45,12 @@ def stance_pipeline() -> Pipeline:
     idf1 = IDF(inputCol="tf1", outputCol="idf1")
     idf2 = IDF(inputCol="tf2", outputCol="idf2")
     vec = VectorAssembler(inputCols=["idf1", "idf2"], outputCol="features")
-    lab = StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip")
-    lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
-                            maxIter=100, regParam=0.05, elasticNetParam=0.0)
-    return Pipeline(stages=[tok, bi, tf1, tf2, idf1, idf2, vec, lab, lr])
+    return Pipeline(stages=[tok, bi, tf1, tf2, idf1, idf2, vec])
+
+
+def classifier() -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
+                              maxIter=100, regParam=0.05, elasticNetParam=0.0)
 
 
 def train_and_predict(pages: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,10 +62,11 @@ def train_and_predict(pages: DataFrame, marks: DataFrame) -> tuple[DataFrame, Da
     texts = article_texts(pages)
     labelled = texts.join(marks.select("url", "label"), "url")
     train = labelled.filter(~is_holdout(F.col("url")))
-    model = stance_pipeline().fit(train)
-    labels = model.stages[-2].labels
-    to_label = IndexToString(inputCol="prediction", outputCol="pred_label", labels=labels)
-    scored = to_label.transform(model.transform(texts.withColumn("label", F.lit(None).cast("string"))))
+    feats = feature_pipeline().fit(train)
+    indexer = StringIndexer(inputCol="label", outputCol="y").fit(train)
+    lr = classifier().fit(indexer.transform(feats.transform(train)))
+    to_label = IndexToString(inputCol="prediction", outputCol="pred_label", labels=indexer.labels)
+    scored = to_label.transform(lr.transform(feats.transform(texts)))
     preds = scored.select("url", F.col("pred_label").alias("label"),
                           F.array_max(vector_to_array("probability")).alias("probability"))
     judged = (labelled.select("url", F.col("label").alias("truth"), is_holdout(F.col("url")).alias("held"))
