@@ -100,17 +100,25 @@ def sentiment_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trend (H1)
 
-def gold_trend_intents(spark: SparkSession, folder: str) -> DataFrame:
-    """Long-only H1 trend entries: vote of two, bullish gate, first matching branch."""
-    t = with_bar_end(trend_frame(numbered_bars(spark, folder, ("H1",))))
-    t = with_quote(t, clean_ticks(spark, folder))
-    t = bars_with_topic(t, read_table(spark, folder, "instruments"))
-    t = with_verdict(t, read_table(spark, folder, "verdict_texts"))
+def trend_intents(h1_bars: DataFrame, ticks: DataFrame, instruments: DataFrame,
+                  verdict_texts: DataFrame) -> DataFrame:
+    """Long-only trend entries of merged H1 bars: vote of two, bullish gate, first matching branch."""
+    t = with_bar_end(trend_frame(ind.with_row_number(h1_bars)))
+    t = with_quote(t, ticks)
+    t = bars_with_topic(t, instruments)
+    t = with_verdict(t, verdict_texts)
     entry = rules.trend_entry(F.col("bid"))
     gated = t.filter((F.col("label") == "bullish") & (F.size(rules.trend_votes()) >= 2))
     return as_intents(gated.withColumn("s", entry).filter(F.col("s").isNotNull()))
 
 
+def gold_trend_intents(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend entries of every H1 series of the stored tables."""
+    h1 = merged_bars(spark, folder).filter(F.col("timeframe") == "H1")
+    return trend_intents(h1, clean_ticks(spark, folder), read_table(spark, folder, "instruments"),
+                         read_table(spark, folder, "verdict_texts"))
+
+
 def gold_trend_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Trend entries written to an intent table and read back."""
     return _written(spark, gold_trend_intents(spark, folder), "gold_trend_signals", INTENT_COLUMNS)

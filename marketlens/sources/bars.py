@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.time import bar_end
-from marketlens.session import cut_lineage
+from marketlens.session import cut_lineage, path_exists
 from marketlens.sources.tables import read_table
 
 SERIES = ["server", "symbol", "timeframe"]
@@ -61,7 +61,7 @@ def upsert_bar_table(spark: SparkSession, downloads: DataFrame, table_path: str)
     the files it replaces.
     """
     new = downloads.select(*SERIES, "time", *BAR_VALUES, "downloaded_at")
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         old = spark.read.parquet(table_path).select(*SERIES, "time", *BAR_VALUES, "downloaded_at")
         new = old.unionByName(new)
     merged = cut_lineage(merge_bar_downloads(new))
@@ -69,13 +69,6 @@ def upsert_bar_table(spark: SparkSession, downloads: DataFrame, table_path: str)
     return spark.read.parquet(table_path).select(*MERGED_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 # ---------------------------------------------------------------- CSV exports
 
 _PATH_BY_FOLDER = r"^exports/([^/]+)/([^/]+)/[^/]+\.csv$"
