@@ -45,6 +45,17 @@ def screen_portfolio(positions: DataFrame, stop: float = -15.0, target: float =
     return close_orders(p.withColumn("reason", reason).filter(F.col("reason").isNotNull()))
 
 
+# SQL statement of portfolio_exit_screen: auto positions at or past -15 (stop)
+# or +5 (target) in a snapshot, closed on the opposite side.
+PORTFOLIO_EXIT_SQL = """
+SELECT snapshot_ts, ticket, account, symbol,
+       CASE type WHEN 0 THEN 'sell' WHEN 1 THEN 'buy' END AS side, volume,
+       CASE WHEN profit <= -15 THEN 'stop' ELSE 'target' END AS reason, 'Close order' AS comment
+FROM (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY snapshot_ts, ticket) = 1)
+WHERE comment = 'auto' AND (profit <= -15 OR profit >= 5)
+"""
+
+
 def portfolio_exit_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Close orders for every auto position that hit -15 or +5 in a snapshot."""
     return screen_portfolio(read_table(spark, folder, "positions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.time import bar_end
 from marketlens.operators import indicators as ind
 from marketlens.operators.recursive import with_recurrences
-from marketlens.sources.bars import SERIES, merged_bars
+from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
 from marketlens.sources.tables import read_table
 
 KEY = [*SERIES, "time"]
@@ -37,6 +37,62 @@ def numbered_bars(spark: SparkSession, folder: str, timeframes: tuple[str, ...]
 
 # ---------------------------------------------------------------- bounded windows
 
+# ---------------------------------------------------------------- SQL statements of the bounded windows
+# Plain SQL over the stored tables for the window indicators; the tests run
+# them on a separate SQL engine and compare with the DataFrame jobs.
+
+_NUMBERED_BARS_SQL = f"""
+WITH merged AS ({MERGED_BARS_SQL}),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY server, symbol, timeframe ORDER BY time) AS rn FROM merged
+)"""
+_SERIES_ROWS = "PARTITION BY server, symbol, timeframe ORDER BY time ROWS BETWEEN {n} PRECEDING AND CURRENT ROW"
+
+SMA_SQL = _NUMBERED_BARS_SQL + """
+SELECT server, symbol, timeframe, time,
+""" + ",\n".join(f"  CASE WHEN rn >= {n} THEN avg(close) OVER ({_SERIES_ROWS.format(n=n - 1)}) END AS sma_{n}"
+                  for n in (5, 14, 20, 21, 50)) + """
+FROM numbered"""
+
+GAIN_LOSS_SQL = _NUMBERED_BARS_SQL + """
+SELECT server, symbol, timeframe, time,
+  coalesce(greatest(close - lag(close) OVER w, 0), 0) AS gain,
+  coalesce(greatest(lag(close) OVER w - close, 0), 0) AS loss
+FROM numbered
+WINDOW w AS (PARTITION BY server, symbol, timeframe ORDER BY time)"""
+
+SUPPORT_RESISTANCE_SQL = _NUMBERED_BARS_SQL + f"""
+SELECT server, symbol, timeframe, time,
+  max(high) OVER ({_SERIES_ROWS.format(n=19)}) AS resistance,
+  min(low) OVER ({_SERIES_ROWS.format(n=19)}) AS support
+FROM numbered"""
+
+AVERAGE_BODY_SQL = _NUMBERED_BARS_SQL + f"""
+SELECT server, symbol, timeframe, time, avg(abs(close - open)) OVER ({_SERIES_ROWS.format(n=19)}) AS avg_body
+FROM numbered"""
+
+BAR_SHIFT_SQL = _NUMBERED_BARS_SQL + """
+SELECT server, symbol, timeframe, time,
+""" + ",\n".join(f"  lag({c}, {k}) OVER (PARTITION BY server, symbol, timeframe ORDER BY time) AS {c}_{k}"
+                  for k in (1, 2) for c in ("open", "high", "low", "close")) + """
+FROM numbered"""
+
+ATR_SQL = _NUMBERED_BARS_SQL + f""",
+ranges AS (
+  SELECT *, greatest(high, lag(close) OVER s) - least(low, lag(close) OVER s) AS tr
+  FROM numbered WINDOW s AS (PARTITION BY server, symbol, timeframe ORDER BY time)
+)
+SELECT server, symbol, timeframe, time,
+  CASE WHEN rn >= 15 THEN avg(tr) OVER ({_SERIES_ROWS.format(n=13)}) END AS atr
+FROM ranges"""
+
+CURRENT_BAR_SQL = f"""
+WITH merged AS ({MERGED_BARS_SQL})
+SELECT server, symbol, timeframe, max(time) AS newest_time, count(*) AS n_bars,
+       arg_max(is_forming, time) AS forming
+FROM merged GROUP BY server, symbol, timeframe"""
+
+
 def sma(spark: SparkSession, folder: str) -> DataFrame:
     """Simple moving averages of close at 5, 14, 20, 21 and 50 bars."""
     b = numbered_bars(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.prices import round_to_digits
-from marketlens.functions.time import bar_end, trading_session
+from marketlens.functions.time import bar_end, period_start, trading_session
 from marketlens.operators import indicators as ind
 from marketlens.operators import rules
 from marketlens.operators.positions import distinct_positions, holdings, snapshot_at
@@ -119,6 +119,46 @@ def gold_trend_intents(spark: SparkSession, folder: str) -> DataFrame:
                          read_table(spark, folder, "verdict_texts"))
 
 
+# Trend branches whose entry marks the bar as traded; the RSI and CCI branches
+# never mark it, so they may order again on later ticks of the same bar.
+MARKING_RULES = ("breakout", "support")
+
+
+def once_per_bar_filter(entries: DataFrame, bar_keys, order_cols, marks: Column) -> DataFrame:
+    """Keep the entries of each bar up to its first marking evaluation, or all when none marks.
+
+    Every row of the marking evaluation itself survives (all its tiers); rows
+    of later evaluations in that bar are dropped. One window per bar, so the
+    partition is bounded by one bar's ticks however hot the symbol is.
+    """
+    at = F.struct(*order_cols)
+    first_mark = F.min(F.when(marks, at)).over(Window.partitionBy(*bar_keys))
+    return entries.withColumn("_first_mark", first_mark) \
+        .filter(F.col("_first_mark").isNull() | (at <= F.col("_first_mark"))).drop("_first_mark")
+
+
+def once_per_bar(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend entries evaluated at every tick of the forming H1 bar, at most one marking entry per bar.
+
+    Each clean tick is equi-joined to the trend feature row of the H1 bar it
+    falls in and priced at its own bid; the news gate is the verdict current
+    at the tick. After the first evaluation whose entry marks the bar,
+    later ticks of that bar give no entries.
+    """
+    feats = trend_frame(numbered_bars(spark, folder, ("H1",)))
+    t = clean_ticks(spark, folder).select("symbol", "ts", "seq", "bid", period_start("ts", 3600).alias("time"))
+    x = feats.join(t, ["symbol", "time"])
+    x = bars_with_topic(x, read_table(spark, folder, "instruments"))
+    x = with_verdict(x, read_table(spark, folder, "verdict_texts"), at="ts")
+    gated = x.filter((F.col("label") == "bullish") & (F.size(rules.trend_votes()) >= 2))
+    entries = gated.withColumn("s", rules.trend_entry(F.col("bid"))).filter(F.col("s").isNotNull())
+    entries = entries.withColumn("marks_bar", F.col("s.rule").isin(*MARKING_RULES))
+    kept = once_per_bar_filter(entries, KEY, ["ts", "seq"], F.col("marks_bar"))
+    return kept.select(*KEY, "ts", "seq", "s.rule", "s.side", "s.volume", "s.price",
+                       F.lit(rules.DEFAULT_MAGIC).cast("bigint").alias("magic"),
+                       F.lit(rules.DEFAULT_COMMENT).cast("string").alias("comment"), "marks_bar")
+
+
 def gold_trend_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Trend entries written to an intent table and read back."""
     return _written(spark, gold_trend_intents(spark, folder), "gold_trend_signals", INTENT_COLUMNS)

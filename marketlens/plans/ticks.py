@@ -10,7 +10,7 @@ from marketlens.operators import indicators as ind
 from marketlens.operators.quotes import latest_quotes
 from marketlens.session import new_run_dir
 from marketlens.sources.tables import read_table
-from marketlens.sources.ticks import clean_ticks, cleanse_ticks, write_tick_tables
+from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks, cleanse_ticks, write_tick_tables
 
 BAR_COLUMNS = ["symbol", "timeframe", "time", "bar_end", "open", "high", "low", "close",
                "tick_volume", "spread", "real_volume"]
@@ -91,6 +91,14 @@ def first_tick_per_bar(spark: SparkSession, folder: str) -> DataFrame:
     return res.select("symbol", "timeframe", "time", "q.seq", "q.ts", "q.bid", "q.ask")
 
 
+# SQL statement of latest_quote: the newest clean tick of each symbol by (ts, seq).
+LATEST_QUOTE_SQL = f"""
+WITH clean AS ({CLEAN_TICKS_SQL})
+SELECT symbol, ts, seq, bid, ask FROM clean
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, seq DESC) = 1
+"""
+
+
 def latest_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Newest clean bid and ask per symbol."""
     return latest_quotes(clean_ticks(spark, folder)).select("symbol", "ts", "seq", "bid", "ask")

@@ -28,6 +28,18 @@ CSV_HEADER_EN = ["time", "open", "high", "low", "close", "tick_volume", "spread"
 CSV_HEADER_ZH = ["时间", "开盘价", "最高价", "最低价", "收盘价", "成交量", "点差", "实际成交量"]
 
 
+# SQL of the merged bar table over the ``bars`` view: the latest download of
+# each bar wins, and a bar still forming at its download is flagged.
+MERGED_BARS_SQL = """
+SELECT server, symbol, timeframe, time, open, high, low, close, tick_volume, spread, real_volume,
+       downloaded_at,
+       time + CASE timeframe WHEN 'M15' THEN INTERVAL 15 MINUTE WHEN 'H1' THEN INTERVAL 1 HOUR
+                             WHEN 'D1' THEN INTERVAL 1 DAY END > downloaded_at AS is_forming
+FROM bars
+QUALIFY row_number() OVER (PARTITION BY server, symbol, timeframe, time ORDER BY downloaded_at DESC) = 1
+"""
+
+
 def merge_bar_downloads(downloads: DataFrame) -> DataFrame:
     """One bar per ``(server, symbol, timeframe, time)``; the latest download wins.
 

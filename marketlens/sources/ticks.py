@@ -15,6 +15,15 @@ from marketlens.sources.tables import read_table
 CLEAN_COLUMNS = ["seq", "symbol", "ts", "bid", "ask", "received_at"]
 
 
+# SQL of the clean tick table over the ``ticks`` view: the earliest delivery
+# of each tick id, kept when its quote is usable.
+CLEAN_TICKS_SQL = """
+SELECT seq, symbol, ts, bid, ask, received_at FROM (
+  SELECT * FROM ticks QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1
+) WHERE bid IS NOT NULL AND ask IS NOT NULL AND bid > 0 AND ask >= bid
+"""
+
+
 def _first_delivery(ticks: DataFrame) -> DataFrame:
     """Collapse re-deliveries: one row per ``seq`` with its earliest arrival.
 
