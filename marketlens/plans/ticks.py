@@ -91,6 +91,35 @@ def first_tick_per_bar(spark: SparkSession, folder: str) -> DataFrame:
     return res.select("symbol", "timeframe", "time", "q.seq", "q.ts", "q.bid", "q.ask")
 
 
+# A tick counts towards a bar when it arrives at most this long after the bar's close.
+LATE_AFTER_SECONDS = 600
+
+
+def tick_bar_deadlines(ticks: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """One row per tick and timeframe with its bar's open time and arrival deadline."""
+    tfs = F.explode(F.array(*[F.struct(F.lit(tf).alias("tf"), F.lit(sec * MICROS).alias("len"))
+                              for tf, sec in TIMEFRAME_SECONDS.items()]))
+    x = ticks.select("symbol", "ts", "seq", "bid", "received_at", tfs.alias("_tf"))
+    us = F.unix_micros("ts")
+    start = us - F.pmod(us, F.col("_tf.len"))
+    return x.select("symbol", F.col("_tf.tf").alias("timeframe"), F.timestamp_micros(start).alias("time"),
+                    "ts", "seq", "bid", "received_at",
+                    F.timestamp_micros(start + F.col("_tf.len") + late_after_seconds * MICROS).alias("deadline"))
+
+
+def late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bar, the clean ticks that arrived more than ten minutes after the bar closed.
+
+    These are the ticks a live bar feed leaves out of its bars; the count is
+    a feed-latency report per symbol, timeframe and bar.
+    """
+    rows = tick_bar_deadlines(clean_ticks(spark, folder).select("symbol", "ts", "seq", "bid", "received_at"))
+    return (rows.filter(F.col("received_at") > F.col("deadline"))
+            .groupBy("symbol", "timeframe", "time")
+            .agg(F.count(F.lit(1)).alias("late_ticks"),
+                 F.max(F.unix_micros("received_at") - F.unix_micros("deadline")).alias("worst_delay_us")))
+
+
 # SQL statement of latest_quote: the newest clean tick of each symbol by (ts, seq).
 LATEST_QUOTE_SQL = f"""
 WITH clean AS ({CLEAN_TICKS_SQL})

@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.time import MICROS, TIMEFRAME_SECONDS
-from marketlens.plans.ticks import BAR_COLUMNS
+from marketlens.functions.time import MICROS
+from marketlens.plans.ticks import BAR_COLUMNS, LATE_AFTER_SECONDS, tick_bar_deadlines
 from marketlens.session import new_run_dir, path_exists
 from marketlens.sources.ticks import quote_problem
 from marketlens.streaming.common import BatchSink, batch_label, run_until_caught_up, stream_table
 
-LATE_AFTER_SECONDS = 600
 BAR_KEY = ["symbol", "timeframe", "time"]
 
 BAR_SCHEMA = T.StructType([
@@ -52,18 +51,6 @@ OPEN_SCHEMA = T.StructType([
 CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampType())])
 
 
-def _per_timeframe(ticks: DataFrame) -> DataFrame:
-    """One row per tick and timeframe with the bar's open, close and arrival deadline."""
-    tfs = F.explode(F.array(*[F.struct(F.lit(tf).alias("tf"), F.lit(sec * MICROS).alias("len"))
-                              for tf, sec in TIMEFRAME_SECONDS.items()]))
-    x = ticks.select("symbol", "ts", "seq", "bid", "received_at", tfs.alias("_tf"))
-    us = F.unix_micros("ts")
-    start = us - F.pmod(us, F.col("_tf.len"))
-    return x.select("symbol", F.col("_tf.tf").alias("timeframe"), F.timestamp_micros(start).alias("time"),
-                    "ts", "seq", "bid", "received_at",
-                    F.timestamp_micros(start + F.col("_tf.len") + LATE_AFTER_SECONDS * MICROS).alias("deadline"))
-
-
 def _deadline(df: DataFrame) -> F.Column:
     return F.timestamp_micros(F.unix_micros("time") + F.when(F.col("timeframe") == "M15", 900 * MICROS)
                               .when(F.col("timeframe") == "H1", 3600 * MICROS)
@@ -117,7 +104,7 @@ class TickBarStream:
         """One micro-batch of distinct usable ticks."""
         label = batch_label(batch_id)
         prev_open, clock = self._state_before(self._latest_label(below=batch_id))
-        rows = _per_timeframe(ticks).persist()
+        rows = tick_bar_deadlines(ticks, LATE_AFTER_SECONDS).persist()
         try:
             newest = rows.agg(F.max("received_at").alias("m")).first()["m"]
             closed_before = F.lit(False) if clock is None else F.col("deadline") < F.lit(clock)

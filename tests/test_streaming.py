@@ -13,7 +13,8 @@ from marketlens.plans import exits as batch_exits
 from marketlens.sources.news import ingest_payloads
 from marketlens.sources.tables import read_table
 from marketlens.sources.ticks import clean_ticks
-from marketlens.streaming.bars import TickBarStream, _per_timeframe
+from marketlens.plans.ticks import late_tick_counts, tick_bar_deadlines
+from marketlens.streaming.bars import TickBarStream
 from marketlens.streaming.exits import ExitStream
 from marketlens.streaming.news import NewsIngestStream
 from marketlens.streaming.common import stream_table
@@ -48,7 +49,7 @@ def _same(a, b):
 
 
 def _on_time_bars(ticks):
-    rows = _per_timeframe(ticks).filter(F.col("received_at") <= F.col("deadline"))
+    rows = tick_bar_deadlines(ticks).filter(F.col("received_at") <= F.col("deadline"))
     key = F.struct("ts", "seq")
     return rows.groupBy("symbol", "timeframe", "time").agg(
         F.min_by("bid", key).alias("open"), F.max("bid").alias("high"), F.min("bid").alias("low"),
@@ -77,6 +78,8 @@ def test_tick_bars_restart_gives_same_rows(spark, data_dir, tmp_path):
     assert got.groupBy("symbol", "timeframe", "time").count().filter("count > 1").count() == 0
     assert first <= got.count()
     _same(got, _on_time_bars(clean_ticks(spark, odd)).select(*cols))
+    want_late = late_tick_counts(spark, odd).select("symbol", "timeframe", "time", "late_ticks")
+    _same(job.late_tick_counts(), want_late)
 
 
 def test_exit_stream_one_order_per_ticket(spark, data_dir, tmp_path):
