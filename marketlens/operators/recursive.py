@@ -1,11 +1,24 @@
-"""Recursive indicators (EMA, RSI, MACD) as one keyed scan per series.
+"""Recursive indicators (EMA, RSI, MACD) as keyed scans over bounded chunks.
 
 Spark has no exponential smoothing function, and a recurrence cannot be
-written as a bounded window. Each series is handed to ``applyInPandas`` once;
-the function sorts it by time and runs every requested recurrence with
-pandas' compiled ``ewm`` kernels, then returns the rows with the new columns.
-Because the input is already hash-partitioned by series (see
-``merge_bar_downloads``), the grouped scan adds no shuffle.
+written as a bounded window. Each series is numbered in time order and cut
+into chunks of ``chunk_rows`` rows; every chunk also receives copies of the
+``warmup_rows`` rows before it. ``applyInPandas`` runs all requested
+recurrences over one chunk at a time with pandas' compiled ``ewm`` kernels,
+starting at the first warm-up row as if the series began there, and returns
+only the chunk's own rows. A group therefore never holds more than
+``chunk_rows + warmup_rows`` rows however long a series grows, and the chunks
+of one long series are spread over many tasks.
+
+The warm-up makes the start state irrelevant: a smoother with weight ``a``
+forgets its start by ``(1 - a) ** warmup_rows``, and the warm-up is sized so
+that this is below 1e-30 for the slowest smoother requested (at least 1,000
+rows, the history the strategies were designed around). A series no longer
+than one chunk is computed in a single pass from its true first row, so the
+result is the textbook recursion exactly. The one case a warm-up cannot
+recover is a whole warm-up of unchanged closes right before a chunk: the
+smoothed gains and losses are then both zero at the warm-up's end, and an
+RSI reads as flat there instead of keeping its decayed earlier ratio.
 
 Specs are ``(kind, params, name)``:
 
@@ -26,13 +39,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SERIES = ("server", "symbol", "timeframe")
 
+# Rows per chunk of a series handed to one pandas call.
+CHUNK_ROWS = 100_000
+# Least warm-up copied in front of a chunk.
+MIN_WARMUP_ROWS = 1_000
+# Weight of the start state that may remain after the warm-up.
+WARMUP_RESIDUE = 1e-30
+
 
 def _ema(x: np.ndarray, alpha: float) -> np.ndarray:
     if len(x) == 0:
@@ -59,10 +82,37 @@ def _rolling_mean(x: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def compute_recurrences(close: np.ndarray, specs: Sequence[tuple]) -> dict[str, np.ndarray]:
-    """All requested recurrences over one series' closes, oldest first."""
+def _slowest_weights(kind: str, p) -> tuple[float, int]:
+    """(smallest smoothing weight, longest plain window) of one spec."""
+    if kind in ("ema", "rsi_span"):
+        return 2.0 / (p + 1), 1
+    if kind in ("rsi_zero", "rsi_sma"):
+        return 1.0 / p, p + 1
+    if kind in ("macd_line", "macd_signal", "macd_hist", "macd_main", "macd_main_sma"):
+        weights = [2.0 / (n + 1) for n in p]
+        return min(weights), (p[2] if kind == "macd_main_sma" else 1) + max(p)
+    raise ValueError(f"unknown recurrence {kind!r}")
+
+
+def warmup_rows(specs: Sequence[tuple]) -> int:
+    """Rows of history that make every requested recurrence forget its start."""
+    need = MIN_WARMUP_ROWS
+    for kind, p, _ in specs:
+        a, window = _slowest_weights(kind, p)
+        need = max(need, math.ceil(math.log(WARMUP_RESIDUE) / math.log(1.0 - a)) + window)
+    return need
+
+
+def compute_recurrences(close: np.ndarray, specs: Sequence[tuple],
+                        rn: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """All requested recurrences over consecutive closes, oldest first.
+
+    The smoothers start at the first close given. ``rn`` holds the rows'
+    numbers in the whole series (1 = oldest) and drives the warm-up masks;
+    by default the closes are the whole series.
+    """
     n_rows = len(close)
-    rn = np.arange(1, n_rows + 1)
+    rn = np.arange(1, n_rows + 1) if rn is None else np.asarray(rn)
     cache: dict = {}
 
     def ema(n):
@@ -116,21 +166,42 @@ def compute_recurrences(close: np.ndarray, specs: Sequence[tuple]) -> dict[str,
 
 
 def with_recurrences(df: DataFrame, specs: Sequence[tuple], keys: Sequence[str] = SERIES,
-                     order: str = "time", value: str = "close") -> DataFrame:
-    """Adds one DOUBLE column per spec, computed by a keyed scan per series.
+                     order: str = "time", value: str = "close", chunk_rows: int = CHUNK_ROWS,
+                     warmup: int | None = None) -> DataFrame:
+    """Adds one DOUBLE column per spec, computed by keyed scans over bounded chunks.
 
     All other columns pass through unchanged. NaN results become NULL.
+    ``warmup`` defaults to what the slowest smoother needs; a chunk never
+    holds fewer rows than its warm-up.
     """
+    specs = list(specs)
     names = [name for _, _, name in specs]
+    keys = list(keys)
+    lead = warmup_rows(specs) if warmup is None else warmup
+    chunk_rows = max(chunk_rows, lead)
     schema = T.StructType(list(df.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
-    specs = list(specs)
+    out_names = schema.names
+
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("long")
+    numbered = df.withColumn("_rn", rn)
+    chunk = F.floor((F.col("_rn") - 1) / chunk_rows).cast("long")
+    home = F.struct(chunk.alias("c"), F.lit(True).alias("own"))
+    # the last `lead` rows of a chunk are also sent, as warm-up, to the next chunk
+    ahead = F.struct((chunk + 1).alias("c"), F.lit(False).alias("own"))
+    in_tail = F.pmod(F.col("_rn") - 1, F.lit(chunk_rows)) >= chunk_rows - lead
+    targets = F.when(in_tail, F.array(home, ahead)).otherwise(F.array(home))
+    placed = (numbered.withColumn("_to", F.explode(targets))
+              .withColumn("_chunk", F.col("_to.c")).withColumn("_own", F.col("_to.own")).drop("_to"))
+    work_schema = T.StructType(list(placed.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
 
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        res = compute_recurrences(pdf[value].to_numpy(dtype="float64"), specs)
+        pdf = pdf.sort_values("_rn", kind="stable").reset_index(drop=True)
+        res = compute_recurrences(pdf[value].to_numpy(dtype="float64"), specs,
+                                  pdf["_rn"].to_numpy(dtype="int64"))
         for n in names:
             col = pd.Series(res[n], dtype="float64")
             pdf[n] = col.where(~col.isna(), None)
-        return pdf
+        return pdf[pdf["_own"].astype(bool)]
 
-    return df.groupBy(*keys).applyInPandas(scan, schema=schema)
+    scanned = placed.groupBy(*keys, "_chunk").applyInPandas(scan, schema=work_schema)
+    return scanned.select(*out_names)

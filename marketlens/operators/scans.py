@@ -3,48 +3,47 @@
 A latch that never resets and a cooldown that only accepted trades extend
 cannot be written as windows: each decision depends on earlier decisions.
 The candidates are first reduced natively to the rows that could change state
-(a few per series), then each series' candidates are scanned in bar order by
-``applyInPandas``.
+(a few per series); the scan then runs in three steps, none of which holds
+more than one chunk of a series:
+
+1. Candidates are stored once (a lineage cut in the shared folder) and
+   grouped by series and chunk of ``chunk_bars`` bar numbers.
+   Each chunk is run once from every possible entry state. The state is
+   small and finite: whether the latch is set, and how many bars of a
+   cooldown still reach into the chunk (0 to ``gap - 1``). The result is the
+   chunk's transition table, entry state to exit state.
+2. The tables of a series are folded in chunk order with a native window and
+   a higher-order ``aggregate``, giving the true entry state of each chunk.
+   A chunk without candidates passes the latch on and ends any cooldown.
+3. Each chunk is run again from its entry state and emits its decisions.
+
+The result equals one sequential pass over the whole series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import cut_lineage
 
-def _accept_with_cooldown(bars: Sequence[int], gap: int) -> list[bool]:
-    """Accept bar b when it is the first or ``b >= last_accepted + gap``."""
-    last = None
+# Bar numbers per chunk of a series.
+CHUNK_BARS = 100_000
+
+
+def _accept_with_cooldown(bars: Sequence[int], gap: int, last: int | None = None) -> tuple[list[bool], int | None]:
+    """Accept bar b when nothing was accepted yet or ``b >= last + gap``."""
     out = []
     for b in bars:
         ok = last is None or b >= last + gap
         if ok:
             last = b
         out.append(ok)
-    return out
-
-
-def cooldown_filter(candidates: DataFrame, keys: Sequence[str], bar_no: str = "bar_no",
-                    gap: int = 3) -> DataFrame:
-    """Candidates accepted under a bar cooldown; rejected ones do not extend it."""
-    schema = candidates.schema
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(bar_no, kind="stable").reset_index(drop=True)
-        keep = _accept_with_cooldown(pdf[bar_no].tolist(), gap)
-        return pdf[pd.Series(keep, dtype=bool)]
-
-    return candidates.groupBy(*keys).applyInPandas(scan, schema=schema)
-
-
-BAND_REVERSAL_OUT = T.StructType([
-    T.StructField("rule", T.StringType()), T.StructField("side", T.StringType()),
-    T.StructField("volume", T.DoubleType()),
-])
+    return out, last
 
 
 def band_reversal_decisions(rows: pd.DataFrame, gap: int = 3, state: dict | None = None) -> tuple[list, dict]:
@@ -79,25 +78,123 @@ def band_reversal_decisions(rows: pd.DataFrame, gap: int = 3, state: dict | None
     return trades, st
 
 
-def band_reversal_scan(candidates: DataFrame, keys: Sequence[str], gap: int = 3) -> DataFrame:
-    """Trades of the band-reversal advisor, one keyed scan per series.
+# A chunk's entry or exit state is one integer: latched * gap + bars of
+# cooldown still to run at the chunk's first bar number.
+
+def _decode(state: int, gap: int, first_bar: int) -> dict:
+    latched, wait = divmod(int(state), gap)
+    return {"latched": bool(latched), "last_trade": first_bar + wait - gap if wait else None}
+
+
+def _encode(st: dict, gap: int, next_first_bar: int) -> int:
+    wait = 0 if st["last_trade"] is None else max(0, st["last_trade"] + gap - next_first_bar)
+    return int(st["latched"]) * gap + wait
+
+
+# Runs one chunk's candidates (sorted by bar number) from a state; returns the
+# emitted rows and the state after the chunk.
+ChunkRun = Callable[[pd.DataFrame, dict], tuple[pd.DataFrame, dict]]
+
+
+def chunked_state_scan(candidates: DataFrame, keys: Sequence[str], bar_no: str, gap: int,
+                       latching: bool, run: ChunkRun, out_schema: T.StructType,
+                       chunk_bars: int = CHUNK_BARS) -> DataFrame:
+    """Exact sequential scan of a finite-state rule, run over bounded chunks.
+
+    ``run`` is the rule on one chunk; ``out_schema`` is the schema of what it
+    emits (the candidate columns plus its own). ``latching`` says whether the
+    state has a latch besides the cooldown.
+    """
+    keys = list(keys)
+    chunk_bars = max(chunk_bars, gap)
+    n_states = gap * (2 if latching else 1)
+    cols = candidates.columns
+    # both passes read the candidates: store them once (they are a small
+    # fraction of the bars) rather than recompute the features behind them
+    placed = cut_lineage(candidates.withColumn("_chunk", F.floor((F.col(bar_no) - 1) / chunk_bars).cast("long")))
+
+    def first_bar(chunk: int) -> int:
+        return chunk * chunk_bars + 1
+
+    def table(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(bar_no, kind="stable").reset_index(drop=True)
+        chunk = int(pdf["_chunk"].iloc[0])
+        exits = [_encode(run(pdf[cols], _decode(s, gap, first_bar(chunk)))[1], gap, first_bar(chunk + 1))
+                 for s in range(n_states)]
+        out = pdf.loc[[0], keys + ["_chunk"]].reset_index(drop=True)
+        out["_exits"] = [exits]
+        return out
+
+    key_fields = [candidates.schema[k] for k in keys]
+    table_schema = T.StructType(key_fields + [T.StructField("_chunk", T.LongType()),
+                                              T.StructField("_exits", T.ArrayType(T.IntegerType()))])
+    tables = placed.groupBy(*keys, "_chunk").applyInPandas(table, schema=table_schema)
+
+    # fold the tables of the earlier chunks of each series, in chunk order
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.array_sort(F.collect_list(F.struct("_chunk", "_exits")).over(earlier))
+
+    def carried(acc_state, acc_chunk, chunk):
+        # across a chunk without candidates the latch stays and the cooldown ends
+        return F.when(chunk == acc_chunk + 1, acc_state).otherwise(F.floor(acc_state / gap) * gap)
+
+    start = F.struct(F.lit(0).alias("state"), F.lit(-1).cast("long").alias("chunk"))
+    folded = F.aggregate(
+        prior, start,
+        lambda acc, x: F.struct(
+            F.element_at(x["_exits"], (carried(acc["state"], acc["chunk"], x["_chunk"]) + 1).cast("int"))
+            .alias("state"),
+            x["_chunk"].alias("chunk")))
+    entries = tables.select(*keys, "_chunk", folded.alias("_f")).select(
+        *keys, "_chunk",
+        carried(F.col("_f.state"), F.col("_f.chunk"), F.col("_chunk")).cast("int").alias("_entry"))
+
+    out_names = out_schema.names
+
+    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(bar_no, kind="stable").reset_index(drop=True)
+        chunk = int(pdf["_chunk"].iloc[0])
+        got, _ = run(pdf[cols], _decode(int(pdf["_entry"].iloc[0]), gap, first_bar(chunk)))
+        return got[out_names]
+
+    return (placed.join(entries, [*keys, "_chunk"])
+            .groupBy(*keys, "_chunk").applyInPandas(emit, schema=out_schema))
+
+
+def cooldown_filter(candidates: DataFrame, keys: Sequence[str], bar_no: str = "bar_no",
+                    gap: int = 3, chunk_bars: int = CHUNK_BARS) -> DataFrame:
+    """Candidates accepted under a bar cooldown; rejected ones do not extend it."""
+
+    def run(pdf: pd.DataFrame, st: dict) -> tuple[pd.DataFrame, dict]:
+        keep, last = _accept_with_cooldown(pdf[bar_no].tolist(), gap, st["last_trade"])
+        return pdf[pd.Series(keep, dtype=bool, index=pdf.index)], {"latched": False, "last_trade": last}
+
+    return chunked_state_scan(candidates, keys, bar_no, gap, False, run, candidates.schema, chunk_bars)
+
+
+BAND_REVERSAL_OUT = T.StructType([
+    T.StructField("rule", T.StringType()), T.StructField("side", T.StringType()),
+    T.StructField("volume", T.DoubleType()),
+])
+
+
+def band_reversal_scan(candidates: DataFrame, keys: Sequence[str], gap: int = 3,
+                       chunk_bars: int = CHUNK_BARS) -> DataFrame:
+    """Trades of the band-reversal advisor, one exact scan per series over bounded chunks.
 
     Output: the candidate columns plus ``rule, side, volume`` for each trade.
     """
-    fields = list(candidates.schema.fields) + list(BAND_REVERSAL_OUT.fields)
-    schema = T.StructType(fields)
-    names = [f.name for f in fields]
+    schema = T.StructType(list(candidates.schema.fields) + list(BAND_REVERSAL_OUT.fields))
+    names = schema.names
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_no", kind="stable").reset_index(drop=True)
-        trades, _ = band_reversal_decisions(pdf, gap)
+    def run(pdf: pd.DataFrame, st: dict) -> tuple[pd.DataFrame, dict]:
+        trades, st = band_reversal_decisions(pdf, gap, st)
         if not trades:
-            return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
-        idx = [t[0] for t in trades]
-        out = pdf.iloc[idx].reset_index(drop=True)
+            return pd.DataFrame({n: pd.Series(dtype="object") for n in names}), st
+        out = pdf.iloc[[t[0] for t in trades]].reset_index(drop=True)
         out["rule"] = [t[1] for t in trades]
         out["side"] = [t[2] for t in trades]
         out["volume"] = [t[3] for t in trades]
-        return out[names]
+        return out[names], st
 
-    return candidates.groupBy(*keys).applyInPandas(scan, schema=schema)
+    return chunked_state_scan(candidates, keys, "bar_no", gap, True, run, schema, chunk_bars)

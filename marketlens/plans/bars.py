@@ -9,7 +9,7 @@ from marketlens.sources.bars import (
     BAR_VALUES, MERGED_COLUMNS, SERIES, export_bars_csv, ingest_bar_exports, merged_bars, read_bars_csv,
     upsert_bar_table, write_bar_exports,
 )
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, read_written
 
 EXPORT_COLUMNS = ["symbol", "timeframe", "time", *BAR_VALUES, "file_id"]
 
@@ -24,7 +24,7 @@ def bar_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest saved CSV exports: write the bar table and the line quarantine, return the bars."""
     bars, quarantine = ingest_bar_exports(read_table(spark, folder, "bar_files"))
     bar_path, _ = write_bar_exports(bars, quarantine, new_run_dir(spark, "bar_export_ingest"))
-    return spark.read.parquet(bar_path).select(*EXPORT_COLUMNS)
+    return read_written(spark, bar_path, bars.schema).select(*EXPORT_COLUMNS)
 
 
 def bars_csv_export(spark: SparkSession, folder: str) -> DataFrame:

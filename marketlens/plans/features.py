@@ -15,7 +15,7 @@ from marketlens.functions.time import bar_end
 from marketlens.operators import indicators as ind
 from marketlens.operators.recursive import with_recurrences
 from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, read_written
 
 KEY = [*SERIES, "time"]
 SMA_PERIODS = (5, 14, 20, 21, 50)
@@ -375,5 +375,6 @@ def write_indicator_panel(panel: DataFrame, out_dir: str) -> str:
 def indicator_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the panel, write it partitioned by timeframe, return the stored table."""
     from marketlens.session import new_run_dir
-    out = write_indicator_panel(indicator_panel_frame(spark, folder), new_run_dir(spark, "indicator_panel"))
-    return spark.read.parquet(out).select(*KEY, *PANEL_COLUMNS)
+    panel = indicator_panel_frame(spark, folder)
+    out = write_indicator_panel(panel, new_run_dir(spark, "indicator_panel"))
+    return read_written(spark, out, panel.schema).select(*KEY, *PANEL_COLUMNS)

@@ -12,7 +12,7 @@ from marketlens.sources.news import (
     ITEM_COLUMNS, export_snapshots, ingest_payloads, keyword_union, news_items, read_snapshots,
     recent_items, write_news_items,
 )
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, read_written
 from marketlens.sources.verdicts import current_labels, verdict_history, write_verdict_history
 
 BATCH_SIZE = 5
@@ -24,7 +24,7 @@ def news_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the exploded item table and the payload quarantine; return the items."""
     items, quarantine = ingest_payloads(read_table(spark, folder, "news_payloads"))
     item_path, _ = write_news_items(items, quarantine, new_run_dir(spark, "news_payload_ingest"))
-    return spark.read.parquet(item_path).select(*ITEM_COLUMNS)
+    return read_written(spark, item_path, items.schema).select(*ITEM_COLUMNS)
 
 
 RECENT_COLUMNS = ["payload_id", "item_pos", "run_id", "keyword_pos", "title", "url", "published_at"]
@@ -96,8 +96,9 @@ def enriched_news(spark: SparkSession, folder: str) -> DataFrame:
 def news_article_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enriched news table and return it."""
     out = new_run_dir(spark, "news_article_enrich")
-    enriched_news(spark, folder).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
+    enriched = enriched_news(spark, folder)
+    enriched.write.mode("overwrite").parquet(out)
+    return read_written(spark, out, enriched.schema).select(*ENRICHED_COLUMNS)
 
 
 def with_batches(enriched: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
@@ -214,7 +215,7 @@ def news_sentiment_verdicts(spark: SparkSession, folder: str, scorer: Scorer | N
     out = new_run_dir(spark, "news_sentiment_verdicts")
     v = news_verdicts(spark, folder, scorer=scorer)
     v.write.mode("append").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("topic", "run_id", "as_of", "text", "status", "stance")
+    return read_written(spark, out, v.schema).select("topic", "run_id", "as_of", "text", "status", "stance")
 
 
 # ---------------------------------------------------------------- verdict store, snapshots
@@ -226,7 +227,7 @@ def verdict_history_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-topic verdict history with labels and validity ranges."""
     h = verdict_history(read_table(spark, folder, "verdict_texts"))
     out = write_verdict_history(h, new_run_dir(spark, "verdict_history_store"))
-    return spark.read.parquet(out).select(*HISTORY_COLUMNS)
+    return read_written(spark, out, h.schema).select(*HISTORY_COLUMNS)
 
 
 def current_verdict_label(spark: SparkSession, folder: str) -> DataFrame:

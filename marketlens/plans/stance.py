@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.html import main_content, ok_pages, paragraphs
 from marketlens.session import new_run_dir
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, read_written
 
 HOLDOUT_BUCKETS = 5
 
@@ -85,4 +85,4 @@ def article_stance_model(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "article_stance_model")
     metrics.write.mode("overwrite").json(f"{out}/metrics")
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    return spark.read.parquet(f"{out}/predictions")
+    return read_written(spark, f"{out}/predictions", preds.schema)

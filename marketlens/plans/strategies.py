@@ -23,7 +23,7 @@ from marketlens.operators.scans import band_reversal_scan, cooldown_filter
 from marketlens.plans.features import KEY, numbered_bars, reversion_frame, trend_frame
 from marketlens.session import new_run_dir
 from marketlens.sources.bars import SERIES, merged_bars
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, read_written
 from marketlens.sources.ticks import clean_ticks
 from marketlens.sources.verdicts import verdict_at, verdict_history
 
@@ -67,7 +67,7 @@ def write_intents(intents: DataFrame, out_dir: str) -> str:
 
 def _written(spark: SparkSession, intents: DataFrame, job: str, columns) -> DataFrame:
     out = write_intents(intents, new_run_dir(spark, job))
-    return spark.read.parquet(out).select(*columns)
+    return read_written(spark, out, intents.schema).select(*columns)
 
 
 # ---------------------------------------------------------------- news gate

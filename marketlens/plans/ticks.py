@@ -9,7 +9,7 @@ from marketlens.functions.time import TIMEFRAME_SECONDS, MICROS, period_start
 from marketlens.operators import indicators as ind
 from marketlens.operators.quotes import latest_quotes
 from marketlens.session import new_run_dir
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, read_written
 from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks, cleanse_ticks, write_tick_tables
 
 BAR_COLUMNS = ["symbol", "timeframe", "time", "bar_end", "open", "high", "low", "close",
@@ -21,7 +21,7 @@ def tick_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "ticks").select("seq", "symbol", "ts", "bid", "ask", "received_at")
     clean, quarantine = cleanse_ticks(raw)
     clean_path, _ = write_tick_tables(clean, quarantine, new_run_dir(spark, "tick_cleanse"))
-    return spark.read.parquet(clean_path).select("seq", "symbol", "ts", "bid", "ask", "received_at")
+    return read_written(spark, clean_path, clean.schema).select("seq", "symbol", "ts", "bid", "ask", "received_at")
 
 
 def _finest_bars(ticks: DataFrame, seconds: int) -> DataFrame:

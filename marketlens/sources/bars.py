@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.time import bar_end
 from marketlens.session import cut_lineage, path_exists
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, read_written
 
 SERIES = ["server", "symbol", "timeframe"]
 BAR_VALUES = ["open", "high", "low", "close", "tick_volume", "spread", "real_volume"]
@@ -78,7 +78,7 @@ def upsert_bar_table(spark: SparkSession, downloads: DataFrame, table_path: str)
         new = old.unionByName(new)
     merged = cut_lineage(merge_bar_downloads(new))
     merged.write.mode("overwrite").partitionBy("timeframe").parquet(table_path)
-    return spark.read.parquet(table_path).select(*MERGED_COLUMNS)
+    return read_written(spark, table_path, merged.schema).select(*MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------- CSV exports

@@ -146,7 +146,7 @@ def _rename_run_files(spark: SparkSession, staging: str, out_dir: str) -> None:
 
 def read_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     """Snapshot files read back: one row per item with ``run_id`` and 0-based ``pos``."""
-    raw = (spark.read.option("wholetext", True).text(f"{out_dir}/news_*.json")
+    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", "news_*.json").text(out_dir)
            .select(F.regexp_extract(F.col("_metadata.file_name"), r"^news_(.*)\.json$", 1).alias("run_id"),
                    F.from_json("value", SNAPSHOT_ITEM).alias("xs")))
     return raw.select("run_id", F.posexplode("xs").alias("pos", "it")) \

@@ -70,9 +70,19 @@ def clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_tick_tables(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the clean table (partitioned by day) and the quarantine as Parquet."""
+    """Write the clean table (partitioned by day) and the quarantine as Parquet.
+
+    The clean rows are range-partitioned on ``(day, symbol, ts)`` before the
+    write: each task holds a contiguous slice, so it writes one or two day
+    folders instead of a small file in every day, files come out sorted by
+    symbol and time (tight min/max statistics for filter pushdown), and a day
+    or symbol too big for one task is split across several by the sampled
+    range bounds.
+    """
     clean_path, quarantine_path = f"{out_dir}/ticks_clean", f"{out_dir}/ticks_quarantine"
     (clean.withColumn("day", F.to_date(F.col("ts")))
+     .repartitionByRange("day", "symbol", "ts")
+     .sortWithinPartitions("day", "symbol", "ts")
      .write.mode("overwrite").partitionBy("day").parquet(clean_path))
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path

@@ -67,3 +67,37 @@ def test_shift_counts_rows(series):
 def test_ema_seeded_with_first_close(series):
     df = with_recurrences(series, [("ema", 3, "ema_3")])
     assert _gold(df, "ema_3") == _approx([10.0, 10.5, 10.25, 11.125, 12.0625])
+
+
+ALL_SPECS = [("ema", 12, "ema_12"), ("rsi_span", 20, "rsi_span"), ("rsi_zero", 14, "rsi_zero"),
+             ("rsi_sma", 14, "rsi_sma"), ("macd_line", (12, 26, 9), "line"),
+             ("macd_signal", (12, 26, 9), "signal"), ("macd_hist", (12, 26, 9), "hist"),
+             ("macd_main", (12, 26), "main"), ("macd_main_sma", (12, 26, 9), "main_sma")]
+
+
+def test_chunked_scan_equals_one_pass(spark):
+    """Long series cut into chunks with warm-up give the one-pass recursion."""
+    import numpy as np
+
+    from marketlens.operators.recursive import compute_recurrences
+
+    rng = np.random.default_rng(7)
+    t0 = dt.datetime(2020, 1, 1)
+    rows, expected = [], {}
+    for sym, n in (("AAA", 2600), ("BBB", 900)):
+        close = 100 + np.cumsum(rng.normal(0, 1, n))
+        close[300:340] = close[299]  # a flat stretch, shorter than the warm-up
+        expected[sym] = compute_recurrences(close, ALL_SPECS)
+        rows += [("srv", sym, "M15", t0 + dt.timedelta(minutes=15 * i), float(c)) for i, c in enumerate(close)]
+    df = spark.createDataFrame(rows, "server string, symbol string, timeframe string, time timestamp, "
+                                     "close double")
+    got = with_recurrences(df.repartition(3), ALL_SPECS, chunk_rows=1000).toPandas()
+    assert len(got) == 3500
+    for sym, exp in expected.items():
+        g = got[got["symbol"] == sym].sort_values("time")
+        for _, _, name in ALL_SPECS:
+            want = np.asarray(exp[name], dtype="float64")
+            have = g[name].to_numpy(dtype="float64")
+            assert np.array_equal(np.isnan(want), np.isnan(have)), name
+            ok = ~np.isnan(want)
+            assert np.allclose(have[ok], want[ok], rtol=1e-12, atol=1e-9), name

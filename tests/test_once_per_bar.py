@@ -44,3 +44,44 @@ def test_cooldown_matches_brute_force(spark):
     for series in ("S1", "S2", "S3"):
         got = sorted(r.bar_no for r in kept if r.series == series)
         assert got == _brute_cooldown([b for s, b in rows if s == series], 3)
+
+
+def test_cooldown_in_small_chunks_matches_brute_force(spark):
+    """Chunks of 7 bar numbers, with empty chunks between some candidates."""
+    rng = random.Random(11)
+    rows = []
+    for series in ("S1", "S2"):
+        bars = sorted(rng.sample(range(1, 120), 45) + [200, 201, 203, 260])
+        rows += [(series, b) for b in bars]
+    df = spark.createDataFrame(rows, "series string, bar_no long")
+    kept = cooldown_filter(df, ["series"], "bar_no", 3, chunk_bars=7).collect()
+    for series in ("S1", "S2"):
+        got = sorted(r.bar_no for r in kept if r.series == series)
+        assert got == _brute_cooldown([b for s, b in rows if s == series], 3)
+
+
+def test_band_reversal_in_small_chunks_matches_one_pass(spark):
+    """The latch and cooldown carried across chunks give the one-pass decisions."""
+    import pandas as pd
+
+    from marketlens.operators.scans import band_reversal_decisions, band_reversal_scan
+
+    rng = random.Random(5)
+    flags = ["trigger", "above_upper", "below_lower", "rsi_gt75", "rsi_gt70", "rsi_lt30", "can_order"]
+    rows = []
+    for series in ("S1", "S2", "S3"):
+        bars = sorted(rng.sample(range(1, 400), 150))
+        for b in bars:
+            trig = rng.random() < (0.02 if series != "S3" else 0.0)
+            rows.append((series, b, trig, rng.random() < 0.5, rng.random() < 0.5, rng.random() < 0.3,
+                         rng.random() < 0.6, rng.random() < 0.6, rng.random() < 0.9))
+    schema = "series string, bar_no long, " + ", ".join(f"{f} boolean" for f in flags)
+    df = spark.createDataFrame(rows, schema)
+    got = band_reversal_scan(df, ["series"], 3, chunk_bars=10).collect()
+    for series in ("S1", "S2", "S3"):
+        pdf = pd.DataFrame([r for r in rows if r[0] == series], columns=["series", "bar_no", *flags])
+        trades, _ = band_reversal_decisions(pdf.sort_values("bar_no").reset_index(drop=True), 3)
+        want = sorted((int(pdf.iloc[i].bar_no), rule, vol) for i, rule, _, vol in trades)
+        have = sorted((r.bar_no, r.rule, r.volume) for r in got if r.series == series)
+        assert have == want
+        assert len(want) > 0
