@@ -291,21 +291,22 @@ def multi_timeframe_join(spark: SparkSession, folder: str) -> DataFrame:
     return with_daily_rsi(r).select(*KEY, "daily_time", "daily_rsi")
 
 
-def reversion_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """M15 reversion features with the symbol's RSI/CCI period and daily RSI.
+def reversion_frame_of(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """M15 reversion features of merged ``bars``, with the symbol's RSI/CCI period and daily RSI.
 
     The period is 12 for crypto instruments and 20 otherwise; the instruments
     table is a fixed-size dimension, joined without a hint so the planner can
-    broadcast it by its measured size.
+    broadcast it by its measured size. Whole M15 and D1 series are kept, so no
+    warm-up row is lost.
     """
-    b = numbered_bars(spark, folder, ("M15", "D1"))
+    b = ind.with_row_number(bars.filter(F.col("timeframe").isin("M15", "D1")))
     w = b.select(*KEY, "rn", "close",
                  *[ind.cci_col(n).alias(f"cci_{n}") for n in (12, 20)],
                  *[c.alias(n) for n, c in ind.bollinger_cols(20, 2.0).items() if n in ("middle", "upper_s", "lower_s")],
                  ind.sma_col(14).alias("sma_14"), ind.sma_col(50).alias("sma_50"))
     r = with_recurrences(w, [("rsi_span", 12, "rsi_12"), ("rsi_span", 20, "rsi_20")])
     r = with_daily_rsi(r)
-    inst = read_table(spark, folder, "instruments").select("symbol", "asset_class")
+    inst = instruments.select("symbol", "asset_class")
     crypto = F.coalesce(F.col("asset_class") == "crypto", F.lit(False))
     return (r.join(inst, "symbol", "left")
             .select(*KEY, "close",
@@ -316,6 +317,11 @@ def reversion_frame(spark: SparkSession, folder: str) -> DataFrame:
                     "daily_rsi"))
 
 
+def reversion_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """M15 reversion features of the stored bar downloads."""
+    return reversion_frame_of(merged_bars(spark, folder), read_table(spark, folder, "instruments"))
+
+
 def reversion_features(spark: SparkSession, folder: str) -> DataFrame:
     """The M15 reversion feature row with the daily RSI joined without look-ahead."""
     return reversion_frame(spark, folder).drop("close")

@@ -9,6 +9,8 @@ probes and equi-joined back.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from marketlens.operators.positions import distinct_positions, holdings, snapsho
 from marketlens.operators.quotes import quote_lookup
 from marketlens.operators.recursive import with_recurrences
 from marketlens.operators.scans import band_reversal_scan, cooldown_filter
-from marketlens.plans.features import KEY, numbered_bars, reversion_frame, trend_frame
-from marketlens.session import new_run_dir
+from marketlens.plans.features import KEY, numbered_bars, reversion_frame_of, trend_frame
+from marketlens.session import cut_lineage, new_run_dir
 from marketlens.sources.bars import SERIES, merged_bars
 from marketlens.sources.tables import read_table, read_written
 from marketlens.sources.ticks import clean_ticks
@@ -33,17 +35,56 @@ MACD_MAGIC = 8898
 BAND_MAGIC = 123456
 
 
+@dataclass(frozen=True)
+class StrategyInputs:
+    """What the strategy jobs read: merged bars, clean ticks and the small tables."""
+
+    bars: DataFrame
+    ticks: DataFrame
+    instruments: DataFrame
+    verdict_texts: DataFrame
+    positions: DataFrame
+
+
+def read_inputs(spark: SparkSession, folder: str) -> StrategyInputs:
+    """Inputs computed from the stored tables (lazily, inside each job's plan)."""
+    return StrategyInputs(merged_bars(spark, folder), clean_ticks(spark, folder),
+                          read_table(spark, folder, "instruments"), read_table(spark, folder, "verdict_texts"),
+                          read_table(spark, folder, "positions"))
+
+
+def stored_inputs(spark: SparkSession, folder: str) -> StrategyInputs:
+    """Inputs for several strategies at once: the bar merge and the tick cleansing are
+    computed once and stored in the shared folder, so the strategies read them
+    instead of each repeating both shuffles."""
+    inp = read_inputs(spark, folder)
+    return StrategyInputs(cut_lineage(inp.bars), cut_lineage(inp.ticks), inp.instruments,
+                          inp.verdict_texts, inp.positions)
+
+
 def with_bar_end(df: DataFrame) -> DataFrame:
     return df.withColumn("bar_end", bar_end("time", "timeframe"))
 
 
-def with_quote(df: DataFrame, ticks: DataFrame, direction: str = "backward", how: str = "inner") -> DataFrame:
+def bar_keys(bars: DataFrame) -> DataFrame:
+    """Key and close time of each bar: the probe table of point-in-time lookups.
+
+    Lookups take their probes from here rather than from a feature frame, so
+    a feature frame is computed once and only joined to the lookup's answer.
+    """
+    return with_bar_end(bars.select(*KEY))
+
+
+def with_quote(df: DataFrame, ticks: DataFrame, direction: str = "backward", how: str = "inner",
+               probes: DataFrame | None = None) -> DataFrame:
     """Adds ``bid``, ``ask`` (and ``quote_ts``) of the quote at each bar close.
 
     backward: latest clean tick with ``ts < bar_end``; forward: earliest with
-    ``ts >= bar_end``. ``how='inner'`` drops bars without a quote.
+    ``ts >= bar_end``. ``how='inner'`` drops bars without a quote. ``probes``
+    (``symbol, bar_end``, default ``df``) are the closes to look up.
     """
-    q = quote_lookup(df, ticks, "bar_end", direction, inclusive=(direction == "forward"))
+    q = quote_lookup(df if probes is None else probes, ticks, "bar_end", direction,
+                     inclusive=(direction == "forward"))
     q = q.select("symbol", "bar_end", F.col("q_ts").alias("quote_ts"), F.col("q_bid").alias("bid"),
                  F.col("q_ask").alias("ask"))
     if how == "inner":
@@ -77,9 +118,14 @@ def bars_with_topic(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return bars.join(instruments.select("symbol", "topic"), "symbol", "left")
 
 
-def with_verdict(df: DataFrame, verdict_texts: DataFrame, at: str = "bar_end") -> DataFrame:
-    """Adds ``label`` and ``as_of`` of the verdict current at ``at`` for the row's topic."""
-    v = verdict_at(df, verdict_history(verdict_texts), at).select("topic", at, "label", "as_of")
+def with_verdict(df: DataFrame, verdict_texts: DataFrame, at: str = "bar_end",
+                 probes: DataFrame | None = None) -> DataFrame:
+    """Adds ``label`` and ``as_of`` of the verdict current at ``at`` for the row's topic.
+
+    ``probes`` (``topic, at``, default ``df``) are the times to look up.
+    """
+    v = verdict_at(df if probes is None else probes, verdict_history(verdict_texts), at) \
+        .select("topic", at, "label", "as_of")
     return (df.join(v, ["topic", at], "left")
             .withColumn("label", F.coalesce(F.col("label"), F.lit("missing"))))
 
@@ -103,20 +149,20 @@ def sentiment_gate(spark: SparkSession, folder: str) -> DataFrame:
 def trend_intents(h1_bars: DataFrame, ticks: DataFrame, instruments: DataFrame,
                   verdict_texts: DataFrame) -> DataFrame:
     """Long-only trend entries of merged H1 bars: vote of two, bullish gate, first matching branch."""
+    keys = bar_keys(h1_bars)
     t = with_bar_end(trend_frame(ind.with_row_number(h1_bars)))
-    t = with_quote(t, ticks)
+    t = with_quote(t, ticks, probes=keys)
     t = bars_with_topic(t, instruments)
-    t = with_verdict(t, verdict_texts)
+    t = with_verdict(t, verdict_texts, probes=bars_with_topic(keys, instruments))
     entry = rules.trend_entry(F.col("bid"))
     gated = t.filter((F.col("label") == "bullish") & (F.size(rules.trend_votes()) >= 2))
     return as_intents(gated.withColumn("s", entry).filter(F.col("s").isNotNull()))
 
 
-def gold_trend_intents(spark: SparkSession, folder: str) -> DataFrame:
-    """Trend entries of every H1 series of the stored tables."""
-    h1 = merged_bars(spark, folder).filter(F.col("timeframe") == "H1")
-    return trend_intents(h1, clean_ticks(spark, folder), read_table(spark, folder, "instruments"),
-                         read_table(spark, folder, "verdict_texts"))
+def gold_trend_intents(inp: StrategyInputs) -> DataFrame:
+    """Trend entries of every H1 series."""
+    h1 = inp.bars.filter(F.col("timeframe") == "H1")
+    return trend_intents(h1, inp.ticks, inp.instruments, inp.verdict_texts)
 
 
 # Trend branches whose entry marks the bar as traded; the RSI and CCI branches
@@ -161,7 +207,7 @@ def once_per_bar(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_trend_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Trend entries written to an intent table and read back."""
-    return _written(spark, gold_trend_intents(spark, folder), "gold_trend_signals", INTENT_COLUMNS)
+    return _written(spark, gold_trend_intents(read_inputs(spark, folder)), "gold_trend_signals", INTENT_COLUMNS)
 
 
 def trend_vote_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,22 +216,26 @@ def trend_vote_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CCI dip (M15)
 
-def cci_dip_frame(spark: SparkSession, folder: str) -> DataFrame:
+def cci_dip_frame(inp: StrategyInputs) -> DataFrame:
     """M15 bars with CCI(12), bar number and quote at close."""
-    b = numbered_bars(spark, folder, ("M15",))
-    b = with_bar_end(b.select(*KEY, "rn", ind.cci_col(12).alias("cci")))
-    return with_quote(b, clean_ticks(spark, folder))
+    m15 = inp.bars.filter(F.col("timeframe") == "M15")
+    b = with_bar_end(ind.with_row_number(m15).select(*KEY, "rn", ind.cci_col(12).alias("cci")))
+    return with_quote(b, inp.ticks, probes=bar_keys(m15))
+
+
+def cci_dip_intents(inp: StrategyInputs) -> DataFrame:
+    f = cci_dip_frame(inp).filter(rules.holds(F.col("cci") <= -150))
+    return as_intents(f.withColumn("s", rules.signal("cci_dip", "buy", 0.02, F.col("ask"))))
 
 
 def btc_cci_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Buy 0.02 at ask on every M15 bar whose CCI(12) is at or below -150."""
-    f = cci_dip_frame(spark, folder).filter(rules.holds(F.col("cci") <= -150))
-    return as_intents(f.withColumn("s", rules.signal("cci_dip", "buy", 0.02, F.col("ask"))))
+    return cci_dip_intents(read_inputs(spark, folder))
 
 
 def bar_cooldown(spark: SparkSession, folder: str) -> DataFrame:
     """CCI dip signals accepted only three bars after the last accepted one."""
-    f = cci_dip_frame(spark, folder).filter(rules.holds(F.col("cci") <= -150))
+    f = cci_dip_frame(read_inputs(spark, folder)).filter(rules.holds(F.col("cci") <= -150))
     cands = f.select(*KEY, F.lit("cci_dip").alias("rule"), F.col("rn").cast("bigint").alias("bar_no"),
                      F.lit("buy").alias("side"), F.lit(0.02).alias("volume"), F.col("ask").alias("price"))
     return cooldown_filter(cands, SERIES, "bar_no", 3)
@@ -193,47 +243,80 @@ def bar_cooldown(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reversion (M15)
 
-def reversion_signal_frame(spark: SparkSession, folder: str) -> DataFrame:
+def reversion_signal_frame(inp: StrategyInputs) -> DataFrame:
     """M15 reversion features with the quote at each bar close."""
-    return with_quote(with_bar_end(reversion_frame(spark, folder)), clean_ticks(spark, folder))
+    m15 = inp.bars.filter(F.col("timeframe") == "M15")
+    return with_quote(with_bar_end(reversion_frame_of(inp.bars, inp.instruments)), inp.ticks,
+                      probes=bar_keys(m15))
 
 
 def _explode_intents(df: DataFrame, arr: Column) -> DataFrame:
     return as_intents(df.select("*", F.explode(arr).alias("s")))
 
 
+def _tiered(c=F.col) -> Column:
+    return rules.tiered_reversion(c("bid"), c("ask"))
+
+
+def _regime(c=F.col) -> Column:
+    return rules.regime_reversion(c("bid"), c("ask"))
+
+
+def _oil(c=F.col) -> Column:
+    return rules.oil_dip(c("ask"))
+
+
+def reversion_intents(inp: StrategyInputs) -> DataFrame:
+    """Tiered, regime and oil-dip intents from one reversion feature frame.
+
+    The three rule sets read the same features and quote, so they are
+    evaluated in one pass: each row's signals are tagged with their rule set
+    and exploded once. Adds ``strategy``.
+    """
+    def tagged(name: str, arr: Column) -> Column:
+        return F.transform(arr, lambda s: F.struct(F.lit(name).alias("strategy"), s.alias("s")))
+
+    arr = F.concat(tagged("tiered_reversion_signals", _tiered()),
+                   tagged("regime_reversion_signals", _regime()),
+                   tagged("oil_dip_signals", _oil()))
+    x = reversion_signal_frame(inp).select(*KEY, F.explode(arr).alias("x"))
+    return x.select(F.col("x.strategy").alias("strategy"), *KEY, F.col("x.s").alias("s")) \
+        .select("strategy", *KEY, "s.rule", "s.side", "s.volume", "s.price",
+                F.lit(rules.DEFAULT_MAGIC).cast("bigint").alias("magic"),
+                F.lit(rules.DEFAULT_COMMENT).cast("string").alias("comment"))
+
+
 def tiered_reversion_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Band-touch entries with independent RSI-or-CCI tiers, all priced at bid."""
-    f = reversion_signal_frame(spark, folder)
-    return _explode_intents(f, rules.tiered_reversion(F.col("bid"), F.col("ask")))
+    return _explode_intents(reversion_signal_frame(read_inputs(spark, folder)), _tiered())
 
 
 def regime_reversion_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Dip buys and rally sells filtered by the daily RSI, first match per side."""
-    f = reversion_signal_frame(spark, folder)
-    return _explode_intents(f, rules.regime_reversion(F.col("bid"), F.col("ask")))
+    return _explode_intents(reversion_signal_frame(read_inputs(spark, folder)), _regime())
 
 
 def oil_dip_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Long-only dip entries with no daily filter."""
-    f = reversion_signal_frame(spark, folder)
-    return _explode_intents(f, rules.oil_dip(F.col("ask")))
+    return _explode_intents(reversion_signal_frame(read_inputs(spark, folder)), _oil())
 
 
 def regime_routed_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Regime rules when the daily RSI is extreme, tiered rules otherwise."""
-    f = reversion_signal_frame(spark, folder)
-    arr = F.when(rules.extreme_daily(F.col("daily_rsi")),
-                 rules.regime_reversion(F.col("bid"), F.col("ask"))) \
-        .otherwise(rules.tiered_reversion(F.col("bid"), F.col("ask")))
+    f = reversion_signal_frame(read_inputs(spark, folder))
+    arr = F.when(rules.extreme_daily(F.col("daily_rsi")), _regime()).otherwise(_tiered())
     return _explode_intents(f, arr)
 
 
 # ---------------------------------------------------------------- MACD advisor
 
-def _flat_only(df: DataFrame, positions: DataFrame, magic_col: Column) -> DataFrame:
-    """Drop rows whose symbol is held under ``magic_col`` in the snapshot current at bar close."""
-    snap = snapshot_at(df, positions, "bar_end")
+def _flat_only(df: DataFrame, positions: DataFrame, magic_col: Column,
+               probes: DataFrame | None = None) -> DataFrame:
+    """Drop rows whose symbol is held under ``magic_col`` in the snapshot current at bar close.
+
+    ``probes`` (with ``bar_end``, default ``df``) are the closes to look up.
+    """
+    snap = snapshot_at(df if probes is None else probes, positions, "bar_end")
     held = holdings(positions).withColumnRenamed("magic", "_held_magic")
     d = df.withColumn("_magic", magic_col).join(snap, "bar_end", "left")
     d = d.join(held, (d.snapshot_ts == held.snapshot_ts) & (d.symbol == held.symbol)
@@ -241,9 +324,9 @@ def _flat_only(df: DataFrame, positions: DataFrame, magic_col: Column) -> DataFr
     return d.drop("_magic", "snapshot_ts")
 
 
-def macd_confluence_intents(spark: SparkSession, folder: str) -> DataFrame:
+def macd_confluence_intents(inp: StrategyInputs) -> DataFrame:
     """MACD cross with RSI and average filters, bracketed by ATR, only when flat."""
-    b = ind.with_atr(numbered_bars(spark, folder), 14)
+    b = ind.with_atr(ind.with_row_number(inp.bars), 14)
     b = b.select(*KEY, "rn", "close", "atr", ind.sma_col(20).alias("sma_20"),
                  ind.bollinger_cols(20)["middle"].alias("middle"))
     p = (12, 26, 9)
@@ -257,7 +340,8 @@ def macd_confluence_intents(spark: SparkSession, folder: str) -> DataFrame:
     buy = up & neutral & rules.holds((c("close") > c("sma_20")) & (c("close") > c("middle")))
     sell = down & neutral & rules.holds((c("close") < c("sma_20")) & (c("close") < c("middle")))
     sig = r.select(*KEY, "atr", buy.alias("buy"), sell.alias("sell")).filter(c("buy") | c("sell"))
-    sig = with_quote(with_bar_end(sig), clean_ticks(spark, folder), direction="forward")
+    keys = bar_keys(inp.bars)
+    sig = with_quote(with_bar_end(sig), inp.ticks, direction="forward", probes=keys)
     price = F.when(c("buy"), c("ask")).otherwise(c("bid"))
     sgn = F.when(c("buy"), F.lit(1.0)).otherwise(F.lit(-1.0))
     out = sig.select(*KEY, "bar_end",
@@ -266,12 +350,13 @@ def macd_confluence_intents(spark: SparkSession, folder: str) -> DataFrame:
                      F.lit(0.1).alias("volume"), price.alias("price"),
                      F.lit(MACD_MAGIC).cast("bigint").alias("magic"), F.lit(None).cast("string").alias("comment"),
                      (price - sgn * 1.5 * c("atr")).alias("sl"), (price + sgn * 3.0 * c("atr")).alias("tp"))
-    out = _flat_only(out, read_table(spark, folder, "positions"), F.col("magic"))
+    out = _flat_only(out, inp.positions, F.col("magic"), probes=keys)
     return out.select(*BRACKET_INTENT_COLUMNS)
 
 
 def macd_confluence_advisor(spark: SparkSession, folder: str) -> DataFrame:
-    return macd_confluence_intents(spark, folder)
+    """MACD confluence entries of every series, with ATR brackets, only when flat."""
+    return macd_confluence_intents(read_inputs(spark, folder))
 
 
 # ---------------------------------------------------------------- band reversal advisor
@@ -291,7 +376,7 @@ def band_reversal_candidates(bars: DataFrame, ticks: DataFrame, instruments: Dat
                  ind.avg_body_col(20).alias("avg_body"),
                  (F.lag("close", 1).over(w) - F.lag("open", 1).over(w)).alias("prev_body"))
     r = with_recurrences(b, [("rsi_sma", 14, "rsi")])
-    r = with_quote(with_bar_end(r), ticks)
+    r = with_quote(with_bar_end(r), ticks, probes=bar_keys(bars))
     r = r.join(instruments.select("symbol", "digits"), "symbol", "left")
     c = F.col
     flags = r.select(
@@ -319,11 +404,14 @@ def band_reversal_orders(trades: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("comment"), "sl", tp.alias("tp"))
 
 
+def band_reversal_intents(inp: StrategyInputs) -> DataFrame:
+    cands = band_reversal_candidates(inp.bars, inp.ticks, inp.instruments)
+    return band_reversal_orders(band_reversal_scan(cands, SERIES, 3))
+
+
 def rsi_band_reversal_advisor(spark: SparkSession, folder: str) -> DataFrame:
     """RSI/Bollinger reversal entries with latch, three-bar cooldown and 2-ATR brackets."""
-    cands = band_reversal_candidates(merged_bars(spark, folder), clean_ticks(spark, folder),
-                                     read_table(spark, folder, "instruments"))
-    return band_reversal_orders(band_reversal_scan(cands, SERIES, 3))
+    return band_reversal_intents(read_inputs(spark, folder))
 
 
 def exhaustion_latch(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,20 +483,22 @@ def intent_id(*cols: Column) -> Column:
 
 
 def collect_intents(spark: SparkSession, folder: str) -> DataFrame:
-    """Union of every strategy's intents with market-order fields and stable ids."""
+    """Union of every strategy's intents with market-order fields and stable ids.
+
+    The bar merge and tick cleansing are stored once for all strategies, and
+    the three reversion rule sets share one feature frame.
+    """
+    inp = stored_inputs(spark, folder)
     parts = {
-        "gold_trend_signals": gold_trend_intents(spark, folder),
-        "btc_cci_signals": btc_cci_signals(spark, folder),
-        "tiered_reversion_signals": tiered_reversion_signals(spark, folder),
-        "regime_reversion_signals": regime_reversion_signals(spark, folder),
-        "oil_dip_signals": oil_dip_signals(spark, folder),
-        "macd_confluence_advisor": macd_confluence_intents(spark, folder),
-        "rsi_band_reversal_advisor": rsi_band_reversal_advisor(spark, folder),
+        "gold_trend_signals": gold_trend_intents(inp),
+        "btc_cci_signals": cci_dip_intents(inp),
+        "macd_confluence_advisor": macd_confluence_intents(inp),
+        "rsi_band_reversal_advisor": band_reversal_intents(inp),
     }
-    u = None
+    u = reversion_intents(inp)
     for name, df in parts.items():
         d = df.select(F.lit(name).alias("strategy"), *df.columns)
-        u = d if u is None else u.unionByName(d, allowMissingColumns=True)
+        u = u.unionByName(d, allowMissingColumns=True)
     dev = F.when(F.col("strategy") == "rsi_band_reversal_advisor", F.lit(10)).otherwise(F.lit(5))
     return u.select(
         intent_id(F.col("strategy"), F.col("server"), F.col("symbol"), F.col("timeframe"),
@@ -449,9 +539,11 @@ def contextual_exits(spark: SparkSession, folder: str) -> DataFrame:
     ev = m15.select("symbol", "bar_end", "time").distinct()
     bar = asof_lookup(pos, ev, ["symbol"], "snapshot_ts", "bar_end", [F.col("time").alias("bar_time")],
                       "backward", inclusive=True)
-    tiered = tiered_reversion_signals(spark, folder).select(
+    both = reversion_intents(read_inputs(spark, folder)).filter(
+        F.col("strategy").isin("tiered_reversion_signals", "regime_reversion_signals"))
+    tiered = both.filter(F.col("strategy") == "tiered_reversion_signals").select(
         "symbol", "time", F.lit(True).alias("t_any"), (F.col("side") == "sell").alias("t_sell"))
-    regime = regime_reversion_signals(spark, folder).select(
+    regime = both.filter(F.col("strategy") == "regime_reversion_signals").select(
         "symbol", "time", F.lit(True).alias("r_any"), (F.col("side") == "sell").alias("r_sell"))
     sig = (tiered.unionByName(regime, allowMissingColumns=True)
            .groupBy("symbol", "time")
