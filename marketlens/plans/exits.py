@@ -19,10 +19,13 @@ CLOSE_COLUMNS = ["snapshot_ts", "ticket", "account", "symbol", "side", "volume",
 CLOSE_COMMENT = "Close order"
 
 
-def close_orders(rows: DataFrame) -> DataFrame:
-    """Market close orders: opposite side, full volume, same ticket, no price."""
+def close_orders(rows: DataFrame, *extra: str) -> DataFrame:
+    """Market close orders: opposite side, full volume, same ticket, no price.
+
+    ``extra`` names columns of ``rows`` to carry along after the order fields.
+    """
     return rows.select("snapshot_ts", "ticket", "account", "symbol", closing_side(F.col("type")).alias("side"),
-                       "volume", "reason", F.lit(CLOSE_COMMENT).alias("comment"))
+                       "volume", "reason", F.lit(CLOSE_COMMENT).alias("comment"), *extra)
 
 
 def money_screen(stop: float, target: Column | float, stop_scope: Column, target_scope: Column) -> Column:

@@ -193,9 +193,11 @@ def once_per_bar(spark: SparkSession, folder: str) -> DataFrame:
     """
     feats = trend_frame(numbered_bars(spark, folder, ("H1",)))
     t = clean_ticks(spark, folder).select("symbol", "ts", "seq", "bid", period_start("ts", 3600).alias("time"))
-    x = feats.join(t, ["symbol", "time"])
-    x = bars_with_topic(x, read_table(spark, folder, "instruments"))
-    x = with_verdict(x, read_table(spark, folder, "verdict_texts"), at="ts")
+    inst = read_table(spark, folder, "instruments")
+    x = bars_with_topic(feats.join(t, ["symbol", "time"]), inst)
+    # verdicts are looked up for the tick times, not through the feature frame
+    tick_times = bars_with_topic(t.select("symbol", "ts"), inst)
+    x = with_verdict(x, read_table(spark, folder, "verdict_texts"), at="ts", probes=tick_times)
     gated = x.filter((F.col("label") == "bullish") & (F.size(rules.trend_votes()) >= 2))
     entries = gated.withColumn("s", rules.trend_entry(F.col("bid"))).filter(F.col("s").isNotNull())
     entries = entries.withColumn("marks_bar", F.col("s.rule").isin(*MARKING_RULES))
@@ -516,8 +518,12 @@ FLAT_COLUMNS = ["intent_id", "strategy", *KEY, "rule", "side", "volume", "price"
 
 
 def flat_only_intents(spark: SparkSession, folder: str) -> DataFrame:
-    """Intents of strategies that hold nothing in the symbol under their own magic number."""
-    i = with_bar_end(collect_intents(spark, folder))
+    """Intents of strategies that hold nothing in the symbol under their own magic number.
+
+    The intent table is written first; the snapshot lookup and the anti-join
+    then read the stored table instead of recomputing every strategy.
+    """
+    i = with_bar_end(_written(spark, collect_intents(spark, folder), "flat_only_intents", INTENT_TABLE_COLUMNS))
     return _flat_only(i, read_table(spark, folder, "positions"), F.col("magic")).select(*FLAT_COLUMNS)
 
 
@@ -539,22 +545,18 @@ def contextual_exits(spark: SparkSession, folder: str) -> DataFrame:
     ev = m15.select("symbol", "bar_end", "time").distinct()
     bar = asof_lookup(pos, ev, ["symbol"], "snapshot_ts", "bar_end", [F.col("time").alias("bar_time")],
                       "backward", inclusive=True)
-    both = reversion_intents(read_inputs(spark, folder)).filter(
-        F.col("strategy").isin("tiered_reversion_signals", "regime_reversion_signals"))
-    tiered = both.filter(F.col("strategy") == "tiered_reversion_signals").select(
-        "symbol", "time", F.lit(True).alias("t_any"), (F.col("side") == "sell").alias("t_sell"))
-    regime = both.filter(F.col("strategy") == "regime_reversion_signals").select(
-        "symbol", "time", F.lit(True).alias("r_any"), (F.col("side") == "sell").alias("r_sell"))
-    sig = (tiered.unionByName(regime, allowMissingColumns=True)
+    c = F.col
+    is_t = c("strategy") == "tiered_reversion_signals"
+    is_r = c("strategy") == "regime_reversion_signals"
+    sell = c("side") == "sell"
+    # one pass over the reversion intents gives all four flags of each bar
+    sig = (reversion_intents(read_inputs(spark, folder)).filter(is_t | is_r)
            .groupBy("symbol", "time")
-           .agg(F.bool_or(F.coalesce("t_any", F.lit(False))).alias("t_any"),
-                F.bool_or(F.coalesce("t_sell", F.lit(False))).alias("t_sell"),
-                F.bool_or(F.coalesce("r_any", F.lit(False))).alias("r_any"),
-                F.bool_or(F.coalesce("r_sell", F.lit(False))).alias("r_sell"))
+           .agg(F.bool_or(is_t).alias("t_any"), F.bool_or(is_t & sell).alias("t_sell"),
+                F.bool_or(is_r).alias("r_any"), F.bool_or(is_r & sell).alias("r_sell"))
            .withColumnRenamed("time", "bar_time"))
     p = (pos.join(bar.filter(F.col("bar_time").isNotNull()), ["symbol", "snapshot_ts"])
          .join(sig, ["symbol", "bar_time"], "left"))
-    c = F.col
     fired = F.coalesce(c("t_any"), F.lit(False)) | F.coalesce(c("r_any"), F.lit(False))
     target = F.least(F.when(fired, F.lit(30.0)),
                      F.when(~F.coalesce(c("t_sell"), F.lit(False)), F.lit(5.0)),
@@ -562,6 +564,4 @@ def contextual_exits(spark: SparkSession, folder: str) -> DataFrame:
     p = p.withColumn("target_used", target)
     reason = money_screen(-15.0, c("target_used"), F.lit(True), F.lit(True))
     screened = p.withColumn("reason", reason).filter(c("reason").isNotNull())
-    return close_orders(screened.withColumn("type", c("type"))).join(
-        screened.select("snapshot_ts", "ticket", "target_used"), ["snapshot_ts", "ticket"]) \
-        .select("snapshot_ts", "ticket", "account", "symbol", "side", "volume", "reason", "comment", "target_used")
+    return close_orders(screened, "target_used")
