@@ -94,12 +94,23 @@ def with_atr(df: DataFrame, n: int = 14, keys=SERIES, name: str = "atr") -> Data
             .withColumn(name, atr_col(n, keys, "_tr")).drop("_tr"))
 
 
-def resistance_col(n: int = 20, keys=SERIES) -> Column:
-    return F.max("high").over(frame(n, keys))
+def _level_frame(n: int, keys, include_current: bool):
+    w = series_window(keys)
+    return w.rowsBetween(-(n - 1), 0) if include_current else w.rowsBetween(-n, -1)
 
 
-def support_col(n: int = 20, keys=SERIES) -> Column:
-    return F.min("low").over(frame(n, keys))
+def resistance_col(n: int = 20, keys=SERIES, include_current: bool = True) -> Column:
+    """Highest high of the last n bars, the current one included by default.
+
+    With the current bar included, a close can never exceed the level; pass
+    ``include_current=False`` for the n bars before it (NULL on row 1).
+    """
+    return F.max("high").over(_level_frame(n, keys, include_current))
+
+
+def support_col(n: int = 20, keys=SERIES, include_current: bool = True) -> Column:
+    """Lowest low of the last n bars, the current one included by default."""
+    return F.min("low").over(_level_frame(n, keys, include_current))
 
 
 def avg_body_col(n: int = 20, keys=SERIES) -> Column:

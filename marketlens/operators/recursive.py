@@ -25,6 +25,8 @@ Specs are ``(kind, params, name)``:
 * ``("ema", n, name)``           y1 = x1, y_t = (1-a) y_(t-1) + a x_t, a = 2/(n+1)
 * ``("rsi_span", n, name)``      100 - 100/(1 + G/L) of span-smoothed gain/loss;
                                  100 when only L is 0, NULL when both are
+* ``("span_gain", n, name)``     G of ``rsi_span`` (span-smoothed gain), for one more step
+* ``("span_loss", n, name)``     L of ``rsi_span`` (span-smoothed loss)
 * ``("rsi_zero", n, name)``      Wilder (a = 1/n) from a zero seed, NULL on rows < n
 * ``("rsi_sma", n, name)``       Wilder seeded with the mean of changes 2..n+1,
                                  NULL on rows <= n, 50 when flat
@@ -84,7 +86,7 @@ def _rolling_mean(x: np.ndarray, n: int) -> np.ndarray:
 
 def _slowest_weights(kind: str, p) -> tuple[float, int]:
     """(smallest smoothing weight, longest plain window) of one spec."""
-    if kind in ("ema", "rsi_span"):
+    if kind in ("ema", "rsi_span", "span_gain", "span_loss"):
         return 2.0 / (p + 1), 1
     if kind in ("rsi_zero", "rsi_sma"):
         return 1.0 / p, p + 1
@@ -129,6 +131,10 @@ def compute_recurrences(close: np.ndarray, specs: Sequence[tuple],
         elif kind == "rsi_span":
             a = 2.0 / (p + 1)
             out[name] = _rsi(_ema(gain, a), _ema(loss, a), np.nan)
+        elif kind == "span_gain":
+            out[name] = _ema(gain, 2.0 / (p + 1))
+        elif kind == "span_loss":
+            out[name] = _ema(loss, 2.0 / (p + 1))
         elif kind == "rsi_zero":
             a = 1.0 / p
             r = _rsi(_ema(gain, a), _ema(loss, a), 100.0)

@@ -46,13 +46,16 @@ def _accept_with_cooldown(bars: Sequence[int], gap: int, last: int | None = None
     return out, last
 
 
-def band_reversal_decisions(rows: pd.DataFrame, gap: int = 3, state: dict | None = None) -> tuple[list, dict]:
+def band_reversal_decisions(rows: pd.DataFrame, gap: int = 3, state: dict | None = None,
+                            reset_on_trade: bool = False) -> tuple[list, dict]:
     """Run the band-reversal state machine over one series' candidate rows.
 
     ``rows`` is sorted by ``bar_no`` and holds the boolean columns ``trigger``,
     ``above_upper``, ``below_lower``, ``rsi_gt75``, ``rsi_gt70``, ``rsi_lt30``
     and ``can_order``. Returns the trades as ``(index, rule, side, volume)``
     and the final state ``{latched, last_trade}``, so a stream can carry it.
+    The latch never turns off, which blocks buys for good once it is set;
+    ``reset_on_trade=True`` clears it after each trade instead.
     """
     st = dict(state or {"latched": False, "last_trade": None})
     trades = []
@@ -75,6 +78,8 @@ def band_reversal_decisions(rows: pd.DataFrame, gap: int = 3, state: dict | None
             traded = True
         if traded:
             st["last_trade"] = b
+            if reset_on_trade:
+                st["latched"] = False
     return trades, st
 
 
@@ -179,7 +184,7 @@ BAND_REVERSAL_OUT = T.StructType([
 
 
 def band_reversal_scan(candidates: DataFrame, keys: Sequence[str], gap: int = 3,
-                       chunk_bars: int = CHUNK_BARS) -> DataFrame:
+                       chunk_bars: int = CHUNK_BARS, reset_on_trade: bool = False) -> DataFrame:
     """Trades of the band-reversal advisor, one exact scan per series over bounded chunks.
 
     Output: the candidate columns plus ``rule, side, volume`` for each trade.
@@ -188,7 +193,7 @@ def band_reversal_scan(candidates: DataFrame, keys: Sequence[str], gap: int = 3,
     names = schema.names
 
     def run(pdf: pd.DataFrame, st: dict) -> tuple[pd.DataFrame, dict]:
-        trades, st = band_reversal_decisions(pdf, gap, st)
+        trades, st = band_reversal_decisions(pdf, gap, st, reset_on_trade)
         if not trades:
             return pd.DataFrame({n: pd.Series(dtype="object") for n in names}), st
         out = pdf.iloc[[t[0] for t in trades]].reset_index(drop=True)

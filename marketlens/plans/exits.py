@@ -94,22 +94,32 @@ def symbol_exit_screen(spark: SparkSession, folder: str) -> DataFrame:
 REENTRY_VOLUME = 0.02
 
 
+# Re-entry side policies: the stopped position's side, always buy, the other side,
+# or buy for metals and the position's own side for everything else.
+REENTRY_SIDE_POLICIES = ("by_asset", "same", "buy", "opposite")
+
+
 def reentry_orders_for(stopped: DataFrame, positions: DataFrame, ticks: DataFrame,
-                       instruments: DataFrame) -> DataFrame:
+                       instruments: DataFrame, side_policy: str = "by_asset") -> DataFrame:
     """A 0.02-lot order at the current bid for each stopped position.
 
-    The side is ``buy`` for metals and the stopped position's own side
-    otherwise; the quote is the latest clean tick at or before the snapshot.
+    ``side_policy`` (one of ``REENTRY_SIDE_POLICIES``) picks the side; the
+    default is ``buy`` for metals and the stopped position's own side
+    otherwise. The quote is the latest clean tick at or before the snapshot.
     """
+    if side_policy not in REENTRY_SIDE_POLICIES:
+        raise ValueError(f"side_policy must be one of {REENTRY_SIDE_POLICIES}")
     pos_type = distinct_positions(positions).select("snapshot_ts", "ticket", "type")
     s = stopped.select("snapshot_ts", "ticket", "symbol").join(pos_type, ["snapshot_ts", "ticket"])
     q = quote_lookup(s, ticks, "snapshot_ts", "backward", inclusive=True)
     inst = instruments.select("symbol", "asset_class")
     metal = F.coalesce(F.col("asset_class") == "metal", F.lit(False))
+    own = side_of_type(F.col("type"))
+    side = {"by_asset": F.when(metal, F.lit("buy")).otherwise(own), "same": own, "buy": F.lit("buy"),
+            "opposite": closing_side(F.col("type"))}[side_policy]
     return (s.join(q, ["symbol", "snapshot_ts"]).filter(F.col("q_bid").isNotNull())
             .join(inst, "symbol", "left")
-            .select("snapshot_ts", "ticket", "symbol",
-                    F.when(metal, F.lit("buy")).otherwise(side_of_type(F.col("type"))).alias("side"),
+            .select("snapshot_ts", "ticket", "symbol", side.alias("side"),
                     F.lit(REENTRY_VOLUME).alias("volume"), F.col("q_bid").alias("price"),
                     F.lit(None).cast("string").alias("comment")))
 

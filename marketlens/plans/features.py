@@ -8,7 +8,7 @@ timeframe)`` in time order; row 1 is the oldest bar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.time import bar_end
@@ -265,23 +265,42 @@ def trend_vote(spark: SparkSession, folder: str) -> DataFrame:
     return t.select(*KEY, votes.alias("votes"), (F.size(votes) >= 2).alias("passed"))
 
 
-def with_daily_rsi(numbered: DataFrame, rsi_col: str = "rsi_20") -> DataFrame:
+def with_daily_rsi(numbered: DataFrame, rsi_col: str = "rsi_20", carry: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``daily_time`` and ``daily_rsi`` to intraday rows without look-ahead.
 
     ``numbered`` holds all timeframes with ``rsi_col`` computed per series. The
     newest D1 bar of the same server and symbol whose close (time + 1 day) is
     at or before the intraday close is carried forward by one window over
     ``(server, symbol)`` ordered by close time, D1 rows first on ties.
+    Columns named in ``carry`` come along from that D1 row as ``daily_<name>``.
     """
     end = bar_end("time", "timeframe")
     is_d1 = F.col("timeframe") == "D1"
-    daily = F.when(is_d1, F.struct(F.col("time").alias("t"), F.col(rsi_col).alias("r")))
+    daily = F.when(is_d1, F.struct(F.col("time").alias("t"), F.col(rsi_col).alias("r"),
+                                   *[F.col(c).alias(f"c_{c}") for c in carry]))
     w = (Window.partitionBy("server", "symbol")
          .orderBy(end.asc(), F.when(is_d1, 0).otherwise(1).asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = F.last(daily, ignorenulls=True).over(w)
-    return (numbered.withColumn("_d", found).filter(~is_d1)
-            .withColumn("daily_time", F.col("_d.t")).withColumn("daily_rsi", F.col("_d.r")).drop("_d"))
+    out = (numbered.withColumn("_d", found).filter(~is_d1)
+           .withColumn("daily_time", F.col("_d.t")).withColumn("daily_rsi", F.col("_d.r")))
+    for c in carry:
+        out = out.withColumn(f"daily_{c}", F.col(f"_d.c_{c}"))
+    return out.drop("_d")
+
+
+def forming_rsi_col(n: int, gain: Column, loss: Column, prev_close: Column, price: Column) -> Column:
+    """Span RSI(n) one step past a closed bar, with ``price`` as the forming bar's close.
+
+    ``gain`` and ``loss`` are the closed bar's span-smoothed gain and loss and
+    ``prev_close`` its close: the step the RSI takes once the forming bar is
+    appended to the series with its current price.
+    """
+    a = 2.0 / (n + 1)
+    change = price - prev_close
+    g = (1 - a) * gain + a * F.greatest(change, F.lit(0.0))
+    l_ = (1 - a) * loss + a * F.greatest(-change, F.lit(0.0))
+    return F.when(l_ == 0, F.when(g > 0, F.lit(100.0))).otherwise(100 - 100 / (1 + g / l_))
 
 
 def multi_timeframe_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,6 +310,29 @@ def multi_timeframe_join(spark: SparkSession, folder: str) -> DataFrame:
     return with_daily_rsi(r).select(*KEY, "daily_time", "daily_rsi")
 
 
+def intraday_forming_rsi(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily RSI(20) of the forming day beside that of the last closed day, on every M15 and H1 bar.
+
+    A strategy that reads daily bars while the day is open sees the forming
+    day as the newest row, priced at the current close. ``forming_rsi`` is
+    that reading: one span-RSI step from the last closed day's smoothed gain
+    and loss with the intraday bar's close as the day's price. ``daily_rsi``
+    is the closed-day value, which never changes within the day. Neither
+    looks past the intraday bar's close.
+    """
+    return forming_daily_rsi(merged_bars(spark, folder))
+
+
+def forming_daily_rsi(bars: DataFrame, n: int = 20) -> DataFrame:
+    """Closed-day and forming-day daily RSI(n) on every intraday bar of merged ``bars``."""
+    b = bars.select(*KEY, "close")
+    r = with_recurrences(b, [("rsi_span", n, "rsi_d"), ("span_gain", n, "gain_d"), ("span_loss", n, "loss_d")])
+    d = with_daily_rsi(r, "rsi_d", carry=("gain_d", "loss_d", "close"))
+    forming = forming_rsi_col(n, F.col("daily_gain_d"), F.col("daily_loss_d"), F.col("daily_close"),
+                              F.col("close"))
+    return d.select(*KEY, "close", "daily_time", "daily_rsi", forming.alias("forming_rsi"))
+
+
 def reversion_frame_of(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """M15 reversion features of merged ``bars``, with the symbol's RSI/CCI period and daily RSI.
 

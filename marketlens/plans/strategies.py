@@ -363,20 +363,26 @@ def macd_confluence_advisor(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- band reversal advisor
 
-def band_reversal_candidates(bars: DataFrame, ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+def band_reversal_candidates(bars: DataFrame, ticks: DataFrame, instruments: DataFrame,
+                             absolute_body: bool = False) -> DataFrame:
     """Rows that could set the latch or trade, with the flags the scan reads.
 
     ``bars`` are merged bars of any set of series; features are computed per
     series, each bar is priced with the last quote before its close (bars
     without a quote are not evaluated), and only rows that can change state
-    are kept for the sequential scan.
+    are kept for the sequential scan. The small-candle test compares the
+    previous bar's signed body (close - open), so any falling candle passes;
+    ``absolute_body=True`` compares its size instead.
     """
     b = ind.with_atr(ind.with_row_number(bars), 14)
     bb = ind.bollinger_cols(20)
     w = ind.series_window()
+    prev_body = F.lag("close", 1).over(w) - F.lag("open", 1).over(w)
+    if absolute_body:
+        prev_body = F.abs(prev_body)
     b = b.select(*KEY, "rn", "close", "open", "atr", bb["upper_p"].alias("upper"), bb["lower_p"].alias("lower"),
                  ind.avg_body_col(20).alias("avg_body"),
-                 (F.lag("close", 1).over(w) - F.lag("open", 1).over(w)).alias("prev_body"))
+                 prev_body.alias("prev_body"))
     r = with_recurrences(b, [("rsi_sma", 14, "rsi")])
     r = with_quote(with_bar_end(r), ticks, probes=bar_keys(bars))
     r = r.join(instruments.select("symbol", "digits"), "symbol", "left")

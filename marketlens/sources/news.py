@@ -88,19 +88,23 @@ def recent_items(items: DataFrame, lookback_days: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- keyword union
 
-def keyword_union(items: DataFrame, keywords=KEYWORDS) -> DataFrame:
+def keyword_union(items: DataFrame, keywords=KEYWORDS, distinct_urls: bool = False) -> DataFrame:
     """Each run's keyword hits by case-sensitive title substring, in keyword order.
 
     The corpus is the run's items with a URL, one per URL (first by keyword and
     list position). An item whose title holds several keywords appears once
-    under each. The keywords are a fixed short list, exploded per row rather
-    than joined.
+    under each, so it is scored once per keyword; ``distinct_urls=True`` keeps
+    only its first keyword. The keywords are a fixed short list, exploded per
+    row rather than joined.
     """
     corpus = (items.filter(F.col("url").isNotNull())
               .groupBy("run_id", "url")
               .agg(F.min_by("title", F.struct("keyword_pos", "item_pos", "payload_id")).alias("title")))
     kw = F.posexplode(F.array(*[F.lit(k) for k in keywords])).alias("keyword_pos", "kw")
     hits = corpus.select("run_id", "url", "title", kw).filter(F.contains(F.col("title"), F.col("kw")))
+    if distinct_urls:
+        first = hits.groupBy("run_id", "url").agg(F.min("keyword_pos").alias("keyword_pos"))
+        hits = hits.join(first, ["run_id", "url", "keyword_pos"], "left_semi")
     return hits.select("run_id", F.col("keyword_pos").cast("int").alias("keyword_pos"), "url", "title")
 
 
