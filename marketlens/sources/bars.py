@@ -43,14 +43,15 @@ QUALIFY row_number() OVER (PARTITION BY server, symbol, timeframe, time ORDER BY
 def merge_bar_downloads(downloads: DataFrame) -> DataFrame:
     """One bar per ``(server, symbol, timeframe, time)``; the latest download wins.
 
-    The input is hash-partitioned by series once; the key aggregate, every
-    series window and the keyed scans downstream reuse that partitioning, so
-    a whole indicator job costs a single shuffle of the bars.
+    ``max_by`` is combined map-side before the shuffle, so repeated downloads
+    and exact copies of a bar collapse where they are read and only one row
+    per bar and input split crosses the network, however many copies one
+    series has. The series windows downstream then shuffle the merged bars
+    (one row per bar) by series.
     ``is_forming`` marks bars whose close lies after their download.
     """
     return (downloads
             .select(*SERIES, "time", *BAR_VALUES, "downloaded_at")
-            .repartition(*SERIES)
             .groupBy(*SERIES, "time")
             .agg(F.max_by(F.struct(*BAR_VALUES, "downloaded_at"), "downloaded_at").alias("b"))
             .select(*SERIES, "time", *[F.col(f"b.{c}").alias(c) for c in BAR_VALUES],
@@ -168,12 +169,13 @@ def utc_text(ts: F.Column) -> F.Column:
 def export_bars_csv(bars: DataFrame, out_dir: str) -> str:
     """Write one CSV folder per series with an English header, bars in time order.
 
-    Each series lands in a single task (hash partitioning by series), so every
-    folder gets one file whose lines are sorted by time. Empty series have no
-    rows and so no folder.
+    The bars are range-partitioned on ``(series, time)``: each task writes a
+    contiguous time slice of one or a few series, so a long series is split
+    over several tasks whose part files, in name order, continue each other
+    in time (each with its header). Empty series have no rows and so no folder.
     """
     (bars.select(*SERIES, "time", *BAR_VALUES)
-     .repartition(*SERIES)
+     .repartitionByRange(*SERIES, "time")
      .sortWithinPartitions(*SERIES, "time")
      .select(*SERIES, utc_text(F.col("time")).alias("time"), *BAR_VALUES)
      .write.mode("overwrite").partitionBy(*SERIES)
