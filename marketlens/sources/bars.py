@@ -153,9 +153,15 @@ def ingest_bar_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_bar_exports(bars: DataFrame, quarantine: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write ingested bars partitioned by symbol and timeframe, plus the quarantine."""
+    """Write ingested bars partitioned by symbol and timeframe, plus the quarantine.
+
+    Range partitioning on ``(symbol, timeframe, time)`` gives each task a
+    contiguous slice, so a series is written by one task or, when long, split
+    in time order over several, and each folder gets few, sorted files.
+    """
     bar_path, q_path = f"{out_dir}/bars", f"{out_dir}/bar_line_quarantine"
-    (bars.repartition("symbol", "timeframe")
+    (bars.repartitionByRange("symbol", "timeframe", "time")
+     .sortWithinPartitions("symbol", "timeframe", "time")
      .write.mode("overwrite").partitionBy("symbol", "timeframe").parquet(bar_path))
     quarantine.write.mode("overwrite").parquet(q_path)
     return bar_path, q_path
