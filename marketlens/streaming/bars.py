@@ -184,3 +184,14 @@ def stream_tick_bars(spark: SparkSession, folder: str) -> DataFrame:
     job = TickBarStream(spark, new_run_dir(spark, "stream_tick_bars"))
     job.run(stream_table(spark, folder, "ticks"), flush_at_end=True)
     return job.closed_bars()
+
+
+def stream_late_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the tick-to-bar stream over the stored ticks; return its late-tick side table.
+
+    One row per bar that received ticks more than ten minutes after its close,
+    with how many: the ticks the live bars left out, to watch feed latency.
+    """
+    job = TickBarStream(spark, new_run_dir(spark, "stream_late_ticks"))
+    job.run(stream_table(spark, folder, "ticks"), flush_at_end=True)
+    return job.late_tick_counts()

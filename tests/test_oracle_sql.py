@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from marketlens.plans import exits, features, ticks
+from marketlens.plans import bars, exits, features, ticks
 
 CASES = {
     "sma": (features.sma, features.SMA_SQL, ["server", "symbol", "timeframe", "time"]),
@@ -21,6 +21,7 @@ CASES = {
     "current_bar": (features.current_bar, features.CURRENT_BAR_SQL, ["server", "symbol", "timeframe"]),
     "latest_quote": (ticks.latest_quote, ticks.LATEST_QUOTE_SQL, ["symbol"]),
     "portfolio_exit_screen": (exits.portfolio_exit_screen, exits.PORTFOLIO_EXIT_SQL, ["snapshot_ts", "ticket"]),
+    "recent_bars": (bars.recent_bars, bars.RECENT_BARS_SQL, ["server", "symbol", "timeframe", "time"]),
 }
 TABLES = ["bars", "ticks", "positions"]
 
