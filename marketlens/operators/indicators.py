@@ -48,12 +48,15 @@ def mean_deviation_col(n: int, keys=SERIES, col: Column | None = None) -> Column
     """Mean absolute distance of the frame's values from that frame's own mean.
 
     The frame is collected as an array (bounded by n) and reduced with a
-    native higher-order ``aggregate``, so no Python runs.
+    native higher-order ``aggregate``, so no Python runs. A frame of equal
+    values has deviation exactly 0: its floating-point mean can differ from
+    the value in the last bit, which must not read as a tiny deviation.
     """
     vals = F.collect_list(col if col is not None else typical_price()).over(frame(n, keys))
     mean = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / F.size(vals)
     dev = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.abs(x - mean)) / F.size(vals)
-    return full(n, dev)
+    flat = F.array_max(vals) == F.array_min(vals)
+    return full(n, F.when(flat, F.lit(0.0)).otherwise(dev))
 
 
 def cci_col(n: int, keys=SERIES) -> Column:

@@ -101,3 +101,16 @@ def test_chunked_scan_equals_one_pass(spark):
             assert np.array_equal(np.isnan(want), np.isnan(have)), name
             ok = ~np.isnan(want)
             assert np.allclose(have[ok], want[ok], rtol=1e-12, atol=1e-9), name
+
+
+def test_flat_prices_have_no_cci(spark):
+    """A constant price whose floating mean is off in the last bit still has zero deviation."""
+    t0 = dt.datetime(2025, 1, 6)
+    v = 2559.1130052850367
+    rows = [("srv", "FLAT", "H1", t0 + dt.timedelta(hours=i), v, v, v, v) for i in range(25)]
+    df = ind.with_row_number(spark.createDataFrame(
+        rows, "server string, symbol string, timeframe string, time timestamp, open double, high double, "
+              "low double, close double"))
+    got = df.select("rn", ind.mean_deviation_col(20).alias("md"), ind.cci_col(20).alias("cci")) \
+        .filter(F.col("rn") >= 20).collect()
+    assert all(r.md == 0.0 and r.cci is None for r in got)
