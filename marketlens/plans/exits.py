@@ -58,6 +58,15 @@ FROM (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY snapshot_t
 WHERE comment = 'auto' AND (profit <= -15 OR profit >= 5)
 """
 
+# SQL statement of symbol_exit_screen: every position at -100 or worse, auto ones at +30 or better.
+SYMBOL_EXIT_SQL = """
+SELECT snapshot_ts, ticket, account, symbol,
+       CASE type WHEN 0 THEN 'sell' WHEN 1 THEN 'buy' END AS side, volume,
+       CASE WHEN profit <= -100 THEN 'stop' ELSE 'target' END AS reason, 'Close order' AS comment
+FROM (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY snapshot_ts, ticket) = 1)
+WHERE profit <= -100 OR (profit >= 30 AND comment = 'auto')
+"""
+
 
 def portfolio_exit_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Close orders for every auto position that hit -15 or +5 in a snapshot."""

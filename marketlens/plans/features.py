@@ -92,6 +92,54 @@ SELECT server, symbol, timeframe, max(time) AS newest_time, count(*) AS n_bars,
        arg_max(is_forming, time) AS forming
 FROM merged GROUP BY server, symbol, timeframe"""
 
+_W20 = "w AS (PARTITION BY server, symbol, timeframe ORDER BY time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"
+
+BOLLINGER_SQL = _NUMBERED_BARS_SQL + f"""
+SELECT server, symbol, timeframe, time,
+  CASE WHEN rn >= 20 THEN avg(close) OVER w END AS middle,
+  CASE WHEN rn >= 20 THEN avg(close) OVER w + 2 * stddev_samp(close) OVER w END AS upper_s,
+  CASE WHEN rn >= 20 THEN avg(close) OVER w - 2 * stddev_samp(close) OVER w END AS lower_s,
+  CASE WHEN rn >= 20 THEN avg(close) OVER w + 2 * stddev_pop(close) OVER w END AS upper_p,
+  CASE WHEN rn >= 20 THEN avg(close) OVER w - 2 * stddev_pop(close) OVER w END AS lower_p
+FROM numbered WINDOW {_W20}"""
+
+
+def _deviation_sql(frame: str) -> str:
+    """Mean absolute deviation of a list column from the list's own mean; 0 for equal values."""
+    return (f"CASE WHEN list_max({frame}) = list_min({frame}) THEN 0.0 "
+            f"ELSE list_avg(list_transform({frame}, lambda x: abs(x - list_avg({frame})))) END")
+
+
+MEAN_DEVIATION_SQL = _NUMBERED_BARS_SQL + f""",
+framed AS (SELECT *, list((high + low + close) / 3) OVER w AS tp20 FROM numbered WINDOW {_W20})
+SELECT server, symbol, timeframe, time, CASE WHEN rn >= 20 THEN {_deviation_sql("tp20")} END AS md
+FROM framed"""
+
+CCI_SQL = _NUMBERED_BARS_SQL + """,
+framed AS (
+  SELECT *, (high + low + close) / 3 AS tp,
+""" + ",\n".join(f"    list((high + low + close) / 3) OVER ({_SERIES_ROWS.format(n=n - 1)}) AS tp{n}"
+                  for n in (12, 14, 20)) + """
+  FROM numbered
+),
+deviations AS (
+  SELECT *, """ + ", ".join(f"{_deviation_sql(f'tp{n}')} AS md{n}" for n in (12, 14, 20)) + """
+  FROM framed
+)
+SELECT server, symbol, timeframe, time,
+""" + ",\n".join(f"  CASE WHEN rn >= {n} AND md{n} <> 0 THEN (tp - list_avg(tp{n})) / (0.015 * md{n}) END AS cci_{n}"
+                  for n in (12, 14, 20)) + """
+FROM deviations"""
+
+LATEST_MA_SQL = f"""
+WITH merged AS ({MERGED_BARS_SQL}),
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY server, symbol, timeframe ORDER BY time DESC) AS k FROM merged
+)
+SELECT server, symbol, timeframe, max(time) AS time, CASE WHEN count(*) >= 20 THEN avg(close) END AS ma,
+       CAST(count(*) AS INTEGER) AS bars_used, count(*) >= 20 AS enough_history
+FROM newest WHERE k <= 20 GROUP BY server, symbol, timeframe"""
+
 
 def sma(spark: SparkSession, folder: str) -> DataFrame:
     """Simple moving averages of close at 5, 14, 20, 21 and 50 bars."""

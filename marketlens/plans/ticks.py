@@ -127,6 +127,39 @@ SELECT symbol, ts, seq, bid, ask FROM clean
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, seq DESC) = 1
 """
 
+# Clean ticks once per timeframe with the epoch-aligned start ``p`` (seconds)
+# of the period holding each tick; a tick exactly at a period end opens the next.
+_TICK_PERIODS_SQL = f"""
+WITH clean AS ({CLEAN_TICKS_SQL}),
+periods AS (
+  SELECT *, 'M15' AS timeframe, CAST(900 AS BIGINT) AS secs FROM clean
+  UNION ALL SELECT *, 'H1' AS timeframe, CAST(3600 AS BIGINT) AS secs FROM clean
+  UNION ALL SELECT *, 'D1' AS timeframe, CAST(86400 AS BIGINT) AS secs FROM clean
+),
+x AS (SELECT *, (epoch_us(ts) // (secs * 1000000)) * secs AS p FROM periods)"""
+
+# SQL statement of tick_bars_build: OHLC of bid per symbol, timeframe and period.
+TICK_BARS_SQL = _TICK_PERIODS_SQL + """
+SELECT symbol, timeframe, to_timestamp(p) AS time, to_timestamp(p + secs) AS bar_end,
+       arg_min(bid, (ts, seq)) AS open, max(bid) AS high, min(bid) AS low, arg_max(bid, (ts, seq)) AS close,
+       count(*) AS tick_volume, CAST(NULL AS INTEGER) AS spread, CAST(NULL AS BIGINT) AS real_volume
+FROM x GROUP BY symbol, timeframe, p, secs
+"""
+
+# SQL statement of first_tick_per_bar: the first tick by (ts, seq) of every period.
+FIRST_TICK_SQL = _TICK_PERIODS_SQL + """
+SELECT symbol, timeframe, to_timestamp(p) AS time, seq, ts, bid, ask FROM x
+QUALIFY row_number() OVER (PARTITION BY symbol, timeframe, p ORDER BY ts, seq) = 1
+"""
+
+# SQL statement of late_tick_counts: ticks received more than ten minutes after their bar's close.
+LATE_TICKS_SQL = _TICK_PERIODS_SQL + """,
+d AS (SELECT *, (p + secs + 600) * 1000000 AS deadline_us FROM x)
+SELECT symbol, timeframe, to_timestamp(p) AS time, count(*) AS late_ticks,
+       max(epoch_us(received_at) - deadline_us) AS worst_delay_us
+FROM d WHERE epoch_us(received_at) > deadline_us GROUP BY symbol, timeframe, p
+"""
+
 
 def latest_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Newest clean bid and ask per symbol."""

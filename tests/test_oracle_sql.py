@@ -22,6 +22,15 @@ CASES = {
     "latest_quote": (ticks.latest_quote, ticks.LATEST_QUOTE_SQL, ["symbol"]),
     "portfolio_exit_screen": (exits.portfolio_exit_screen, exits.PORTFOLIO_EXIT_SQL, ["snapshot_ts", "ticket"]),
     "recent_bars": (bars.recent_bars, bars.RECENT_BARS_SQL, ["server", "symbol", "timeframe", "time"]),
+    "tick_bars_build": (ticks.tick_bars_build, ticks.TICK_BARS_SQL, ["symbol", "timeframe", "time"]),
+    "first_tick_per_bar": (ticks.first_tick_per_bar, ticks.FIRST_TICK_SQL, ["symbol", "timeframe", "time"]),
+    "late_tick_counts": (ticks.late_tick_counts, ticks.LATE_TICKS_SQL, ["symbol", "timeframe", "time"]),
+    "bollinger_bands": (features.bollinger_bands, features.BOLLINGER_SQL, ["server", "symbol", "timeframe", "time"]),
+    "rolling_mean_deviation": (features.rolling_mean_deviation, features.MEAN_DEVIATION_SQL,
+                               ["server", "symbol", "timeframe", "time"]),
+    "cci": (features.cci, features.CCI_SQL, ["server", "symbol", "timeframe", "time"]),
+    "latest_ma_checked": (features.latest_ma_checked, features.LATEST_MA_SQL, ["server", "symbol", "timeframe"]),
+    "symbol_exit_screen": (exits.symbol_exit_screen, exits.SYMBOL_EXIT_SQL, ["snapshot_ts", "ticket"]),
 }
 TABLES = ["bars", "ticks", "positions"]
 
