@@ -140,6 +140,43 @@ SELECT server, symbol, timeframe, max(time) AS time, CASE WHEN count(*) >= 20 TH
        CAST(count(*) AS INTEGER) AS bars_used, count(*) >= 20 AS enough_history
 FROM newest WHERE k <= 20 GROUP BY server, symbol, timeframe"""
 
+# Close time of a merged bar in SQL.
+_BAR_END_SQL = ("time + CASE timeframe WHEN 'M15' THEN INTERVAL 15 MINUTE WHEN 'H1' THEN INTERVAL 1 HOUR "
+                "WHEN 'D1' THEN INTERVAL 1 DAY END")
+
+_ATR_ROWS_SQL = ATR_SQL.replace("SELECT server, symbol, timeframe, time,\n  CASE WHEN rn >= 15",
+                                "SELECT server, symbol, timeframe, time, close,\n  CASE WHEN rn >= 15")
+
+ATR_BRACKET_SQL = f"""
+WITH a AS ({_ATR_ROWS_SQL})
+SELECT server, symbol, timeframe, time, close - 1.5 * atr AS buy_sl, close + 3 * atr AS buy_tp,
+       close + 1.5 * atr AS sell_sl, close - 3 * atr AS sell_tp
+FROM a"""
+
+ONE_R_BRACKET_SQL = f"""
+WITH a AS ({_ATR_ROWS_SQL}),
+s AS (
+  SELECT a.*, power(10, i.digits) AS k,
+         round((close - 2 * atr) * power(10, i.digits)) / power(10, i.digits) AS buy_sl,
+         round((close + 2 * atr) * power(10, i.digits)) / power(10, i.digits) AS sell_sl
+  FROM a JOIN instruments i USING (symbol) WHERE atr IS NOT NULL
+)
+SELECT server, symbol, timeframe, time, buy_sl, round((close + (close - buy_sl)) * k) / k AS buy_tp,
+       sell_sl, round((close - (sell_sl - close)) * k) / k AS sell_tp
+FROM s"""
+
+# Session of each bar close by Shanghai clock time, in microseconds since local midnight.
+TRADING_SESSION_SQL = f"""
+WITH merged AS ({MERGED_BARS_SQL}),
+b AS (SELECT server, symbol, timeframe, time, {_BAR_END_SQL} AS bar_end FROM merged),
+l AS (SELECT *, timezone('Asia/Shanghai', bar_end) AS local FROM b),
+t AS (SELECT *, epoch_us(local) - epoch_us(date_trunc('day', local)) AS us FROM l)
+SELECT server, symbol, timeframe, time, bar_end,
+  CASE WHEN us >= 7 * 3600000000 AND us <= 55800000000 THEN 1
+       WHEN us > 55800000000 AND us <= 70200000000 THEN 2
+       WHEN us >= 73800000000 OR us < 7 * 3600000000 THEN 3 END AS session
+FROM t"""
+
 
 def sma(spark: SparkSession, folder: str) -> DataFrame:
     """Simple moving averages of close at 5, 14, 20, 21 and 50 bars."""

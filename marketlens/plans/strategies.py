@@ -24,9 +24,9 @@ from marketlens.operators.recursive import with_recurrences
 from marketlens.operators.scans import band_reversal_scan, cooldown_filter
 from marketlens.plans.features import KEY, numbered_bars, reversion_frame_of, trend_frame
 from marketlens.session import cut_lineage, new_run_dir
-from marketlens.sources.bars import SERIES, merged_bars
+from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
 from marketlens.sources.tables import read_table, read_written
-from marketlens.sources.ticks import clean_ticks
+from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks
 from marketlens.sources.verdicts import verdict_at, verdict_history
 
 INTENT_COLUMNS = [*KEY, "rule", "side", "volume", "price", "magic", "comment"]
@@ -111,6 +111,49 @@ def _written(spark: SparkSession, intents: DataFrame, job: str, columns) -> Data
     return read_written(spark, out, intents.schema).select(*columns)
 
 
+# ---------------------------------------------------------------- SQL statements of the lookups
+# Plain SQL over the stored tables; the tests run them on a separate SQL engine
+# and compare with the DataFrame jobs.
+
+_BARS_WITH_END_SQL = f"""
+WITH merged AS ({MERGED_BARS_SQL}),
+b AS (SELECT server, symbol, timeframe, time,
+             time + CASE timeframe WHEN 'M15' THEN INTERVAL 15 MINUTE WHEN 'H1' THEN INTERVAL 1 HOUR
+                                   WHEN 'D1' THEN INTERVAL 1 DAY END AS bar_end FROM merged)"""
+
+QUOTE_ASOF_SQL = _BARS_WITH_END_SQL + f""",
+clean AS ({CLEAN_TICKS_SQL})
+SELECT server, symbol, timeframe, time, bar_end, bk.ts AS back_ts, bk.bid AS back_bid, bk.ask AS back_ask,
+       fw.ts AS fwd_ts, fw.bid AS fwd_bid, fw.ask AS fwd_ask
+FROM b
+LEFT JOIN LATERAL (SELECT ts, bid, ask FROM clean c WHERE c.symbol = b.symbol AND c.ts < b.bar_end
+                   ORDER BY ts DESC, seq DESC LIMIT 1) bk ON true
+LEFT JOIN LATERAL (SELECT ts, bid, ask FROM clean c WHERE c.symbol = b.symbol AND c.ts >= b.bar_end
+                   ORDER BY ts, seq LIMIT 1) fw ON true
+"""
+
+VERDICT_ASOF_SQL = _BARS_WITH_END_SQL + """,
+bt AS (SELECT b.*, i.topic FROM b LEFT JOIN instruments i USING (symbol)),
+v AS (SELECT * FROM verdict_texts QUALIFY row_number() OVER (PARTITION BY verdict_id) = 1),
+vl AS (SELECT topic, as_of, verdict_id,
+              CASE WHEN contains(text, '多') THEN 'bullish' WHEN contains(text, '空') THEN 'bearish'
+                   WHEN contains(text, '中性') THEN 'neutral' ELSE 'unknown' END AS label FROM v)
+SELECT server, symbol, timeframe, time, topic, coalesce(m.label, 'missing') AS label, m.as_of
+FROM bt
+LEFT JOIN LATERAL (SELECT label, as_of FROM vl WHERE vl.topic = bt.topic AND vl.as_of <= bt.bar_end
+                   ORDER BY as_of DESC, verdict_id DESC LIMIT 1) m ON true
+"""
+
+POSITION_LOOKUP_SQL = _BARS_WITH_END_SQL + """,
+snaps AS (SELECT DISTINCT snapshot_ts FROM positions),
+bs AS (SELECT b.*, (SELECT max(snapshot_ts) FROM snaps WHERE snapshot_ts <= b.bar_end) AS snapshot_ts FROM b),
+firsts AS (SELECT snapshot_ts, symbol, arg_min(type, ticket) AS pos_type FROM positions WHERE magic = 8898
+           GROUP BY snapshot_ts, symbol)
+SELECT server, symbol, timeframe, time, bs.snapshot_ts, CAST(coalesce(f.pos_type, -1) AS INTEGER) AS pos_type
+FROM bs LEFT JOIN firsts f USING (snapshot_ts, symbol)
+"""
+
+
 # ---------------------------------------------------------------- news gate
 
 def bars_with_topic(bars: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from marketlens.plans import bars, exits, features, ticks
+from marketlens.plans import bars, exits, features, strategies, ticks
 
 CASES = {
     "sma": (features.sma, features.SMA_SQL, ["server", "symbol", "timeframe", "time"]),
@@ -31,8 +31,18 @@ CASES = {
     "cci": (features.cci, features.CCI_SQL, ["server", "symbol", "timeframe", "time"]),
     "latest_ma_checked": (features.latest_ma_checked, features.LATEST_MA_SQL, ["server", "symbol", "timeframe"]),
     "symbol_exit_screen": (exits.symbol_exit_screen, exits.SYMBOL_EXIT_SQL, ["snapshot_ts", "ticket"]),
+    "atr_bracket": (features.atr_bracket, features.ATR_BRACKET_SQL, ["server", "symbol", "timeframe", "time"]),
+    "one_r_bracket": (features.one_r_bracket, features.ONE_R_BRACKET_SQL, ["server", "symbol", "timeframe", "time"]),
+    "trading_session": (features.trading_session, features.TRADING_SESSION_SQL,
+                        ["server", "symbol", "timeframe", "time"]),
+    "quote_asof_join": (strategies.quote_asof_join, strategies.QUOTE_ASOF_SQL,
+                        ["server", "symbol", "timeframe", "time"]),
+    "verdict_asof_lookup": (strategies.verdict_asof_lookup, strategies.VERDICT_ASOF_SQL,
+                            ["server", "symbol", "timeframe", "time"]),
+    "position_lookup": (strategies.position_lookup, strategies.POSITION_LOOKUP_SQL,
+                        ["server", "symbol", "timeframe", "time"]),
 }
-TABLES = ["bars", "ticks", "positions"]
+TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
 
 def _duckdb(folder: str, sql: str) -> pd.DataFrame:
