@@ -178,6 +178,77 @@ SELECT server, symbol, timeframe, time, bar_end,
 FROM t"""
 
 
+def _recursive_sql(states: dict[str, tuple[str, str]], select: str) -> str:
+    """A ``WITH RECURSIVE`` statement stepping through each series in row order.
+
+    ``states`` maps a state name to (its value on row 1, its next value from
+    the previous row's states ``r.*`` and the current row ``n.*``); the
+    current row offers ``close``, ``gain``, ``loss`` and the 14-row means of
+    gain and loss, ``mg14`` and ``ml14``. ``select`` lists the output
+    expressions over the stepped rows.
+    """
+    first = ", ".join(f"{v0} AS {k}" for k, (v0, _) in states.items())
+    step = ", ".join(f"{v1} AS {k}" for k, (_, v1) in states.items())
+    return _NUMBERED_BARS_SQL.replace("WITH merged", "WITH RECURSIVE merged", 1) + f""",
+steps AS (
+  SELECT server, symbol, timeframe, time, rn, close,
+         coalesce(greatest(close - lag(close) OVER s, 0), 0) AS gain,
+         coalesce(greatest(lag(close) OVER s - close, 0), 0) AS loss
+  FROM numbered WINDOW s AS (PARTITION BY server, symbol, timeframe ORDER BY time)
+),
+means AS (
+  SELECT *, avg(gain) OVER ({_SERIES_ROWS.format(n=13)}) AS mg14,
+            avg(loss) OVER ({_SERIES_ROWS.format(n=13)}) AS ml14
+  FROM steps
+),
+r AS (
+  SELECT server, symbol, timeframe, time, rn, close, gain, loss, {first} FROM means WHERE rn = 1
+  UNION ALL
+  SELECT n.server, n.symbol, n.timeframe, n.time, n.rn, n.close, n.gain, n.loss, {step}
+  FROM r JOIN means n ON n.server = r.server AND n.symbol = r.symbol AND n.timeframe = r.timeframe
+   AND n.rn = r.rn + 1
+)
+SELECT server, symbol, timeframe, time, {select} FROM r"""
+
+
+def _smooth(state: str, value: str, a: str) -> str:
+    return f"(1 - {a}) * r.{state} + {a} * n.{value}"
+
+
+def _span_rsi_sql(g: str, l_: str) -> str:
+    return f"CASE WHEN {l_} = 0 THEN CASE WHEN {g} > 0 THEN 100.0 END ELSE 100 - 100 / (1 + {g} / {l_}) END"
+
+
+EMA_SQL = _recursive_sql(
+    {"e12": ("close", _smooth("e12", "close", "2.0 / 13")), "e26": ("close", _smooth("e26", "close", "2.0 / 27"))},
+    "e12 AS ema_12, e26 AS ema_26")
+
+RSI_SPAN_SQL = _recursive_sql(
+    {f"{x}{n}": ("CAST(0 AS DOUBLE)", _smooth(f"{x}{n}", v, f"2.0 / {n + 1}"))
+     for n in RSI_SPAN_PERIODS for x, v in (("g", "gain"), ("l", "loss"))},
+    ", ".join(f"{_span_rsi_sql(f'g{n}', f'l{n}')} AS rsi_{n}" for n in RSI_SPAN_PERIODS))
+
+_MEAN_SEEDED = "CASE WHEN n.rn = 15 THEN n.{m} WHEN n.rn > 15 THEN (1 - 1.0 / 14) * r.{s} + 1.0 / 14 * n.{v} END"
+
+RSI_WILDER_SQL = _recursive_sql(
+    {"gz": ("CAST(0 AS DOUBLE)", _smooth("gz", "gain", "1.0 / 14")),
+     "lz": ("CAST(0 AS DOUBLE)", _smooth("lz", "loss", "1.0 / 14")),
+     "gs": ("CAST(NULL AS DOUBLE)", _MEAN_SEEDED.format(m="mg14", s="gs", v="gain")),
+     "ls": ("CAST(NULL AS DOUBLE)", _MEAN_SEEDED.format(m="ml14", s="ls", v="loss"))},
+    "CASE WHEN rn >= 14 THEN CASE WHEN lz = 0 THEN 100.0 ELSE 100 - 100 / (1 + gz / lz) END END AS rsi_zero, "
+    "CASE WHEN rn >= 15 THEN CASE WHEN ls = 0 THEN CASE WHEN gs > 0 THEN 100.0 ELSE 50.0 END "
+    "ELSE 100 - 100 / (1 + gs / ls) END END AS rsi_sma")
+
+_NEXT_LINE = f"(({_smooth('e12', 'close', '2.0 / 13')}) - ({_smooth('e26', 'close', '2.0 / 27')}))"
+
+MACD_HISTOGRAM_SQL = _recursive_sql(
+    {"e12": ("close", _smooth("e12", "close", "2.0 / 13")), "e26": ("close", _smooth("e26", "close", "2.0 / 27")),
+     "sig": ("CAST(NULL AS DOUBLE)",
+             f"CASE WHEN n.rn = 26 THEN {_NEXT_LINE} WHEN n.rn > 26 THEN (1 - 0.2) * r.sig + 0.2 * {_NEXT_LINE} END")},
+    "CASE WHEN rn >= 26 THEN e12 - e26 END AS line, CASE WHEN rn >= 34 THEN sig END AS signal, "
+    "CASE WHEN rn >= 34 THEN e12 - e26 - sig END AS hist")
+
+
 def sma(spark: SparkSession, folder: str) -> DataFrame:
     """Simple moving averages of close at 5, 14, 20, 21 and 50 bars."""
     b = numbered_bars(spark, folder)

@@ -41,6 +41,11 @@ CASES = {
                             ["server", "symbol", "timeframe", "time"]),
     "position_lookup": (strategies.position_lookup, strategies.POSITION_LOOKUP_SQL,
                         ["server", "symbol", "timeframe", "time"]),
+    "ema": (features.ema, features.EMA_SQL, ["server", "symbol", "timeframe", "time"]),
+    "rsi_span": (features.rsi_span, features.RSI_SPAN_SQL, ["server", "symbol", "timeframe", "time"]),
+    "rsi_wilder": (features.rsi_wilder, features.RSI_WILDER_SQL, ["server", "symbol", "timeframe", "time"]),
+    "macd_histogram": (features.macd_histogram, features.MACD_HISTOGRAM_SQL,
+                       ["server", "symbol", "timeframe", "time"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
