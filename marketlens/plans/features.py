@@ -248,6 +248,33 @@ MACD_HISTOGRAM_SQL = _recursive_sql(
     "CASE WHEN rn >= 26 THEN e12 - e26 END AS line, CASE WHEN rn >= 34 THEN sig END AS signal, "
     "CASE WHEN rn >= 34 THEN e12 - e26 - sig END AS hist")
 
+MACD_SMA_SQL = _recursive_sql(
+    {"e12": ("close", _smooth("e12", "close", "2.0 / 13")), "e26": ("close", _smooth("e26", "close", "2.0 / 27"))},
+    "e12 - e26 AS main, CASE WHEN rn >= 9 THEN avg(e12 - e26) OVER "
+    "(PARTITION BY server, symbol, timeframe ORDER BY time ROWS BETWEEN 8 PRECEDING AND CURRENT ROW) END AS signal")
+
+CROSSOVER_SQL = f"""
+SELECT server, symbol, timeframe, time,
+  coalesce(lag(main) OVER w < lag(signal) OVER w AND main > signal, false) AS up,
+  coalesce(lag(main) OVER w > lag(signal) OVER w AND main < signal, false) AS down,
+  coalesce(lag(main) OVER w < lag(signal, 2) OVER w AND main > lag(signal) OVER w, false) AS up_shifted,
+  coalesce(lag(main) OVER w > lag(signal, 2) OVER w AND main < lag(signal) OVER w, false) AS down_shifted
+FROM ({MACD_SMA_SQL}) m
+WINDOW w AS (PARTITION BY server, symbol, timeframe ORDER BY time)"""
+
+MULTI_TIMEFRAME_SQL = f"""
+WITH r AS ({RSI_SPAN_SQL}),
+d AS (SELECT server, symbol, time, rsi_20 FROM r WHERE timeframe = 'D1')
+SELECT r.server, r.symbol, r.timeframe, r.time, k.time AS daily_time, k.rsi_20 AS daily_rsi
+FROM r
+LEFT JOIN LATERAL (
+  SELECT time, rsi_20 FROM d
+  WHERE d.server = r.server AND d.symbol = r.symbol
+    AND d.time + INTERVAL 1 DAY <= r.time + CASE r.timeframe WHEN 'M15' THEN INTERVAL 15 MINUTE
+                                                             ELSE INTERVAL 1 HOUR END
+  ORDER BY d.time DESC LIMIT 1) k ON true
+WHERE r.timeframe IN ('M15', 'H1')"""
+
 
 def sma(spark: SparkSession, folder: str) -> DataFrame:
     """Simple moving averages of close at 5, 14, 20, 21 and 50 bars."""

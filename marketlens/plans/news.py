@@ -222,6 +222,26 @@ def news_sentiment_verdicts(spark: SparkSession, folder: str, scorer: Scorer | N
 
 HISTORY_COLUMNS = ["verdict_id", "topic", "valid_from", "valid_to", "label", "text"]
 
+# Verdict label in SQL: the first of these substrings found, in this order.
+_LABEL_SQL = ("CASE WHEN contains(text, '多') THEN 'bullish' WHEN contains(text, '空') THEN 'bearish' "
+              "WHEN contains(text, '中性') THEN 'neutral' ELSE 'unknown' END")
+
+VERDICT_HISTORY_SQL = f"""
+WITH v AS (SELECT * FROM verdict_texts QUALIFY row_number() OVER (PARTITION BY verdict_id) = 1)
+SELECT verdict_id, topic, as_of AS valid_from,
+       lead(as_of) OVER (PARTITION BY topic ORDER BY as_of, verdict_id) AS valid_to, {_LABEL_SQL} AS label, text
+FROM v
+"""
+
+CURRENT_VERDICT_SQL = f"""
+WITH topics AS (SELECT DISTINCT topic FROM instruments WHERE topic IS NOT NULL),
+newest AS (SELECT topic, arg_max(text, (as_of, verdict_id)) AS text, max(as_of) AS as_of
+           FROM verdict_texts GROUP BY topic)
+SELECT topic, CASE WHEN n.text IS NULL THEN 'missing' ELSE {_LABEL_SQL.replace("text", "n.text")} END AS label,
+       n.as_of
+FROM topics LEFT JOIN newest n USING (topic)
+"""
+
 
 def verdict_history_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-topic verdict history with labels and validity ranges."""

@@ -22,7 +22,8 @@ from marketlens.operators.positions import distinct_positions, holdings, snapsho
 from marketlens.operators.quotes import quote_lookup
 from marketlens.operators.recursive import with_recurrences
 from marketlens.operators.scans import band_reversal_scan, cooldown_filter
-from marketlens.plans.features import KEY, numbered_bars, reversion_frame_of, trend_frame
+from marketlens.plans.features import (CCI_SQL, KEY, TRADING_SESSION_SQL, numbered_bars, reversion_frame_of,
+                                      trend_frame)
 from marketlens.session import cut_lineage, new_run_dir
 from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
 from marketlens.sources.tables import read_table, read_written
@@ -153,6 +154,28 @@ SELECT server, symbol, timeframe, time, bs.snapshot_ts, CAST(coalesce(f.pos_type
 FROM bs LEFT JOIN firsts f USING (snapshot_ts, symbol)
 """
 
+SENTIMENT_GATE_SQL = f"""
+SELECT server, symbol, timeframe, time, topic, as_of FROM ({VERDICT_ASOF_SQL}) v WHERE label = 'bullish'
+"""
+
+SESSION_ROUTER_SQL = f"""
+SELECT server, symbol, timeframe, time, s.session, r.strategy
+FROM ({TRADING_SESSION_SQL}) s
+JOIN (VALUES (1, 'crypto_cci'), (2, 'gold_trend'), (2, 'crypto_cci'), (3, 'exits')) r(session, strategy)
+  ON s.session = r.session
+"""
+
+BTC_CCI_SQL = f"""
+WITH c AS ({CCI_SQL}),
+clean AS ({CLEAN_TICKS_SQL})
+SELECT server, symbol, timeframe, time, 'cci_dip' AS rule, 'buy' AS side, 0.02 AS volume, q.ask AS price,
+       CAST(234000 AS BIGINT) AS magic, 'auto' AS comment
+FROM c
+JOIN LATERAL (SELECT ask FROM clean t WHERE t.symbol = c.symbol AND t.ts < c.time + INTERVAL 15 MINUTE
+              ORDER BY ts DESC, seq DESC LIMIT 1) q ON true
+WHERE timeframe = 'M15' AND cci_12 <= -150
+"""
+
 
 # ---------------------------------------------------------------- news gate
 

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from marketlens.plans import bars, exits, features, strategies, ticks
+from marketlens.plans import bars, exits, features, news, strategies, ticks
 
 CASES = {
     "sma": (features.sma, features.SMA_SQL, ["server", "symbol", "timeframe", "time"]),
@@ -46,6 +46,14 @@ CASES = {
     "rsi_wilder": (features.rsi_wilder, features.RSI_WILDER_SQL, ["server", "symbol", "timeframe", "time"]),
     "macd_histogram": (features.macd_histogram, features.MACD_HISTOGRAM_SQL,
                        ["server", "symbol", "timeframe", "time"]),
+    "macd_sma_signal": (features.macd_sma_signal, features.MACD_SMA_SQL, ["server", "symbol", "timeframe", "time"]),
+    "crossover": (features.crossover, features.CROSSOVER_SQL, ["server", "symbol", "timeframe", "time"]),
+    "multi_timeframe_join": (features.multi_timeframe_join, features.MULTI_TIMEFRAME_SQL, ["server", "symbol", "timeframe", "time"]),
+    "sentiment_gate": (strategies.sentiment_gate, strategies.SENTIMENT_GATE_SQL, ["server", "symbol", "timeframe", "time"]),
+    "session_router": (strategies.session_router, strategies.SESSION_ROUTER_SQL, [*["server", "symbol", "timeframe", "time"], "strategy"]),
+    "btc_cci_signals": (strategies.btc_cci_signals, strategies.BTC_CCI_SQL, ["server", "symbol", "timeframe", "time"]),
+    "verdict_history_store": (news.verdict_history_store, news.VERDICT_HISTORY_SQL, ["verdict_id"]),
+    "current_verdict_label": (news.current_verdict_label, news.CURRENT_VERDICT_SQL, ["topic"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
