@@ -41,43 +41,43 @@ def numbered_bars(spark: SparkSession, folder: str, timeframes: tuple[str, ...]
 # Plain SQL over the stored tables for the window indicators; the tests run
 # them on a separate SQL engine and compare with the DataFrame jobs.
 
-_NUMBERED_BARS_SQL = f"""
+NUMBERED_BARS_SQL = f"""
 WITH merged AS ({MERGED_BARS_SQL}),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY server, symbol, timeframe ORDER BY time) AS rn FROM merged
 )"""
 _SERIES_ROWS = "PARTITION BY server, symbol, timeframe ORDER BY time ROWS BETWEEN {n} PRECEDING AND CURRENT ROW"
 
-SMA_SQL = _NUMBERED_BARS_SQL + """
+SMA_SQL = NUMBERED_BARS_SQL + """
 SELECT server, symbol, timeframe, time,
 """ + ",\n".join(f"  CASE WHEN rn >= {n} THEN avg(close) OVER ({_SERIES_ROWS.format(n=n - 1)}) END AS sma_{n}"
                   for n in (5, 14, 20, 21, 50)) + """
 FROM numbered"""
 
-GAIN_LOSS_SQL = _NUMBERED_BARS_SQL + """
+GAIN_LOSS_SQL = NUMBERED_BARS_SQL + """
 SELECT server, symbol, timeframe, time,
   coalesce(greatest(close - lag(close) OVER w, 0), 0) AS gain,
   coalesce(greatest(lag(close) OVER w - close, 0), 0) AS loss
 FROM numbered
 WINDOW w AS (PARTITION BY server, symbol, timeframe ORDER BY time)"""
 
-SUPPORT_RESISTANCE_SQL = _NUMBERED_BARS_SQL + f"""
+SUPPORT_RESISTANCE_SQL = NUMBERED_BARS_SQL + f"""
 SELECT server, symbol, timeframe, time,
   max(high) OVER ({_SERIES_ROWS.format(n=19)}) AS resistance,
   min(low) OVER ({_SERIES_ROWS.format(n=19)}) AS support
 FROM numbered"""
 
-AVERAGE_BODY_SQL = _NUMBERED_BARS_SQL + f"""
+AVERAGE_BODY_SQL = NUMBERED_BARS_SQL + f"""
 SELECT server, symbol, timeframe, time, avg(abs(close - open)) OVER ({_SERIES_ROWS.format(n=19)}) AS avg_body
 FROM numbered"""
 
-BAR_SHIFT_SQL = _NUMBERED_BARS_SQL + """
+BAR_SHIFT_SQL = NUMBERED_BARS_SQL + """
 SELECT server, symbol, timeframe, time,
 """ + ",\n".join(f"  lag({c}, {k}) OVER (PARTITION BY server, symbol, timeframe ORDER BY time) AS {c}_{k}"
                   for k in (1, 2) for c in ("open", "high", "low", "close")) + """
 FROM numbered"""
 
-ATR_SQL = _NUMBERED_BARS_SQL + f""",
+ATR_SQL = NUMBERED_BARS_SQL + f""",
 ranges AS (
   SELECT *, greatest(high, lag(close) OVER s) - least(low, lag(close) OVER s) AS tr
   FROM numbered WINDOW s AS (PARTITION BY server, symbol, timeframe ORDER BY time)
@@ -94,7 +94,7 @@ FROM merged GROUP BY server, symbol, timeframe"""
 
 _W20 = "w AS (PARTITION BY server, symbol, timeframe ORDER BY time ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"
 
-BOLLINGER_SQL = _NUMBERED_BARS_SQL + f"""
+BOLLINGER_SQL = NUMBERED_BARS_SQL + f"""
 SELECT server, symbol, timeframe, time,
   CASE WHEN rn >= 20 THEN avg(close) OVER w END AS middle,
   CASE WHEN rn >= 20 THEN avg(close) OVER w + 2 * stddev_samp(close) OVER w END AS upper_s,
@@ -110,12 +110,12 @@ def _deviation_sql(frame: str) -> str:
             f"ELSE list_avg(list_transform({frame}, lambda x: abs(x - list_avg({frame})))) END")
 
 
-MEAN_DEVIATION_SQL = _NUMBERED_BARS_SQL + f""",
+MEAN_DEVIATION_SQL = NUMBERED_BARS_SQL + f""",
 framed AS (SELECT *, list((high + low + close) / 3) OVER w AS tp20 FROM numbered WINDOW {_W20})
 SELECT server, symbol, timeframe, time, CASE WHEN rn >= 20 THEN {_deviation_sql("tp20")} END AS md
 FROM framed"""
 
-CCI_SQL = _NUMBERED_BARS_SQL + """,
+CCI_SQL = NUMBERED_BARS_SQL + """,
 framed AS (
   SELECT *, (high + low + close) / 3 AS tp,
 """ + ",\n".join(f"    list((high + low + close) / 3) OVER ({_SERIES_ROWS.format(n=n - 1)}) AS tp{n}"
@@ -189,7 +189,7 @@ def _recursive_sql(states: dict[str, tuple[str, str]], select: str) -> str:
     """
     first = ", ".join(f"{v0} AS {k}" for k, (v0, _) in states.items())
     step = ", ".join(f"{v1} AS {k}" for k, (_, v1) in states.items())
-    return _NUMBERED_BARS_SQL.replace("WITH merged", "WITH RECURSIVE merged", 1) + f""",
+    return NUMBERED_BARS_SQL.replace("WITH merged", "WITH RECURSIVE merged", 1) + f""",
 steps AS (
   SELECT server, symbol, timeframe, time, rn, close,
          coalesce(greatest(close - lag(close) OVER s, 0), 0) AS gain,
@@ -275,6 +275,32 @@ LEFT JOIN LATERAL (
   ORDER BY d.time DESC LIMIT 1) k ON true
 WHERE r.timeframe IN ('M15', 'H1')"""
 
+KEY_SQL = "server, symbol, timeframe, time"
+
+TREND_FEATURES_SQL = f"""
+WITH b AS ({NUMBERED_BARS_SQL.strip()} SELECT {KEY_SQL}, close FROM numbered WHERE timeframe = 'H1')
+SELECT {KEY_SQL}, b.close, w.rsi_zero AS rsi, m.hist, s.sma_5, s.sma_20, c.cci_20 AS cci, l.resistance, l.support
+FROM b
+JOIN ({RSI_WILDER_SQL}) w USING (server, symbol, timeframe, time)
+JOIN ({MACD_HISTOGRAM_SQL}) m USING (server, symbol, timeframe, time)
+JOIN ({SMA_SQL}) s USING (server, symbol, timeframe, time)
+JOIN ({CCI_SQL}) c USING (server, symbol, timeframe, time)
+JOIN ({SUPPORT_RESISTANCE_SQL}) l USING (server, symbol, timeframe, time)"""
+
+TREND_VOTE_SQL = f"""
+SELECT {KEY_SQL},
+  list_filter([CASE WHEN close > resistance THEN 'close_above_resistance' END,
+               CASE WHEN hist > 0 THEN 'macd_positive' END,
+               CASE WHEN sma_5 > sma_20 THEN 'fast_above_slow' END], lambda x: x IS NOT NULL) AS votes,
+  coalesce(close > resistance, false)::INT + coalesce(hist > 0, false)::INT
+    + coalesce(sma_5 > sma_20, false)::INT >= 2 AS passed
+FROM ({TREND_FEATURES_SQL}) t"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT * FROM ({TREND_FEATURES_SQL}) t
+QUALIFY row_number() OVER (PARTITION BY server, symbol, timeframe ORDER BY time DESC) = 1"""
+
+
 
 def sma(spark: SparkSession, folder: str) -> DataFrame:
     """Simple moving averages of close at 5, 14, 20, 21 and 50 bars."""

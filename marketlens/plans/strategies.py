@@ -22,7 +22,8 @@ from marketlens.operators.positions import distinct_positions, holdings, snapsho
 from marketlens.operators.quotes import quote_lookup
 from marketlens.operators.recursive import with_recurrences
 from marketlens.operators.scans import band_reversal_scan, cooldown_filter
-from marketlens.plans.features import (CCI_SQL, KEY, TRADING_SESSION_SQL, numbered_bars, reversion_frame_of,
+from marketlens.plans.features import (AVERAGE_BODY_SQL, CCI_SQL, KEY, KEY_SQL, NUMBERED_BARS_SQL, RSI_WILDER_SQL,
+                                      TRADING_SESSION_SQL, TREND_FEATURES_SQL, numbered_bars, reversion_frame_of,
                                       trend_frame)
 from marketlens.session import cut_lineage, new_run_dir
 from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
@@ -176,6 +177,53 @@ JOIN LATERAL (SELECT ask FROM clean t WHERE t.symbol = c.symbol AND t.ts < c.tim
 WHERE timeframe = 'M15' AND cci_12 <= -150
 """
 
+GOLD_TREND_SQL = f"""
+WITH t AS ({TREND_FEATURES_SQL}),
+clean AS ({CLEAN_TICKS_SQL}),
+v AS (SELECT * FROM verdict_texts QUALIFY row_number() OVER (PARTITION BY verdict_id) = 1),
+vl AS (SELECT topic, as_of, verdict_id,
+              CASE WHEN contains(text, '多') THEN 'bullish' WHEN contains(text, '空') THEN 'bearish'
+                   WHEN contains(text, '中性') THEN 'neutral' ELSE 'unknown' END AS label FROM v),
+x AS (
+  SELECT t.*, q.bid, i.topic FROM t
+  JOIN LATERAL (SELECT bid FROM clean c WHERE c.symbol = t.symbol AND c.ts < t.time + INTERVAL 1 HOUR
+                ORDER BY ts DESC, seq DESC LIMIT 1) q ON true
+  LEFT JOIN instruments i USING (symbol)
+),
+g AS (
+  SELECT x.* FROM x
+  JOIN LATERAL (SELECT label FROM vl WHERE vl.topic = x.topic AND vl.as_of <= x.time + INTERVAL 1 HOUR
+                ORDER BY as_of DESC, verdict_id DESC LIMIT 1) k ON true
+  WHERE k.label = 'bullish'
+    AND coalesce(close > resistance, false)::INT + coalesce(hist > 0, false)::INT
+        + coalesce(sma_5 > sma_20, false)::INT >= 2
+),
+s AS (
+  SELECT g.*, CASE WHEN bid > resistance THEN 'breakout' WHEN bid > support AND bid < support + 3 THEN 'support'
+                   WHEN rsi < 30 THEN 'oversold' WHEN cci < 100 THEN 'cci' END AS rule
+  FROM g
+)
+SELECT server, symbol, timeframe, time, rule, 'buy' AS side,
+       CASE rule WHEN 'breakout' THEN 0.04 WHEN 'support' THEN 0.10 ELSE 0.02 END AS volume, bid AS price,
+       CAST(234000 AS BIGINT) AS magic, 'auto' AS comment
+FROM s WHERE rule IS NOT NULL
+"""
+
+EXHAUSTION_LATCH_SQL = f"""
+WITH x AS (
+  SELECT {KEY_SQL}, w.rsi_sma AS rsi, a.avg_body,
+         lag(b.close) OVER s - lag(b.open) OVER s AS prev_body
+  FROM ({NUMBERED_BARS_SQL.strip()} SELECT * FROM numbered) b
+  JOIN ({RSI_WILDER_SQL}) w USING (server, symbol, timeframe, time)
+  JOIN ({AVERAGE_BODY_SQL}) a USING (server, symbol, timeframe, time)
+  WINDOW s AS (PARTITION BY server, symbol, timeframe ORDER BY time)
+),
+t AS (SELECT *, coalesce(rsi >= 70 AND prev_body < avg_body / 2, false) AS trigger FROM x)
+SELECT {KEY_SQL}, trigger,
+       bool_or(trigger) OVER (PARTITION BY server, symbol, timeframe ORDER BY time
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS latched
+FROM t"""
+
 
 # ---------------------------------------------------------------- news gate
 

@@ -54,6 +54,12 @@ CASES = {
     "btc_cci_signals": (strategies.btc_cci_signals, strategies.BTC_CCI_SQL, ["server", "symbol", "timeframe", "time"]),
     "verdict_history_store": (news.verdict_history_store, news.VERDICT_HISTORY_SQL, ["verdict_id"]),
     "current_verdict_label": (news.current_verdict_label, news.CURRENT_VERDICT_SQL, ["topic"]),
+    "trend_features": (features.trend_features, features.TREND_FEATURES_SQL, ["server", "symbol", "timeframe", "time"]),
+    "trend_vote": (features.trend_vote, features.TREND_VOTE_SQL, ["server", "symbol", "timeframe", "time"]),
+    "latest_snapshot": (features.latest_snapshot, features.LATEST_SNAPSHOT_SQL, ["server", "symbol", "timeframe"]),
+    "exhaustion_latch": (strategies.exhaustion_latch, strategies.EXHAUSTION_LATCH_SQL,
+                         ["server", "symbol", "timeframe", "time"]),
+    "gold_trend_signals": (strategies.gold_trend_signals, strategies.GOLD_TREND_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
