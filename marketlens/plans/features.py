@@ -300,6 +300,20 @@ LATEST_SNAPSHOT_SQL = f"""
 SELECT * FROM ({TREND_FEATURES_SQL}) t
 QUALIFY row_number() OVER (PARTITION BY server, symbol, timeframe ORDER BY time DESC) = 1"""
 
+REVERSION_FEATURES_SQL = f"""
+SELECT {KEY_SQL},
+  CASE WHEN i.asset_class = 'crypto' THEN r.rsi_12 ELSE r.rsi_20 END AS rsi,
+  CASE WHEN i.asset_class = 'crypto' THEN c.cci_12 ELSE c.cci_20 END AS cci,
+  bb.upper_s AS upper, bb.lower_s AS lower, bb.middle, s.sma_14, s.sma_50, abs(s.sma_14 - s.sma_50) AS gap,
+  d.daily_rsi
+FROM ({RSI_SPAN_SQL}) r
+JOIN ({CCI_SQL}) c USING (server, symbol, timeframe, time)
+JOIN ({BOLLINGER_SQL}) bb USING (server, symbol, timeframe, time)
+JOIN ({SMA_SQL}) s USING (server, symbol, timeframe, time)
+JOIN ({MULTI_TIMEFRAME_SQL}) d USING (server, symbol, timeframe, time)
+LEFT JOIN instruments i USING (symbol)
+WHERE timeframe = 'M15'"""
+
 
 
 def sma(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,9 +22,9 @@ from marketlens.operators.positions import distinct_positions, holdings, snapsho
 from marketlens.operators.quotes import quote_lookup
 from marketlens.operators.recursive import with_recurrences
 from marketlens.operators.scans import band_reversal_scan, cooldown_filter
-from marketlens.plans.features import (AVERAGE_BODY_SQL, CCI_SQL, KEY, KEY_SQL, NUMBERED_BARS_SQL, RSI_WILDER_SQL,
-                                      TRADING_SESSION_SQL, TREND_FEATURES_SQL, numbered_bars, reversion_frame_of,
-                                      trend_frame)
+from marketlens.plans.features import (AVERAGE_BODY_SQL, CCI_SQL, KEY, KEY_SQL, NUMBERED_BARS_SQL,
+                                      REVERSION_FEATURES_SQL, RSI_WILDER_SQL, TRADING_SESSION_SQL,
+                                      TREND_FEATURES_SQL, numbered_bars, reversion_frame_of, trend_frame)
 from marketlens.session import cut_lineage, new_run_dir
 from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
 from marketlens.sources.tables import read_table, read_written
@@ -209,6 +209,82 @@ SELECT server, symbol, timeframe, time, rule, 'buy' AS side,
 FROM s WHERE rule IS NOT NULL
 """
 
+
+def _quoted_reversion_sql(tail: str) -> str:
+    """Reversion features priced with the last clean tick before each M15 close, then ``tail``."""
+    return f"""
+WITH f AS ({REVERSION_FEATURES_SQL}),
+clean AS ({CLEAN_TICKS_SQL}),
+x AS (
+  SELECT f.*, q.bid, q.ask FROM f
+  JOIN LATERAL (SELECT bid, ask FROM clean c WHERE c.symbol = f.symbol AND c.ts < f.time + INTERVAL 15 MINUTE
+                ORDER BY ts DESC, seq DESC LIMIT 1) q ON true
+){tail}"""
+
+
+_INTENT_TAIL_SQL = """
+SELECT server, symbol, timeframe, time, rule, side, volume, price, CAST(234000 AS BIGINT) AS magic,
+       'auto' AS comment
+FROM {rows} WHERE rule IS NOT NULL"""
+
+_TIERS_SQL = """,
+tiers AS (
+  SELECT server, symbol, timeframe, time, 'buy1' AS rule, 'buy' AS side, 0.02 AS volume, bid AS price FROM x
+  WHERE bid <= lower AND (rsi BETWEEN 28 AND 30 OR cci BETWEEN -150 AND -145)
+  UNION ALL SELECT server, symbol, timeframe, time, 'buy2', 'buy', 0.03, bid FROM x
+  WHERE bid <= lower AND (rsi BETWEEN 22 AND 25 OR cci BETWEEN -200 AND -195)
+  UNION ALL SELECT server, symbol, timeframe, time, 'buy3', 'buy', 0.04, bid FROM x
+  WHERE bid <= lower AND (rsi BETWEEN 15 AND 20 OR cci BETWEEN -280 AND -260)
+  UNION ALL SELECT server, symbol, timeframe, time, 'sell1', 'sell', 0.02, bid FROM x
+  WHERE ask >= upper AND (rsi BETWEEN 70 AND 72 OR cci BETWEEN 200 AND 220)
+  UNION ALL SELECT server, symbol, timeframe, time, 'sell2', 'sell', 0.03, bid FROM x
+  WHERE ask >= upper AND (rsi BETWEEN 80 AND 82 OR cci BETWEEN 250 AND 260)
+  UNION ALL SELECT server, symbol, timeframe, time, 'sell3', 'sell', 0.04, bid FROM x
+  WHERE ask >= upper AND (rsi >= 85 OR cci >= 280)
+)"""
+
+
+def _regime_sql(daily_filter: bool, sells: bool) -> str:
+    dip = "ask < lower AND daily_rsi < 45" if daily_filter else "ask < lower"
+    rally = "bid > upper AND daily_rsi > 65"
+    out = f""",
+dips AS (
+  SELECT server, symbol, timeframe, time, 'buy' AS side, ask AS price,
+         CASE WHEN {dip} AND (rsi <= 30 OR cci <= -200) THEN 'dip_strong'
+              WHEN {dip} AND rsi BETWEEN 40 AND 50 AND cci <= -150 THEN 'dip_mild' END AS rule
+  FROM x
+)"""
+    if sells:
+        out += f""",
+rallies AS (
+  SELECT server, symbol, timeframe, time, 'sell' AS side, bid AS price,
+         CASE WHEN {rally} AND (rsi >= 75 OR cci >= 200) THEN 'rally_strong'
+              WHEN {rally} AND rsi BETWEEN 65 AND 70 AND cci >= 150 THEN 'rally_mild' END AS rule
+  FROM x
+)"""
+    sides = "SELECT * FROM dips UNION ALL SELECT * FROM rallies" if sells else "SELECT * FROM dips"
+    return out + f""",
+regime AS (
+  SELECT server, symbol, timeframe, time, rule, side,
+         CASE WHEN rule LIKE '%strong' THEN 0.03 ELSE 0.02 END AS volume, price
+  FROM ({sides}) WHERE rule IS NOT NULL
+)"""
+
+
+TIERED_REVERSION_SQL = _quoted_reversion_sql(_TIERS_SQL + _INTENT_TAIL_SQL.format(rows="tiers"))
+
+REGIME_REVERSION_SQL = _quoted_reversion_sql(_regime_sql(True, True) + _INTENT_TAIL_SQL.format(rows="regime"))
+
+OIL_DIP_SQL = _quoted_reversion_sql(_regime_sql(False, False) + _INTENT_TAIL_SQL.format(rows="regime"))
+
+REGIME_ROUTED_SQL = _quoted_reversion_sql(_TIERS_SQL + _regime_sql(True, True) + """,
+extreme AS (SELECT server, symbol, timeframe, time, coalesce(daily_rsi >= 65 OR daily_rsi <= 40, false) AS hot FROM x),
+routed AS (
+  SELECT t.* FROM tiers t JOIN extreme e USING (server, symbol, timeframe, time) WHERE NOT e.hot
+  UNION ALL
+  SELECT g.* FROM regime g JOIN extreme e USING (server, symbol, timeframe, time) WHERE e.hot
+)""" + _INTENT_TAIL_SQL.format(rows="routed"))
+
 EXHAUSTION_LATCH_SQL = f"""
 WITH x AS (
   SELECT {KEY_SQL}, w.rsi_sma AS rsi, a.avg_body,

@@ -60,6 +60,13 @@ CASES = {
     "exhaustion_latch": (strategies.exhaustion_latch, strategies.EXHAUSTION_LATCH_SQL,
                          ["server", "symbol", "timeframe", "time"]),
     "gold_trend_signals": (strategies.gold_trend_signals, strategies.GOLD_TREND_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "reversion_features": (features.reversion_features, features.REVERSION_FEATURES_SQL, ["server", "symbol", "timeframe", "time"]),
+    "tiered_reversion_signals": (strategies.tiered_reversion_signals, strategies.TIERED_REVERSION_SQL,
+                                 [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "regime_reversion_signals": (strategies.regime_reversion_signals, strategies.REGIME_REVERSION_SQL,
+                                 [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "oil_dip_signals": (strategies.oil_dip_signals, strategies.OIL_DIP_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "regime_routed_signals": (strategies.regime_routed_signals, strategies.REGIME_ROUTED_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
