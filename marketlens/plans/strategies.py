@@ -22,9 +22,10 @@ from marketlens.operators.positions import distinct_positions, holdings, snapsho
 from marketlens.operators.quotes import quote_lookup
 from marketlens.operators.recursive import with_recurrences
 from marketlens.operators.scans import band_reversal_scan, cooldown_filter
-from marketlens.plans.features import (AVERAGE_BODY_SQL, CCI_SQL, KEY, KEY_SQL, NUMBERED_BARS_SQL,
-                                      REVERSION_FEATURES_SQL, RSI_WILDER_SQL, TRADING_SESSION_SQL,
-                                      TREND_FEATURES_SQL, numbered_bars, reversion_frame_of, trend_frame)
+from marketlens.plans.features import (ATR_SQL, AVERAGE_BODY_SQL, BOLLINGER_SQL, CCI_SQL, KEY, KEY_SQL,
+                                      MACD_SMA_SQL, NUMBERED_BARS_SQL, REVERSION_FEATURES_SQL, RSI_WILDER_SQL,
+                                      SMA_SQL, TRADING_SESSION_SQL, TREND_FEATURES_SQL, numbered_bars,
+                                      reversion_frame_of, trend_frame)
 from marketlens.session import cut_lineage, new_run_dir
 from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
 from marketlens.sources.tables import read_table, read_written
@@ -285,6 +286,118 @@ routed AS (
   SELECT g.* FROM regime g JOIN extreme e USING (server, symbol, timeframe, time) WHERE e.hot
 )""" + _INTENT_TAIL_SQL.format(rows="routed"))
 
+_BAR_LENGTH_SQL = ("CASE timeframe WHEN 'M15' THEN INTERVAL 15 MINUTE WHEN 'H1' THEN INTERVAL 1 HOUR "
+                   "WHEN 'D1' THEN INTERVAL 1 DAY END")
+
+MACD_CONFLUENCE_SQL = f"""
+WITH x AS (
+  SELECT {KEY_SQL}, b.close, m.main, m.signal, lag(m.main) OVER k AS m1, lag(m.signal) OVER k AS s1,
+         lag(m.signal, 2) OVER k AS s2, w.rsi_sma AS rsi, s.sma_20, bb.middle, a.atr,
+         b.time + {_BAR_LENGTH_SQL} AS bar_end
+  FROM ({NUMBERED_BARS_SQL.strip()} SELECT * FROM numbered) b
+  JOIN ({MACD_SMA_SQL}) m USING (server, symbol, timeframe, time)
+  JOIN ({RSI_WILDER_SQL}) w USING (server, symbol, timeframe, time)
+  JOIN ({SMA_SQL}) s USING (server, symbol, timeframe, time)
+  JOIN ({BOLLINGER_SQL}) bb USING (server, symbol, timeframe, time)
+  JOIN ({ATR_SQL}) a USING (server, symbol, timeframe, time)
+  WINDOW k AS (PARTITION BY server, symbol, timeframe ORDER BY time)
+),
+sig AS (
+  SELECT *,
+    coalesce(m1 < s2 AND main > s1, false) AND coalesce(rsi > 30 AND rsi < 70, false)
+      AND coalesce(close > sma_20 AND close > middle, false) AS buy,
+    coalesce(m1 > s2 AND main < s1, false) AND coalesce(rsi > 30 AND rsi < 70, false)
+      AND coalesce(close < sma_20 AND close < middle, false) AS sell
+  FROM x
+),
+clean AS ({CLEAN_TICKS_SQL}),
+q AS (
+  SELECT sig.*, CASE WHEN buy THEN f.ask ELSE f.bid END AS price FROM sig
+  JOIN LATERAL (SELECT bid, ask FROM clean c WHERE c.symbol = sig.symbol AND c.ts >= sig.bar_end
+                ORDER BY ts, seq LIMIT 1) f ON true
+  WHERE buy OR sell
+),
+snaps AS (SELECT DISTINCT snapshot_ts FROM positions),
+held AS (SELECT DISTINCT snapshot_ts, symbol FROM positions WHERE magic = 8898),
+o AS (SELECT q.*, (SELECT max(snapshot_ts) FROM snaps WHERE snapshot_ts <= q.bar_end) AS snap FROM q)
+SELECT {KEY_SQL}, CASE WHEN buy THEN 'cross_up' ELSE 'cross_down' END AS rule,
+       CASE WHEN buy THEN 'buy' ELSE 'sell' END AS side, 0.1 AS volume, price, CAST(8898 AS BIGINT) AS magic,
+       CAST(NULL AS VARCHAR) AS comment,
+       CASE WHEN buy THEN price - 1.5 * atr ELSE price + 1.5 * atr END AS sl,
+       CASE WHEN buy THEN price + 3 * atr ELSE price - 3 * atr END AS tp
+FROM o WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.snapshot_ts = o.snap AND h.symbol = o.symbol)
+"""
+
+BAR_COOLDOWN_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT s.*, n.rn AS bar_no FROM ({BTC_CCI_SQL}) s
+  JOIN ({NUMBERED_BARS_SQL.strip()} SELECT * FROM numbered) n USING (server, symbol, timeframe, time)
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY server, symbol, timeframe ORDER BY bar_no) AS i FROM c),
+acc AS (
+  SELECT server, symbol, timeframe, i, bar_no AS last, true AS ok, bar_no FROM k WHERE i = 1
+  UNION ALL
+  SELECT n.server, n.symbol, n.timeframe, n.i,
+         CASE WHEN n.bar_no >= acc.last + 3 THEN n.bar_no ELSE acc.last END, n.bar_no >= acc.last + 3, n.bar_no
+  FROM acc JOIN k n ON n.server = acc.server AND n.symbol = acc.symbol AND n.timeframe = acc.timeframe
+   AND n.i = acc.i + 1
+)
+SELECT k.server, k.symbol, k.timeframe, k.time, k.rule, CAST(k.bar_no AS BIGINT) AS bar_no, k.side, k.volume, k.price
+FROM k JOIN acc USING (server, symbol, timeframe, i) WHERE acc.ok
+"""
+
+BAND_REVERSAL_SQL = f"""
+WITH RECURSIVE f AS (
+  SELECT {KEY_SQL}, b.rn, b.time + {_BAR_LENGTH_SQL} AS bar_end, w.rsi_sma AS rsi, bb.upper_p, bb.lower_p,
+         a.atr, ab.avg_body, lag(b.close) OVER k - lag(b.open) OVER k AS prev_body
+  FROM ({NUMBERED_BARS_SQL.strip()} SELECT * FROM numbered) b
+  JOIN ({RSI_WILDER_SQL}) w USING (server, symbol, timeframe, time)
+  JOIN ({BOLLINGER_SQL}) bb USING (server, symbol, timeframe, time)
+  JOIN ({ATR_SQL}) a USING (server, symbol, timeframe, time)
+  JOIN ({AVERAGE_BODY_SQL}) ab USING (server, symbol, timeframe, time)
+  WINDOW k AS (PARTITION BY server, symbol, timeframe ORDER BY time)
+),
+clean AS ({CLEAN_TICKS_SQL}),
+e AS (
+  SELECT f.*, q.bid, q.ask, i.digits,
+         coalesce(rsi >= 70 AND prev_body < avg_body / 2, false) AS trig,
+         coalesce(q.bid > upper_p, false) AS above, coalesce(q.bid < lower_p, false) AS below,
+         atr IS NOT NULL AND i.digits IS NOT NULL AS can_order,
+         row_number() OVER (PARTITION BY server, symbol, timeframe ORDER BY f.rn) AS j
+  FROM f
+  JOIN LATERAL (SELECT bid, ask FROM clean c WHERE c.symbol = f.symbol AND c.ts < f.bar_end
+                ORDER BY ts DESC, seq DESC LIMIT 1) q ON true
+  LEFT JOIN instruments i USING (symbol)
+),
+st AS (
+  SELECT server, symbol, timeframe, 0 AS j, CAST(NULL AS BIGINT) AS last, false AS latched,
+         CAST(NULL AS VARCHAR) AS act
+  FROM e WHERE j = 1
+  UNION ALL
+  SELECT n.server, n.symbol, n.timeframe, n.j,
+         CASE WHEN (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN NULL WHEN (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN st.latched ELSE st.latched OR n.trig END) AND n.above AND n.can_order AND coalesce(n.rsi > 75, false) THEN 'sell_2' WHEN (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN st.latched ELSE st.latched OR n.trig END) AND n.above AND n.can_order AND coalesce(n.rsi > 70, false) THEN 'sell_1' WHEN NOT (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN st.latched ELSE st.latched OR n.trig END) AND n.below AND coalesce(n.rsi < 30, false) AND n.can_order THEN 'buy' END) IS NOT NULL THEN n.rn ELSE st.last END,
+         (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN st.latched ELSE st.latched OR n.trig END),
+         (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN NULL WHEN (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN st.latched ELSE st.latched OR n.trig END) AND n.above AND n.can_order AND coalesce(n.rsi > 75, false) THEN 'sell_2' WHEN (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN st.latched ELSE st.latched OR n.trig END) AND n.above AND n.can_order AND coalesce(n.rsi > 70, false) THEN 'sell_1' WHEN NOT (CASE WHEN (st.last IS NOT NULL AND n.rn < st.last + 3) THEN st.latched ELSE st.latched OR n.trig END) AND n.below AND coalesce(n.rsi < 30, false) AND n.can_order THEN 'buy' END)
+  FROM st
+  JOIN e n ON n.server = st.server AND n.symbol = st.symbol AND n.timeframe = st.timeframe AND n.j = st.j + 1
+),
+t AS (SELECT e.*, st.act FROM e JOIN st USING (server, symbol, timeframe, j) WHERE st.act IS NOT NULL),
+p AS (
+  SELECT t.*, CASE WHEN act = 'buy' THEN ask ELSE bid END AS price, power(10, digits) AS m FROM t
+),
+s AS (
+  SELECT p.*, CASE WHEN act = 'buy' THEN round((price - 2 * atr) * m) / m
+                   ELSE round((price + 2 * atr) * m) / m END AS sl FROM p
+)
+SELECT {KEY_SQL}, CASE WHEN act = 'buy' THEN 'oversold_buy' ELSE 'overbought_sell' END AS rule,
+       CASE WHEN act = 'buy' THEN 'buy' ELSE 'sell' END AS side,
+       CASE act WHEN 'sell_2' THEN 0.02 ELSE 0.01 END AS volume, price, CAST(123456 AS BIGINT) AS magic,
+       CAST(NULL AS VARCHAR) AS comment, sl,
+       CASE WHEN act = 'buy' THEN round((price + (price - sl)) * m) / m
+            ELSE round((price - (sl - price)) * m) / m END AS tp
+FROM s
+"""
+
 EXHAUSTION_LATCH_SQL = f"""
 WITH x AS (
   SELECT {KEY_SQL}, w.rsi_sma AS rsi, a.avg_body,

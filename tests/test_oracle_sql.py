@@ -67,6 +67,11 @@ CASES = {
                                  [*["server", "symbol", "timeframe", "time"], "rule"]),
     "oil_dip_signals": (strategies.oil_dip_signals, strategies.OIL_DIP_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
     "regime_routed_signals": (strategies.regime_routed_signals, strategies.REGIME_ROUTED_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "macd_confluence_advisor": (strategies.macd_confluence_advisor, strategies.MACD_CONFLUENCE_SQL,
+                                [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "bar_cooldown": (strategies.bar_cooldown, strategies.BAR_COOLDOWN_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "rsi_band_reversal_advisor": (strategies.rsi_band_reversal_advisor, strategies.BAND_REVERSAL_SQL,
+                                  [*["server", "symbol", "timeframe", "time"], "rule"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
