@@ -15,6 +15,10 @@ from marketlens.sources.tables import read_table, read_written
 EXPORT_COLUMNS = ["symbol", "timeframe", "time", *BAR_VALUES, "file_id"]
 
 
+# SQL statement of bar_download_merge: the merged bar table itself.
+BAR_MERGE_SQL = MERGED_BARS_SQL
+
+
 def bar_download_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all stored downloads into a persistent merged bar table and return it."""
     table = f"{new_run_dir(spark, 'bar_download_merge')}/bars"

@@ -398,6 +398,31 @@ SELECT {KEY_SQL}, CASE WHEN act = 'buy' THEN 'oversold_buy' ELSE 'overbought_sel
 FROM s
 """
 
+
+def _intent_part(name: str, sql: str, deviation: int, bracketed: bool) -> str:
+    stops = "sl, tp" if bracketed else "CAST(NULL AS DOUBLE) AS sl, CAST(NULL AS DOUBLE) AS tp"
+    return f"""SELECT '{name}' AS strategy, server, symbol, timeframe, time, rule, side, volume, price, {stops},
+       {deviation} AS deviation, magic, comment FROM ({sql})"""
+
+
+# SQL statement of order_intent_table: the union of every strategy's statement with order fields and ids.
+ORDER_INTENTS_SQL = f"""
+WITH u AS (
+{_intent_part("gold_trend_signals", GOLD_TREND_SQL, 5, False)}
+UNION ALL {_intent_part("btc_cci_signals", BTC_CCI_SQL, 5, False)}
+UNION ALL {_intent_part("tiered_reversion_signals", TIERED_REVERSION_SQL, 5, False)}
+UNION ALL {_intent_part("regime_reversion_signals", REGIME_REVERSION_SQL, 5, False)}
+UNION ALL {_intent_part("oil_dip_signals", OIL_DIP_SQL, 5, False)}
+UNION ALL {_intent_part("macd_confluence_advisor", MACD_CONFLUENCE_SQL, 5, True)}
+UNION ALL {_intent_part("rsi_band_reversal_advisor", BAND_REVERSAL_SQL, 10, True)}
+)
+SELECT sha256(concat_ws(chr(31), strategy, server, symbol, timeframe, CAST(epoch_us(time) AS VARCHAR), rule))
+         AS intent_id,
+       strategy, server, symbol, timeframe, time, rule, side, volume, price, sl, tp,
+       CAST(deviation AS INTEGER) AS deviation, magic, 'GTC' AS type_time, 'IOC' AS type_filling, comment
+FROM u
+"""
+
 EXHAUSTION_LATCH_SQL = f"""
 WITH x AS (
   SELECT {KEY_SQL}, w.rsi_sma AS rsi, a.avg_body,

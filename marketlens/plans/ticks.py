@@ -16,6 +16,10 @@ BAR_COLUMNS = ["symbol", "timeframe", "time", "bar_end", "open", "high", "low",
                "tick_volume", "spread", "real_volume"]
 
 
+# SQL statement of tick_cleanse: the clean tick table itself.
+TICK_CLEANSE_SQL = CLEAN_TICKS_SQL
+
+
 def tick_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean tick table and its quarantine; return the clean table."""
     raw = read_table(spark, folder, "ticks").select("seq", "symbol", "ts", "bid", "ask", "received_at")

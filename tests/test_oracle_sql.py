@@ -72,6 +72,9 @@ CASES = {
     "bar_cooldown": (strategies.bar_cooldown, strategies.BAR_COOLDOWN_SQL, [*["server", "symbol", "timeframe", "time"], "rule"]),
     "rsi_band_reversal_advisor": (strategies.rsi_band_reversal_advisor, strategies.BAND_REVERSAL_SQL,
                                   [*["server", "symbol", "timeframe", "time"], "rule"]),
+    "order_intent_table": (strategies.order_intent_table, strategies.ORDER_INTENTS_SQL, ["intent_id"]),
+    "tick_cleanse": (ticks.tick_cleanse, ticks.TICK_CLEANSE_SQL, ["seq"]),
+    "bar_download_merge": (bars.bar_download_merge, bars.BAR_MERGE_SQL, ["server", "symbol", "timeframe", "time"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
