@@ -13,7 +13,7 @@ from marketlens.functions.prices import closing_side, side_of_type
 from marketlens.operators.positions import distinct_positions
 from marketlens.operators.quotes import quote_lookup
 from marketlens.sources.tables import read_table
-from marketlens.sources.ticks import clean_ticks
+from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks
 
 CLOSE_COLUMNS = ["snapshot_ts", "ticket", "account", "symbol", "side", "volume", "reason", "comment"]
 CLOSE_COMMENT = "Close order"
@@ -67,6 +67,22 @@ FROM (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY snapshot_t
 WHERE profit <= -100 OR (profit >= 30 AND comment = 'auto')
 """
 
+# SQL statement of reentry_orders: a 0.02-lot order at the last bid for each position past the
+# symbol stop; buy for metals, the position's own side otherwise.
+REENTRY_SQL = f"""
+WITH d AS (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY snapshot_ts, ticket) = 1),
+stopped AS (SELECT * FROM d WHERE profit <= -100),
+clean AS ({CLEAN_TICKS_SQL})
+SELECT s.snapshot_ts, s.ticket, s.symbol,
+       CASE WHEN i.asset_class = 'metal' THEN 'buy' WHEN s.type = 0 THEN 'buy' WHEN s.type = 1 THEN 'sell' END
+         AS side,
+       0.02 AS volume, q.bid AS price, CAST(NULL AS VARCHAR) AS comment
+FROM stopped s
+JOIN LATERAL (SELECT bid FROM clean c WHERE c.symbol = s.symbol AND c.ts <= s.snapshot_ts
+              ORDER BY ts DESC, seq DESC LIMIT 1) q ON true
+LEFT JOIN instruments i USING (symbol)
+"""
+
 
 def portfolio_exit_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Close orders for every auto position that hit -15 or +5 in a snapshot."""

@@ -423,6 +423,18 @@ SELECT sha256(concat_ws(chr(31), strategy, server, symbol, timeframe, CAST(epoch
 FROM u
 """
 
+# SQL statement of flat_only_intents: intents whose symbol is not held under their magic
+# number in the snapshot current at the bar's close.
+FLAT_ONLY_SQL = f"""
+WITH i AS ({ORDER_INTENTS_SQL}),
+snaps AS (SELECT DISTINCT snapshot_ts FROM positions),
+o AS (SELECT i.*, (SELECT max(snapshot_ts) FROM snaps WHERE snapshot_ts <= i.time + {_BAR_LENGTH_SQL}) AS snap
+      FROM i)
+SELECT intent_id, strategy, server, symbol, timeframe, time, rule, side, volume, price, magic FROM o
+WHERE NOT EXISTS (SELECT 1 FROM positions p WHERE p.snapshot_ts = o.snap AND p.symbol = o.symbol
+                  AND p.magic = o.magic)
+"""
+
 EXHAUSTION_LATCH_SQL = f"""
 WITH x AS (
   SELECT {KEY_SQL}, w.rsi_sma AS rsi, a.avg_body,

@@ -164,6 +164,25 @@ SELECT symbol, timeframe, to_timestamp(p) AS time, count(*) AS late_ticks,
 FROM d WHERE epoch_us(received_at) > deadline_us GROUP BY symbol, timeframe, p
 """
 
+# SQL statement of forming_bar: running OHLC of each M15 and H1 period at every tick, and a
+# 20-bar mean of the 19 previous bars' closes and this tick's bid.
+FORMING_BAR_SQL = _TICK_PERIODS_SQL + """,
+y AS (SELECT * FROM x WHERE timeframe IN ('M15', 'H1')),
+closes AS (SELECT symbol, timeframe, p, arg_max(bid, (ts, seq)) AS close FROM y GROUP BY symbol, timeframe, p),
+ctx AS (
+  SELECT symbol, timeframe, p,
+         sum(close) OVER (PARTITION BY symbol, timeframe ORDER BY p ROWS BETWEEN 19 PRECEDING AND 1 PRECEDING) AS s19,
+         count(close) OVER (PARTITION BY symbol, timeframe ORDER BY p ROWS BETWEEN 19 PRECEDING AND 1 PRECEDING)
+           AS n19
+  FROM closes
+)
+SELECT seq, timeframe, symbol, to_timestamp(p) AS time, first_value(bid) OVER run AS open,
+       max(bid) OVER run AS high, min(bid) OVER run AS low, bid AS close, count(*) OVER run AS n_ticks,
+       CASE WHEN n19 = 19 THEN (s19 + bid) / 20 END AS sma_20
+FROM y JOIN ctx USING (symbol, timeframe, p)
+WINDOW run AS (PARTITION BY symbol, timeframe, p ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 
 def latest_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Newest clean bid and ask per symbol."""

@@ -75,6 +75,9 @@ CASES = {
     "order_intent_table": (strategies.order_intent_table, strategies.ORDER_INTENTS_SQL, ["intent_id"]),
     "tick_cleanse": (ticks.tick_cleanse, ticks.TICK_CLEANSE_SQL, ["seq"]),
     "bar_download_merge": (bars.bar_download_merge, bars.BAR_MERGE_SQL, ["server", "symbol", "timeframe", "time"]),
+    "forming_bar": (ticks.forming_bar, ticks.FORMING_BAR_SQL, ["seq", "timeframe"]),
+    "flat_only_intents": (strategies.flat_only_intents, strategies.FLAT_ONLY_SQL, ["intent_id"]),
+    "reentry_orders": (exits.reentry_orders, exits.REENTRY_SQL, ["snapshot_ts", "ticket"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
