@@ -275,6 +275,31 @@ LEFT JOIN LATERAL (
   ORDER BY d.time DESC LIMIT 1) k ON true
 WHERE r.timeframe IN ('M15', 'H1')"""
 
+# SQL statement of intraday_forming_rsi: the closed-day RSI(20) and one more step of it with
+# the intraday close as the forming day's price.
+_SPAN_STATE_SQL = _recursive_sql(
+    {f"{x}20": ("CAST(0 AS DOUBLE)", _smooth(f"{x}20", v, "2.0 / 21")) for x, v in (("g", "gain"), ("l", "loss"))},
+    f"rn, close, g20, l20, {_span_rsi_sql('g20', 'l20')} AS rsi_20")
+
+INTRADAY_FORMING_RSI_SQL = f"""
+WITH r AS ({_SPAN_STATE_SQL}),
+d AS (SELECT server, symbol, time, close, g20, l20, rsi_20 FROM r WHERE timeframe = 'D1'),
+j AS (
+  SELECT r.server, r.symbol, r.timeframe, r.time, r.close, k.time AS daily_time, k.rsi_20 AS daily_rsi,
+         (1 - 2.0 / 21) * k.g20 + 2.0 / 21 * greatest(r.close - k.close, 0) AS g,
+         (1 - 2.0 / 21) * k.l20 + 2.0 / 21 * greatest(k.close - r.close, 0) AS l
+  FROM r
+  LEFT JOIN LATERAL (
+    SELECT time, close, g20, l20, rsi_20 FROM d
+    WHERE d.server = r.server AND d.symbol = r.symbol
+      AND d.time + INTERVAL 1 DAY <= r.time + CASE r.timeframe WHEN 'M15' THEN INTERVAL 15 MINUTE
+                                                               ELSE INTERVAL 1 HOUR END
+    ORDER BY d.time DESC LIMIT 1) k ON true
+  WHERE r.timeframe IN ('M15', 'H1')
+)
+SELECT server, symbol, timeframe, time, close, daily_time, daily_rsi, {_span_rsi_sql('g', 'l')} AS forming_rsi
+FROM j"""
+
 KEY_SQL = "server, symbol, timeframe, time"
 
 TREND_FEATURES_SQL = f"""

@@ -78,6 +78,8 @@ CASES = {
     "forming_bar": (ticks.forming_bar, ticks.FORMING_BAR_SQL, ["seq", "timeframe"]),
     "flat_only_intents": (strategies.flat_only_intents, strategies.FLAT_ONLY_SQL, ["intent_id"]),
     "reentry_orders": (exits.reentry_orders, exits.REENTRY_SQL, ["snapshot_ts", "ticket"]),
+    "intraday_forming_rsi": (features.intraday_forming_rsi, features.INTRADAY_FORMING_RSI_SQL,
+                             ["server", "symbol", "timeframe", "time"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
 
