@@ -69,10 +69,10 @@ def train_and_predict(pages: DataFrame, marks: DataFrame) -> tuple[DataFrame, Da
     scored = to_label.transform(lr.transform(feats.transform(texts)))
     preds = scored.select("url", F.col("pred_label").alias("label"),
                           F.array_max(vector_to_array("probability")).alias("probability"))
-    judged = (labelled.select("url", F.col("label").alias("truth"), is_holdout(F.col("url")).alias("held"))
+    checked = (labelled.select("url", F.col("label").alias("truth"), is_holdout(F.col("url")).alias("held"))
               .join(preds, "url"))
     hit = (F.col("truth") == F.col("label")).cast("double")
-    metrics = judged.agg(F.sum((~F.col("held")).cast("long")).alias("n_train"),
+    metrics = checked.agg(F.sum((~F.col("held")).cast("long")).alias("n_train"),
                          F.sum(F.col("held").cast("long")).alias("n_holdout"),
                          F.avg(F.when(F.col("held"), hit)).alias("accuracy"))
     return preds, metrics
