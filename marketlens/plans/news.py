@@ -20,6 +20,40 @@ BODY_CHARS = 600
 PREVIEW_CHARS = 100
 
 
+# SQL statement of news_payload_ingest: one row per item of every reply that is a JSON array of
+# items or an object holding result.newslist as one; keyword order 黄金, 美元, 美联储, 战争, CPI, 特朗普.
+NEWS_INGEST_SQL = """
+WITH p AS (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM news_payloads),
+l AS (SELECT *, CASE WHEN json_type(j) = 'ARRAY' THEN j
+                     WHEN json_type(j, '$.result.newslist') = 'ARRAY' THEN json_extract(j, '$.result.newslist') END AS lst
+      FROM p),
+x AS (SELECT payload_id, run_id, keyword, lst, unnest(range(CAST(json_array_length(lst) AS BIGINT))) AS item_pos
+      FROM l WHERE lst IS NOT NULL)
+SELECT payload_id, CAST(item_pos AS BIGINT) AS item_pos, run_id, keyword,
+       CAST(list_position(['黄金', '美元', '美联储', '战争', 'CPI', '特朗普'], keyword) - 1 AS INTEGER) AS keyword_pos,
+       json_extract_string(lst, '$[' || item_pos || '].title') AS title,
+       json_extract_string(lst, '$[' || item_pos || '].ctime') AS ctime,
+       json_extract_string(lst, '$[' || item_pos || '].url') AS url,
+       json_extract_string(lst, '$[' || item_pos || '].source') AS source
+FROM x
+"""
+
+# SQL statement of recent_news: items whose ctime (UTC+8 wall time, yyyy-M-d H:m) lies at most
+# three days before the search.
+RECENT_NEWS_SQL = f"""
+WITH i AS ({NEWS_INGEST_SQL}),
+t AS (
+  SELECT i.*, r.requested_at,
+         CASE WHEN regexp_full_match(ctime, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}')
+              THEN try_strptime(ctime, '%Y-%m-%d %H:%M') END AS local
+  FROM i JOIN news_payloads r USING (payload_id)
+),
+u AS (SELECT *, timezone('UTC', local - INTERVAL 8 HOUR) AS published_at FROM t WHERE local IS NOT NULL)
+SELECT payload_id, item_pos, run_id, keyword_pos, title, url, published_at FROM u
+WHERE published_at >= requested_at - INTERVAL 3 DAY
+"""
+
+
 def news_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the exploded item table and the payload quarantine; return the items."""
     items, quarantine = ingest_payloads(read_table(spark, folder, "news_payloads"))

@@ -80,8 +80,10 @@ CASES = {
     "reentry_orders": (exits.reentry_orders, exits.REENTRY_SQL, ["snapshot_ts", "ticket"]),
     "intraday_forming_rsi": (features.intraday_forming_rsi, features.INTRADAY_FORMING_RSI_SQL,
                              ["server", "symbol", "timeframe", "time"]),
+    "news_payload_ingest": (news.news_payload_ingest, news.NEWS_INGEST_SQL, ["payload_id", "item_pos"]),
+    "recent_news": (news.recent_news, news.RECENT_NEWS_SQL, ["payload_id", "item_pos"]),
 }
-TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts"]
+TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts", "news_payloads"]
 
 
 def _duckdb(folder: str, sql: str) -> pd.DataFrame:
