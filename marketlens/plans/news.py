@@ -73,6 +73,21 @@ def recent_news(spark: SparkSession, folder: str) -> DataFrame:
     return recent_news_frame(spark, folder).select(*RECENT_COLUMNS)
 
 
+# SQL statement of news_keyword_union: each run's items (one per URL) under every keyword their
+# title contains, in keyword order.
+NEWS_KEYWORD_SQL = f"""
+WITH i AS ({NEWS_INGEST_SQL}),
+corpus AS (
+  SELECT run_id, url, arg_min(title, (keyword_pos, item_pos, payload_id)) AS title
+  FROM i WHERE url IS NOT NULL GROUP BY run_id, url
+),
+kw AS (SELECT * FROM (VALUES (0, '黄金'), (1, '美元'), (2, '美联储'), (3, '战争'), (4, 'CPI'), (5, '特朗普'))
+       k(keyword_pos, word))
+SELECT run_id, CAST(kw.keyword_pos AS INTEGER) AS keyword_pos, url, title
+FROM corpus JOIN kw ON contains(corpus.title, kw.word)
+"""
+
+
 def news_keyword_union(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword hits of each run rebuilt by title substring, in keyword order."""
     return keyword_union(news_items(spark, folder))

@@ -82,6 +82,7 @@ CASES = {
                              ["server", "symbol", "timeframe", "time"]),
     "news_payload_ingest": (news.news_payload_ingest, news.NEWS_INGEST_SQL, ["payload_id", "item_pos"]),
     "recent_news": (news.recent_news, news.RECENT_NEWS_SQL, ["payload_id", "item_pos"]),
+    "news_keyword_union": (news.news_keyword_union, news.NEWS_KEYWORD_SQL, ["run_id", "keyword_pos", "url"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts", "news_payloads"]
 
