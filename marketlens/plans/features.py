@@ -647,6 +647,24 @@ PANEL_COLUMNS = ["sma_5", "sma_20", "sma_50", "ema_12", "ema_26", "rsi_14", "rsi
                  "support", "resistance", "avg_body", "hist"]
 
 
+# SQL statement of indicator_panel: the per-indicator statements joined on the bar key.
+INDICATOR_PANEL_SQL = f"""
+SELECT {KEY_SQL}, s.sma_5, s.sma_20, s.sma_50, e.ema_12, e.ema_26, r.rsi_14, w.rsi_zero, w.rsi_sma,
+       c.cci_14, c.cci_20, b.middle, b.upper_s, b.lower_s, b.upper_p, b.lower_p, a.atr, l.support, l.resistance,
+       g.avg_body, m.hist
+FROM ({SMA_SQL}) s
+JOIN ({EMA_SQL}) e USING (server, symbol, timeframe, time)
+JOIN ({RSI_SPAN_SQL}) r USING (server, symbol, timeframe, time)
+JOIN ({RSI_WILDER_SQL}) w USING (server, symbol, timeframe, time)
+JOIN ({CCI_SQL}) c USING (server, symbol, timeframe, time)
+JOIN ({BOLLINGER_SQL}) b USING (server, symbol, timeframe, time)
+JOIN ({ATR_SQL}) a USING (server, symbol, timeframe, time)
+JOIN ({SUPPORT_RESISTANCE_SQL}) l USING (server, symbol, timeframe, time)
+JOIN ({AVERAGE_BODY_SQL}) g USING (server, symbol, timeframe, time)
+JOIN ({MACD_HISTOGRAM_SQL}) m USING (server, symbol, timeframe, time)
+"""
+
+
 def indicator_panel_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Every indicator for every bar of every series, one wide row per bar."""
     b = ind.with_atr(numbered_bars(spark, folder), 14)

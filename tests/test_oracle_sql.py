@@ -83,6 +83,8 @@ CASES = {
     "news_payload_ingest": (news.news_payload_ingest, news.NEWS_INGEST_SQL, ["payload_id", "item_pos"]),
     "recent_news": (news.recent_news, news.RECENT_NEWS_SQL, ["payload_id", "item_pos"]),
     "news_keyword_union": (news.news_keyword_union, news.NEWS_KEYWORD_SQL, ["run_id", "keyword_pos", "url"]),
+    "indicator_panel": (features.indicator_panel, features.INDICATOR_PANEL_SQL,
+                        ["server", "symbol", "timeframe", "time"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts", "news_payloads"]
 
