@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.time import TIMEFRAME_SECONDS, MICROS, period_start
+from marketlens.plans.features import TREND_FEATURES_SQL
 from marketlens.operators import indicators as ind
 from marketlens.operators.quotes import latest_quotes
 from marketlens.session import new_run_dir
@@ -219,6 +220,18 @@ def forming_bar(spark: SparkSession, folder: str) -> DataFrame:
                     F.when(F.col("_n19") == 19, (F.col("_s19") + F.col("close")) / 20).alias("sma_20"))
 
 
+# SQL statement of tick_indicator_chain: the trend feature statement run over the H1 bars built
+# from the clean ticks (given as the ``bars`` it reads, one series per symbol).
+TICK_CHAIN_SQL = f"""
+WITH bars AS (
+  SELECT '' AS server, symbol, timeframe, time, open, high, low, close, tick_volume, spread, real_volume,
+         TIMESTAMPTZ '9999-01-01 00:00:00+00' AS downloaded_at
+  FROM ({TICK_BARS_SQL}) b WHERE timeframe = 'H1'
+)
+SELECT symbol, time, close, rsi, hist, sma_5, sma_20, cci, resistance, support FROM ({TREND_FEATURES_SQL}) t
+"""
+
+
 def tick_indicator_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Raw ticks to H1 trend features: clean, build bars, compute the indicators."""
     from marketlens.plans.features import TREND_COLUMNS, trend_frame

@@ -85,6 +85,7 @@ CASES = {
     "news_keyword_union": (news.news_keyword_union, news.NEWS_KEYWORD_SQL, ["run_id", "keyword_pos", "url"]),
     "indicator_panel": (features.indicator_panel, features.INDICATOR_PANEL_SQL,
                         ["server", "symbol", "timeframe", "time"]),
+    "tick_indicator_chain": (ticks.tick_indicator_chain, ticks.TICK_CHAIN_SQL, ["symbol", "time"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts", "news_payloads"]
 
