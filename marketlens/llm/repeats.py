@@ -61,10 +61,12 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def record_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(text_key, text) to (anchor, record, text_key, first, last); ``record`` digests its bytes."""
+    seen: set[int] = set()  # the copies that one task reads of a text count once
     for batch in batches:
         columns: tuple[list, ...] = ([], [], [], [], [])
         for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            data = (text or "").encode()
+            data = b"" if key in seen else text.encode()
+            seen.add(key)
             for anchor, first, last in records(data, length):
                 digest = xxhash.xxh64_intdigest(data[first : last + length]) - (1 << 63)
                 for column, value in zip(columns, (anchor, digest, key, first, last), strict=True):
@@ -92,20 +94,26 @@ def matches(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndar
     order the suffixes that agree in ``length`` bytes are neighbours, so a position has a
     previous factor that long exactly if a smaller position stands in its run.
     """
-    rank, known = data.astype(np.int64), 1
-    while True:
+    places = np.arange(len(data), dtype=np.uint64)
+    bits = np.uint64(len(data).bit_length())
+    rank, known = data.astype(np.uint64) + np.uint64(1), 1
+    while known < length:
         step = min(known, length - known)
-        after = np.append(rank[step:], np.full(step, -1)) + 1
-        joint = rank * (after.max() + 1) + after
-        order = np.argsort(joint, kind="stable")
-        new = np.append(False, joint[order][1:] != joint[order][:-1])
-        rank = np.empty(len(data), np.int64)
-        rank[order] = np.cumsum(new)
+        after = np.append(rank[step:], np.zeros(step, np.uint64))[: len(rank)]
+        if 3 * int(bits) <= 64 and len(data) > 256:
+            # both ranks and the place fit one number, which sorts much faster than an index
+            joint = np.sort((rank << bits | after) << bits | places)
+            order, joint = (joint & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), joint >> bits
+        else:
+            order = np.lexsort((after, rank))
+            joint = np.stack([rank[order], after[order]], 1).view(np.dtype([("rank", "u8"), ("after", "u8")])).ravel()
+        rank = np.empty(len(data), np.uint64)
+        rank[order] = np.append(0, np.cumsum(joint[1:] != joint[:-1])).astype(np.uint64) + np.uint64(1)
         known += step
-        if known == length:
-            break
-    # the sort is stable: the first of a run is its smallest position, the last its largest
-    order = order[np.isin(order, windows, assume_unique=True)]
+    # places of equal rank stand in order: the first of a run is its smallest position, the last its largest
+    wanted = np.zeros(len(data), bool)
+    wanted[windows] = True
+    order = order[wanted[order]]
     same = rank[order][1:] == rank[order][:-1]
     earlier, later = np.zeros(len(data), bool), np.zeros(len(data), bool)
     earlier[order[1:]], later[order[:-1]] = same, same
