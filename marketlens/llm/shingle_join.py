@@ -3,16 +3,15 @@
 Two documents link when their shingle sets are similar enough. The join never compares all
 pairs:
 
-1. The hash space is cut into parts, more of them than a linked pair can differ in. Some
-   part then holds the very same shingles in both documents, so only documents that share
-   a part's digest can link. Digests are made for a range of set sizes, and documents near
-   the end of a range are replicated into the next.
-2. Documents that share a digest have a common pivot, the smallest of them. Each document
-   is measured against its pivots only, which makes Voronoi-like regions around them.
-3. Documents linked to the pivot are one group already. Where a region holds others, the
-   triangle inequality leaves a window of distances in which two members can still link;
-   the documents in it are joined again with a new pivot, until a region is small or
-   settled, and small regions are compared in full.
+1. The hash space is cut so finely that two linked documents agree in some of the parts.
+   Only documents that share a part's digest can link. Digests are made for a range of set
+   sizes, and documents near the end of a range are replicated into the next.
+2. Documents that shared digests connect are a region, with the smallest as its pivot. Most
+   regions fit one task. The members of a larger one are measured against the pivot and
+   dealt to rings around it: by the triangle inequality, links stay within a ring or lead
+   to the next, and the innermost ring is linked through the pivot already.
+3. Within a task sets are joined recursively by further pivots, with documents near a
+   border on both sides of it.
 
 All of this is exact. Equal sets are one node throughout, whatever the number of copies.
 """
@@ -77,7 +76,12 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
 
 
 class PartDigests:
-    """Digests of the parts of a set, of which linked sets share at least one."""
+    """Digests of parts of a set, of which linked sets share at least one.
+
+    Linked sets of a level differ in ``most`` shingles at most. The hash space is cut into
+    groups, more than half as many as that, so one group holds a single difference or none;
+    of its three parts, two then agree.
+    """
 
     def __init__(self, percent: int):
         self.percent, self.levels, self.edges = percent, [1], {}
@@ -95,31 +99,33 @@ class PartDigests:
         # a linked set may be larger by the similarity's inverse, and pairs meet at the larger one's level
         while self._range(level)[0] * self.percent <= len(found) * 100:
             most = 2 * self._range(level)[1] * (100 - self.percent) // (100 + self.percent)
-            spare = 2 + most // 32 if most else 0
-            out.append(self._parts(found, level, most + 1 + spare, spare))
+            spare = int(most >= 8)
+            out.append(self._groups(found, level, most // 2 + 1 + spare, spare) if most else mixed(mixed(found).sum(keepdims=True) + np.uint64(level)))
             level += 1
         return np.concatenate(out)
 
-    def _parts(self, found: np.ndarray, level: int, parts: int, spare: int) -> np.ndarray:
-        """Digests of the filled parts.
+    def _groups(self, found: np.ndarray, level: int, groups: int, spare: int) -> np.ndarray:
+        """For each group the digests of two of its parts, in the three ways there are.
 
-        ``spare`` + 1 parts at least are the same in linked sets. Should so many be empty,
-        those may be all that agree, so another division of the hash space is added, which
-        the other set then needs as well; the last division counts empty parts too.
+        ``spare`` + 1 groups at least agree that far. Should a set have so many groups in
+        which two parts are empty, nothing else may agree, so another division of the hash
+        space is added, which a linked set then adds as well; the last one counts empty parts too.
         """
-        if parts not in self.edges:
-            self.edges[parts] = np.arange(parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+        if groups not in self.edges:
+            self.edges[groups] = np.arange(3 * groups, dtype=np.uint64) * np.uint64((2**64 - 1) // (3 * groups))
         out = []
         for family in range(FAMILIES):
             values = np.sort(found * (ODD + np.uint64(2 * family))) if family else found
-            begin = np.searchsorted(values, self.edges[parts])
-            filled = np.diff(begin, append=len(values)) > 0
-            sums = np.zeros(parts, np.uint64)
-            sums[filled] = np.add.reduceat(mixed(values), begin[filled])
-            wanted = filled if family < FAMILIES - 1 else np.ones(parts, bool)
-            salt = np.nonzero(wanted)[0].astype(np.uint64) + np.uint64((level * FAMILIES + family + 1) << 32)
+            begin = np.searchsorted(values, self.edges[groups])
+            count = np.diff(begin, append=len(values))
+            sums = np.zeros(3 * groups, np.uint64)
+            sums[count > 0] = np.add.reduceat(mixed(values), begin[count > 0])
+            sums, count = sums.reshape(-1, 3), count.reshape(-1, 3)
+            sums, count = (sums.sum(1, keepdims=True) - sums).ravel(), (count.sum(1, keepdims=True) - count).ravel()
+            wanted = count > 0 if family < FAMILIES - 1 else np.ones(len(count), bool)
+            salt = np.flatnonzero(wanted).astype(np.uint64) + np.uint64((level * FAMILIES + family + 1) << 32)
             out.append(mixed(sums[wanted] + mixed(salt)))
-            if parts - filled.sum() <= spare:
+            if (count.reshape(-1, 3) == 0).any(1).sum() <= spare:
                 break
         return np.concatenate(out)
 
@@ -167,11 +173,12 @@ def nearest_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(set_key, text) to (set_key, shingles), the hashes as bytes."""
+    """(set_key, text) to (set_key, shingles), the hashes as bytes; another text of a repeated id is left out."""
     hashes = WordHashes()
     for batch in batches:
-        sets = [shingles(text, width, hashes).tobytes() for text in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_key", "shingles"])
+        sets = [(key, s.tobytes()) for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) if set_key(s := shingles(text, width, hashes)) == key]
+        keys, sets = zip(*sets, strict=True) if sets else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["set_key", "shingles"])
 
 
 def shared_with(pivot: np.ndarray, values: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -235,17 +242,36 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def region_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect what is linked within the regions, given each member's distance to its pivot."""
+def region_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is linked within each region of ``members`` (set_key, pivot).
+
+    A region that one task can hold is joined there. The members of a larger one are first
+    measured against its pivot.
+    """
+
+    def join_cell(table: pa.Table) -> pa.Table:
+        keys = table["set_key"].to_numpy()
+        root = join_sets([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
+        inner = root != np.arange(len(root))
+        return pa.table({"a": keys[inner], "b": keys[root[inner]]})
+
+    sizes = members.groupBy("pivot").agg(F.count(F.lit(1)).alias("size"))
+    sized = cut_lineage(members.join(sizes, "pivot"))
+    small = sized.where(F.col("size") <= CELL).join(sets, "set_key").groupBy("pivot").applyInArrow(join_cell, "a long, b long")
+
+    large = sized.where(F.col("size") > CELL).select("set_key", "pivot")
+    pivots = sets.select(F.col("set_key").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    measured = large.join(sets, "set_key").join(pivots, "pivot").select("set_key", "pivot", "shingles", "pivot_shingles")
+    pairs = cut_lineage(measured.mapInArrow(measure_pairs, "set_key long, pivot long, shared long, in_either long"))
     reach = 1 - percent / 100
     linked = F.col("shared") * 100 >= F.col("in_either") * percent
     # rings around the pivot: links only connect a ring with itself and the next
     ring = F.when(linked, 0).otherwise(1 + F.floor((1 - F.col("shared") / F.col("in_either") - reach) / (reach + 1e-6)).cast("int"))
-    members = pairs.select("pivot", "set_key", F.greatest(ring, F.lit(0)).alias("ring"))
-    cells = members.groupBy("pivot", "ring").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("cells"))
+    ringed = pairs.select("pivot", "set_key", F.greatest(ring, F.lit(0)).alias("ring"))
+    cells = ringed.groupBy("pivot", "ring").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("cells"))
     after = cells.select("pivot", (F.col("ring") - 1).alias("ring"), F.col("cells").alias("cells_after"))
     before = cells.select("pivot", (F.col("ring") + 1).alias("ring"), F.col("cells").alias("cells_before"))
-    sized = cells.join(after, ["pivot", "ring"], "left").join(before, ["pivot", "ring"], "left")
+    counted = cells.join(after, ["pivot", "ring"], "left").join(before, ["pivot", "ring"], "left")
 
     # a member meets its own ring's cells, and those of the rings beside it; the innermost ring is linked already
     own = F.pmod(F.xxhash64("set_key"), F.col("cells")).cast("int")
@@ -257,16 +283,12 @@ def region_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.transform(every(F.coalesce("cells_after", F.lit(0))), lambda c: cell(F.col("ring") + 1, c)),
         F.transform(every(F.coalesce("cells_before", F.lit(0))), lambda c: cell(F.col("ring") - 1, c)),
     )
-    placed = members.join(sized, ["pivot", "ring"]).withColumn("own", own).withColumn("other", F.explode(meets))
+    placed = ringed.join(counted, ["pivot", "ring"]).withColumn("own", own).withColumn("other", F.explode(meets))
     placed = placed.select("pivot", "set_key", F.least(me, F.col("other")).alias("one"), F.greatest(me, F.col("other")).alias("two"))
 
-    def join_cells(table: pa.Table) -> pa.Table:
-        keys = table["set_key"].to_numpy()
-        root = join_sets([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
-        return pa.table({"a": keys[root != np.arange(len(root))], "b": keys[root[root != np.arange(len(root))]]})
-
-    found = placed.join(sets, "set_key").groupBy("pivot", "one", "two").applyInArrow(join_cells, "a long, b long")
-    return pairs.where(linked).select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).union(found)
+    found = placed.join(sets, "set_key").groupBy("pivot", "one", "two").applyInArrow(join_cell, "a long, b long")
+    to_pivot = pairs.where(linked).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
+    return small.union(to_pivot).union(found)
 
 
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -275,7 +297,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     Documents link when their intersection has at least ``percent`` hundredths of their
     union. ``component_id`` is the smallest doc_id that links lead to. A null text counts as
     empty; documents without words link with nothing and are their own component. Rows with
-    a null id take part, but only give a component its name if it has no other.
+    a null id only join documents with the very same shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = cut_lineage(texts.mapInArrow(lambda b: describe_sets(b, width), "doc_id long, n_shingles long, set_key long"))
@@ -283,16 +305,14 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     digests = texts.select("text").mapInArrow(lambda b: digest_rows(b, width, percent), "digest long, set_key long")
     pairs = digests.repartition("digest").sortWithinPartitions("digest", "set_key").mapInArrow(nearest_pivots, "set_key long, pivot long")
-    pairs = cut_lineage(pairs.distinct())
+    regions = cut_lineage(components(pairs.distinct().toDF("a", "b")).toDF("set_key", "pivot"))
 
     # the sets of the documents that have a partner, from one document each
-    wanted = pairs.select("set_key").union(pairs.select("pivot")).distinct().join(nodes, "set_key").select("set_key", F.col("first_id").alias("doc_id"))
-    chosen = wanted.join(described, ["set_key", "doc_id"], "left_semi").join(texts, "doc_id").select("set_key", "text")
-    sets = cut_lineage(chosen.mapInArrow(lambda b: list_sets(b, width), "set_key long, shingles binary"))
-    measured = pairs.join(sets, "set_key").join(sets.select(F.col("set_key").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
-    measured = measured.select("set_key", "pivot", "shingles", "pivot_shingles").mapInArrow(measure_pairs, "set_key long, pivot long, shared long, in_either long")
+    wanted = regions.join(nodes, "set_key").select("set_key", F.col("first_id").alias("doc_id"))
+    chosen = wanted.join(texts, "doc_id").select("set_key", "text")
+    sets = cut_lineage(chosen.mapInArrow(lambda b: list_sets(b, width), "set_key long, shingles binary").dropDuplicates(["set_key"]))
 
-    roots = components(region_links(cut_lineage(measured), sets, percent)).select(F.col("node").alias("set_key"), "root")
+    roots = components(region_links(regions, sets, percent)).toDF("set_key", "root")
     named = roots.join(nodes, "set_key").groupBy("root").agg(F.min("first_id").alias("component_id"))
     names = nodes.join(roots.join(named, "root").select("set_key", "component_id"), "set_key", "left")
     names = names.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
