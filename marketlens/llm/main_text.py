@@ -30,7 +30,7 @@ BLOCKS = PARAGRAPHS | SKIPPED | frozenset("html body article main section div ul
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div body html blockquote".split())
 WORDS = re.compile(r"[a-z]+")
-DECLARATION = re.compile(r"<!\[[^>]*>")
+DECLARATION = re.compile(r"<!\[[^>]*>?")
 
 
 class Element:

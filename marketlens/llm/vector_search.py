@@ -62,7 +62,8 @@ class VantagePointTree:
         if not len(rows):
             return
         if isinstance(node, np.ndarray):
-            score = self.queries[rows] @ self.vectors[node].T
+            # unlike a matrix product, this adds up equal vectors alike wherever they stand, so ties are ties
+            score = np.einsum("ij,kj->ik", self.queries[rows], self.vectors[node])
             ids = np.broadcast_to(self.ids[node], score.shape)
             score = np.where(ids == self.query_ids[rows, None], -np.inf, score)
             score, ids = np.hstack([self.best[rows], score]), np.hstack([self.found[rows], ids])
