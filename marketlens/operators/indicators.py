@@ -54,7 +54,9 @@ def mean_deviation_col(n: int, keys=SERIES, col: Column | None = None) -> Column
     """
     vals = F.collect_list(col if col is not None else typical_price()).over(frame(n, keys))
     mean = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / F.size(vals)
-    dev = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.abs(x - mean)) / F.size(vals)
+    # bound as a lambda variable, the mean is worked out once a frame and not once an element
+    distance = F.transform(F.array(mean), lambda m: F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.abs(x - m)))
+    dev = distance[0] / F.size(vals)
     flat = F.array_max(vals) == F.array_min(vals)
     return full(n, F.when(flat, F.lit(0.0)).otherwise(dev))
 

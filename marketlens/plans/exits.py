@@ -13,7 +13,7 @@ from marketlens.functions.prices import closing_side, side_of_type
 from marketlens.operators.positions import distinct_positions
 from marketlens.operators.quotes import quote_lookup
 from marketlens.sources.tables import read_table
-from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks
+from marketlens.sources.ticks import CLEAN_TICKS_SQL, usable_quotes
 
 CLOSE_COLUMNS = ["snapshot_ts", "ticket", "account", "symbol", "side", "volume", "reason", "comment"]
 CLOSE_COMMENT = "Close order"
@@ -153,5 +153,5 @@ def reentry_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Re-entry orders for the positions closed by the symbol stop."""
     positions = read_table(spark, folder, "positions")
     stopped = screen_symbols(positions).filter(F.col("reason") == "stop")
-    return reentry_orders_for(stopped, positions, clean_ticks(spark, folder),
+    return reentry_orders_for(stopped, positions, usable_quotes(spark, folder),
                               read_table(spark, folder, "instruments"))

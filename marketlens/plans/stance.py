@@ -3,8 +3,9 @@
 Text is the extracted main content of each fetched page, normalised (lower
 case, white space collapsed) so predictions do not depend on either. Tokens
 are Latin words plus single CJK characters; unigrams and bigrams are hashed
-(no vocabulary is collected on the driver), weighted by IDF and fed to a
-multinomial logistic regression. A fifth of the labelled URLs, picked by a
+(no vocabulary is collected on the driver). The terms whose presence depends most
+on the label, by a chi-squared test over the training rows, feed a multinomial
+logistic regression: there are far fewer labels than terms. A fifth of the labelled URLs, picked by a
 stable hash of the URL, is held out for the accuracy report.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,13 @@ from marketlens.session import new_run_dir
 from marketlens.sources.tables import read_table, read_written
 
 HOLDOUT_BUCKETS = 5
+SELECTED_TERMS = 60
 
 
 def article_texts(pages: DataFrame) -> DataFrame:
     """``url, text`` of status-200 pages with non-empty extracted text, normalised."""
     t = main_content(paragraphs(ok_pages(pages)))
-    norm = F.trim(F.regexp_replace(F.lower(F.col("text")), r"\s+", " "))
+    norm = F.trim(F.regexp_replace(F.lower(F.col("text")), r"(?U)\s+", " "))
     return t.select("url", norm.alias("text")).filter(F.col("text") != "")
 
 
@@ -36,16 +38,16 @@ def is_holdout(url: F.Column) -> F.Column:
 
 
 def feature_pipeline() -> Pipeline:
-    """Normalised text to hashed, IDF-weighted unigram and bigram features."""
+    """Normalised text to the presence of the hashed terms that tell the labels apart best."""
     tok = RegexTokenizer(inputCol="text", outputCol="tokens", gaps=False,
-                         pattern=r"[a-z0-9]+|[^\sa-z0-9\p{Punct}]", toLowercase=True)
+                         pattern=r"(?U)[a-z0-9]+|[^\sa-z0-9\p{Punct}]", toLowercase=True)
     bi = NGram(n=2, inputCol="tokens", outputCol="bigrams")
-    tf1 = HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 16)
-    tf2 = HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 16)
-    idf1 = IDF(inputCol="tf1", outputCol="idf1")
-    idf2 = IDF(inputCol="tf2", outputCol="idf2")
-    vec = VectorAssembler(inputCols=["idf1", "idf2"], outputCol="features")
-    return Pipeline(stages=[tok, bi, tf1, tf2, idf1, idf2, vec])
+    tf1 = HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 13, binary=True)
+    tf2 = HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 14, binary=True)
+    vec = VectorAssembler(inputCols=["tf1", "tf2"], outputCol="present")
+    telling = UnivariateFeatureSelector(featuresCol="present", outputCol="features", labelCol="y", selectionMode="numTopFeatures")
+    telling = telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(SELECTED_TERMS)
+    return Pipeline(stages=[tok, bi, tf1, tf2, vec, telling])
 
 
 def classifier() -> LogisticRegression:
@@ -62,9 +64,10 @@ def train_and_predict(pages: DataFrame, marks: DataFrame) -> tuple[DataFrame, Da
     texts = article_texts(pages)
     labelled = texts.join(marks.select("url", "label"), "url")
     train = labelled.filter(~is_holdout(F.col("url")))
-    feats = feature_pipeline().fit(train)
     indexer = StringIndexer(inputCol="label", outputCol="y").fit(train)
-    lr = classifier().fit(indexer.transform(feats.transform(train)))
+    indexed = indexer.transform(train)
+    feats = feature_pipeline().fit(indexed)
+    lr = classifier().fit(feats.transform(indexed))
     to_label = IndexToString(inputCol="prediction", outputCol="pred_label", labels=indexer.labels)
     scored = to_label.transform(lr.transform(feats.transform(texts)))
     preds = scored.select("url", F.col("pred_label").alias("label"),

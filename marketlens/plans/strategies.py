@@ -29,7 +29,7 @@ from marketlens.plans.features import (ATR_SQL, AVERAGE_BODY_SQL, BOLLINGER_SQL,
 from marketlens.session import cut_lineage, new_run_dir
 from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
 from marketlens.sources.tables import read_table, read_written
-from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks
+from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks, usable_quotes
 from marketlens.sources.verdicts import verdict_at, verdict_history
 
 INTENT_COLUMNS = [*KEY, "rule", "side", "volume", "price", "magic", "comment"]
@@ -51,17 +51,17 @@ class StrategyInputs:
 
 def read_inputs(spark: SparkSession, folder: str) -> StrategyInputs:
     """Inputs computed from the stored tables (lazily, inside each job's plan)."""
-    return StrategyInputs(merged_bars(spark, folder), clean_ticks(spark, folder),
+    return StrategyInputs(merged_bars(spark, folder), usable_quotes(spark, folder),
                           read_table(spark, folder, "instruments"), read_table(spark, folder, "verdict_texts"),
                           read_table(spark, folder, "positions"))
 
 
 def stored_inputs(spark: SparkSession, folder: str) -> StrategyInputs:
-    """Inputs for several strategies at once: the bar merge and the tick cleansing are
-    computed once and stored in the shared folder, so the strategies read them
-    instead of each repeating both shuffles."""
+    """Inputs for several strategies at once: the bar merge is computed once and stored in
+    the shared folder. Ticks are only filtered, so each strategy reads them from their own
+    table instead of a second copy."""
     inp = read_inputs(spark, folder)
-    return StrategyInputs(cut_lineage(inp.bars), cut_lineage(inp.ticks), inp.instruments,
+    return StrategyInputs(cut_lineage(inp.bars), inp.ticks, inp.instruments,
                           inp.verdict_texts, inp.positions)
 
 
@@ -810,7 +810,7 @@ def session_router(spark: SparkSession, folder: str) -> DataFrame:
 def quote_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar with the last quote before its close and the first at or after it."""
     b = with_bar_end(merged_bars(spark, folder).select(*KEY))
-    t = clean_ticks(spark, folder)
+    t = usable_quotes(spark, folder)
     back = quote_lookup(b, t, "bar_end", "backward", inclusive=False, prefix="back_")
     fwd = quote_lookup(b, t, "bar_end", "forward", inclusive=True, prefix="fwd_")
     return (b.join(back, ["symbol", "bar_end"], "left").join(fwd, ["symbol", "bar_end"], "left")

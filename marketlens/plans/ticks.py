@@ -11,7 +11,7 @@ from marketlens.operators import indicators as ind
 from marketlens.operators.quotes import latest_quotes
 from marketlens.session import new_run_dir
 from marketlens.sources.tables import read_table, read_written
-from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks, cleanse_ticks, write_tick_tables
+from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks, cleanse_ticks, usable_quotes, write_tick_tables
 
 BAR_COLUMNS = ["symbol", "timeframe", "time", "bar_end", "open", "high", "low", "close",
                "tick_volume", "spread", "real_volume"]
@@ -82,7 +82,7 @@ def tick_bars_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_tick_per_bar(spark: SparkSession, folder: str) -> DataFrame:
     """The first tick (by ts, seq) of every bar period of every symbol."""
-    t = clean_ticks(spark, folder)
+    t = usable_quotes(spark, folder)
     order = F.struct("ts", "seq")
     q = F.struct("ts", "seq", "bid", "ask")
     finest = (t.select("symbol", "ts", "seq", "bid", "ask", period_start("ts", 900).alias("time"))
@@ -187,7 +187,7 @@ WINDOW run AS (PARTITION BY symbol, timeframe, p ORDER BY ts, seq ROWS BETWEEN U
 
 def latest_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Newest clean bid and ask per symbol."""
-    return latest_quotes(clean_ticks(spark, folder)).select("symbol", "ts", "seq", "bid", "ask")
+    return latest_quotes(usable_quotes(spark, folder)).select("symbol", "ts", "seq", "bid", "ask")
 
 
 def forming_bar(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def write_news_items(items: DataFrame, quarantine: DataFrame, out_dir: str) -> t
 
 # ---------------------------------------------------------------- time filter
 
-_CTIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
+_CTIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})\z"
 NEWS_ZONE = "+08:00"
 
 
@@ -124,7 +124,7 @@ def export_snapshots(spark: SparkSession, items: DataFrame, out_dir: str) -> str
     per_run = (items.groupBy("run_id")
                .agg(F.sort_array(F.collect_list(F.struct("keyword_pos", "item_pos", "payload_id",
                                                           F.struct(*ITEM_FIELDS).alias("it")))).alias("xs"))
-               .select("run_id", F.to_json(F.transform("xs", lambda x: x["it"])).alias("value")))
+               .select("run_id", F.to_json(F.transform("xs", lambda x: x["it"]), {"ignoreNullFields": "false"}).alias("value")))
     staging = f"{out_dir}/_staging"
     per_run.repartition("run_id").write.mode("overwrite").partitionBy("run_id").text(staging)
     _rename_run_files(spark, staging, out_dir)

@@ -69,6 +69,17 @@ def clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse_ticks(raw)[0]
 
 
+def usable_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered tick with a usable quote, re-deliveries included: ``seq, symbol, ts, bid, ask``.
+
+    Re-deliveries carry the same tick id and values, so the first, last or nearest
+    quote is the same with and without them. Lookups read this filter of the scan;
+    only tick counts and arrival times need the shuffle of ``clean_ticks``.
+    """
+    raw = read_table(spark, folder, "ticks").select("seq", "symbol", "ts", "bid", "ask")
+    return raw.filter(quote_problem().isNull())
+
+
 def write_tick_tables(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the clean table (partitioned by day) and the quarantine as Parquet.
 

@@ -27,7 +27,7 @@ from marketlens.plans.strategies import (BRACKET_INTENT_COLUMNS, INTENT_COLUMNS,
 from marketlens.session import cut_lineage, new_run_dir, path_exists
 from marketlens.sources.bars import MERGED_COLUMNS, SERIES, merge_bar_downloads
 from marketlens.sources.tables import read_table
-from marketlens.sources.ticks import clean_ticks
+from marketlens.sources.ticks import usable_quotes
 from marketlens.streaming.common import BatchSink, batch_label, run_until_caught_up, stream_table
 
 INTENT_KEY = [*KEY, "rule"]
@@ -103,7 +103,7 @@ def trend_signal_stream(spark: SparkSession, folder: str, out_dir: str) -> BarSi
 
     def strategy(closed: DataFrame) -> DataFrame:
         # the tick table is read again per batch so ticks stored since the last batch are seen
-        return trend_intents(closed, clean_ticks(spark, folder), instruments, verdicts)
+        return trend_intents(closed, usable_quotes(spark, folder), instruments, verdicts)
 
     return BarSignalStream(spark, out_dir, strategy, INTENT_SCHEMA, ("H1",))
 
@@ -113,7 +113,7 @@ def band_reversal_stream(spark: SparkSession, folder: str, out_dir: str) -> BarS
     instruments = read_table(spark, folder, "instruments")
 
     def strategy(closed: DataFrame) -> DataFrame:
-        cands = band_reversal_candidates(closed, clean_ticks(spark, folder), instruments)
+        cands = band_reversal_candidates(closed, usable_quotes(spark, folder), instruments)
         return band_reversal_orders(band_reversal_scan(cands, SERIES, 3))
 
     return BarSignalStream(spark, out_dir, strategy, BRACKET_INTENT_SCHEMA)

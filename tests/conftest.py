@@ -32,6 +32,6 @@ def spark(tmp_path_factory):
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        session.conf.set("spark.marketlens.outputDir", str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
