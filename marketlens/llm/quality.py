@@ -100,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by max_rows
-    ordered = texts.orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label").coalesce(1)
+    ordered = texts.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label")
     model = ordered.mapInArrow(fit, "weights binary").collect()
     return np.frombuffer(model[0]["weights"], np.float32) if model else np.zeros(1 << BITS, np.float32)
 
