@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.columns import quoted, unused_name
 from marketlens.llm.components import components
-from marketlens.session import cut_lineage
-from marketlens.sources.tables import read_table
+from marketlens.session import cut_lineage, new_run_dir
+from marketlens.sources.tables import read_table, read_written
 
 PERCENT = 85
 WIDTH = 4
@@ -37,7 +37,10 @@ MAX_KNOWN_WORDS = 500_000
 FAMILIES = 6
 CELL = 256  # documents of a region that one task compares with as many others
 LEAF = 96
-CHUNK_ROWS = 500_000
+HELD_DIGESTS = 4_000_000  # of one task before it packs them
+BLOCK_BYTES = 10_000_000  # of text for each block of digests
+FOUND = ["doc_id", "n_shingles", "set_key", "pivot"]
+PACKED = ["block", *FOUND, "keys", "owners", "digests"]
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,50 +138,105 @@ def set_key(found: np.ndarray) -> int:
     return int(mixed(mixed(found + ODD).sum(keepdims=True) + np.uint64(len(found)))[0].astype(np.int64))
 
 
-def describe_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (doc_id, n_shingles, set_key); an empty set has no key."""
-    hashes = WordHashes()
-    for batch in batches:
-        sets = [shingles(text, width, hashes) for text in batch.column(1).to_pylist()]
-        columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key"])
-
-
-def digest_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """(text) to (digest, set_key); the copies that one batch holds of a set count once."""
+def linked_keys(digests: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Where new digests begin among sorted ones, and each key linked with the first of its digest."""
+    new = np.append(True, digests[1:] != digests[:-1])[: len(digests)]
+    first = keys[np.flatnonzero(new)][np.cumsum(new) - 1]
+    pairs = np.unique(np.column_stack([keys, first])[keys != first], axis=0)
+    nothing = pa.nulls(len(pairs), pa.int64())
+    return new, pa.RecordBatch.from_arrays([nothing, nothing, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], FOUND)
+
+
+def pack_digests(digests: dict[int, np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Links between sets that share digests, then the distinct digests, one row for each block of their range."""
+    keys = np.fromiter(digests, np.int64, len(digests))
+    owners = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(d) for d in digests.values()])
+    values = np.concatenate(list(digests.values()))
+    order = np.argsort(values)
+    values, owners = values[order], owners[order]
+    new, links = linked_keys(values, keys[owners])
+    yield with_blocks(links, blocks)
+    values, owners = values[new], owners[new]
+    begin = np.searchsorted(values, np.arange(blocks, dtype=np.uint64) * np.uint64((2**64 - 1) // blocks + 1))
+    end = np.append(begin[1:], len(values))
+    for block in np.flatnonzero(end > begin):
+        part = slice(begin[block], end[block])
+        used, owner = np.unique(owners[part], return_inverse=True)
+        # sorted numbers have like leading bytes, which compress well when they stand together
+        planes = values[part].view(np.uint8).reshape(-1, 8).T
+        packed = [pa.array([x.tobytes()], pa.binary()) for x in (keys[used], owner.astype(np.uint16), planes)]
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *[pa.nulls(1, pa.int64())] * 4, *packed], PACKED)
+
+
+def with_blocks(rows: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """Rows that only travel along, dealt evenly to the blocks."""
+    dealt = pa.array(np.arange(rows.num_rows, dtype=np.int32) % blocks)
+    return pa.RecordBatch.from_arrays([dealt, *rows.columns, *[pa.nulls(rows.num_rows, pa.binary())] * 3], PACKED)
+
+
+def describe_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to a row with the size and key of each set, and the packed digests of all sets.
+
+    An empty set has no key. Sets without a document id aren't compared.
+    """
     hashes, parts = WordHashes(), PartDigests(percent)
+    digests: dict[int, np.ndarray] = {}
+    held = 0
     for batch in batches:
-        sets = {set_key(s): s for text in batch.column(0).to_pylist() if len(s := shingles(text, width, hashes))}
-        digests = [parts.of(s) for s in sets.values()]
-        keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(d) for d in digests])
-        digests = np.concatenate([np.empty(0, np.uint64), *digests]).view(np.int64)
-        for start in range(0, len(keys), CHUNK_ROWS):
-            part = slice(start, start + CHUNK_ROWS)
-            yield pa.RecordBatch.from_arrays([pa.array(digests[part]), pa.array(keys[part])], ["digest", "set_key"])
-
-
-def nearest_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (digest, set_key) to (set_key, pivot): each set with the first of its digest."""
-    digest, pivot = None, 0
+        sizes, keys = [], []
+        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found = shingles(text, width, hashes)
+            sizes.append(len(found))
+            keys.append(set_key(found) if len(found) else None)
+            if len(found) and doc_id is not None and keys[-1] not in digests:
+                digests[keys[-1]] = parts.of(found)
+                held += len(digests[keys[-1]])
+                if held >= HELD_DIGESTS or len(digests) > np.iinfo(np.uint16).max:
+                    yield from pack_digests(digests, blocks)
+                    digests, held = {}, 0
+        rows = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(keys), pa.int64())]
+        yield with_blocks(pa.RecordBatch.from_arrays(rows, FOUND), blocks)
+    if digests:
+        yield from pack_digests(digests, blocks)
+
+
+def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by block to links between the sets that share a digest; other rows pass."""
+
+    def link(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        digests, keys = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(digests)
+        return linked_keys(digests[order], keys[order])[1]
+
+    held, current = [], None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        digests, keys = (c.to_numpy() for c in batch.columns)
-        new = np.append(digests[0] != digest, digests[1:] != digests[:-1])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-        pivots = np.where(first < 0, pivot, keys[first])
-        digest, pivot = digests[-1], pivots[-1]
-        pairs = np.unique(np.column_stack([keys, pivots])[keys != pivots], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set_key", "pivot"])
+        passing = batch.column("digests").is_null()
+        yield batch.filter(passing).select(FOUND)
+        for row in batch.filter(batch.column("digests").is_valid()).select(["block", "keys", "owners", "digests"]).to_pylist():
+            if held and row["block"] != current:
+                yield link(held)
+                held = []
+            current = row["block"]
+            digests = np.frombuffer(row["digests"], np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+            held.append((digests, np.frombuffer(row["keys"], np.int64)[np.frombuffer(row["owners"], np.uint16)]))
+    if held:
+        yield link(held)
 
 
 def list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(set_key, text) to (set_key, shingles), the hashes as bytes; another text of a repeated id is left out."""
-    hashes = WordHashes()
+    """(set_key, pivot, text) to (set_key, pivot, shingles), the hashes as bytes.
+
+    Leaves out another text of a repeated id, and repeats that one task reads.
+    """
+    hashes, seen = WordHashes(), set()
     for batch in batches:
-        sets = [(key, s.tobytes()) for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) if set_key(s := shingles(text, width, hashes)) == key]
-        keys, sets = zip(*sets, strict=True) if sets else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["set_key", "shingles"])
+        rows = []
+        for key, pivot, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if key not in seen and set_key(found := shingles(text, width, hashes)) == key:
+                seen.add(key)
+                rows.append((key, pivot, found.tobytes()))
+        keys, pivots, sets = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(pivots, pa.int64()), pa.array(sets, pa.binary())], ["set_key", "pivot", "shingles"])
 
 
 def shared_with(pivot: np.ndarray, values: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -242,10 +300,11 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def region_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect what is linked within each region of ``members`` (set_key, pivot).
+def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is linked within each region.
 
-    A region that one task can hold is joined there. The members of a larger one are first
+    ``members`` (doc_id, set_key, pivot, size) has one document of each set, and the size of
+    its region. A region that one task can hold is joined there. The members of a larger one are first
     measured against its pivot.
     """
 
@@ -255,13 +314,18 @@ def region_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         inner = root != np.arange(len(root))
         return pa.table({"a": keys[inner], "b": keys[root[inner]]})
 
-    sizes = members.groupBy("pivot").agg(F.count(F.lit(1)).alias("size"))
-    sized = cut_lineage(members.join(sizes, "pivot"))
-    small = sized.where(F.col("size") <= CELL).join(sets, "set_key").groupBy("pivot").applyInArrow(join_cell, "a long, b long")
+    def sets_of(rows: DataFrame) -> DataFrame:
+        chosen = texts.join(rows, "doc_id").select("set_key", "pivot", "text")
+        return chosen.mapInArrow(lambda b: list_sets(b, width), "set_key long, pivot long, shingles binary")
+
+    # one shuffle by region serves both the removal of repeated rows and the grouping
+    small = sets_of(members.where(F.col("size") <= CELL)).repartition("pivot").dropDuplicates(["pivot", "set_key"])
+    small = small.groupBy("pivot").applyInArrow(join_cell, "a long, b long")
 
-    large = sized.where(F.col("size") > CELL).select("set_key", "pivot")
+    large = cut_lineage(sets_of(members.where(F.col("size") > CELL)).dropDuplicates(["set_key"]))
+    sets = large.select("set_key", "shingles")
     pivots = sets.select(F.col("set_key").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    measured = large.join(sets, "set_key").join(pivots, "pivot").select("set_key", "pivot", "shingles", "pivot_shingles")
+    measured = large.join(pivots, "pivot").select("set_key", "pivot", "shingles", "pivot_shingles")
     pairs = cut_lineage(measured.mapInArrow(measure_pairs, "set_key long, pivot long, shared long, in_either long"))
     reach = 1 - percent / 100
     linked = F.col("shared") * 100 >= F.col("in_either") * percent
@@ -300,19 +364,25 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     a null id only join documents with the very same shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = cut_lineage(texts.mapInArrow(lambda b: describe_sets(b, width), "doc_id long, n_shingles long, set_key long"))
+    blocks = 16 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    packed = texts.mapInArrow(
+        lambda b: describe_sets(b, width, percent, blocks),
+        "block int, doc_id long, n_shingles long, set_key long, pivot long, keys binary, owners binary, digests binary",
+    )
+    found = packed.repartition("block").sortWithinPartitions("block").mapInArrow(link_blocks, "doc_id long, n_shingles long, set_key long, pivot long")
+    found = cut_lineage(found)
+    described = found.where("n_shingles is not null").drop("pivot")
     nodes = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    regions = components(found.where("pivot is not null").select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))).toDF("set_key", "pivot")
 
-    digests = texts.select("text").mapInArrow(lambda b: digest_rows(b, width, percent), "digest long, set_key long")
-    pairs = digests.repartition("digest").sortWithinPartitions("digest", "set_key").mapInArrow(nearest_pivots, "set_key long, pivot long")
-    regions = cut_lineage(components(pairs.distinct().toDF("a", "b")).toDF("set_key", "pivot"))
-
-    # the sets of the documents that have a partner, from one document each
-    wanted = regions.join(nodes, "set_key").select("set_key", F.col("first_id").alias("doc_id"))
-    chosen = wanted.join(texts, "doc_id").select("set_key", "text")
-    sets = cut_lineage(chosen.mapInArrow(lambda b: list_sets(b, width), "set_key long, shingles binary").dropDuplicates(["set_key"]))
+    # one document of each set that has a partner; as a table its size is known, so Spark can choose how to join the texts
+    sizes = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("size"))
+    members = regions.join(sizes, "pivot").join(nodes, "set_key").select(F.col("first_id").alias("doc_id"), "set_key", "pivot", "size")
+    place = new_run_dir(docs.sparkSession, "shingle-regions")
+    members.write.parquet(place)
+    members = read_written(docs.sparkSession, place, members.schema)
 
-    roots = components(region_links(regions, sets, percent)).toDF("set_key", "root")
+    roots = components(region_links(members, texts, width, percent)).toDF("set_key", "root")
     named = roots.join(nodes, "set_key").groupBy("root").agg(F.min("first_id").alias("component_id"))
     names = nodes.join(roots.join(named, "root").select("set_key", "component_id"), "set_key", "left")
     names = names.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
