@@ -39,6 +39,7 @@ CELL = 256  # documents of a region that one task compares with as many others
 LEAF = 96
 HELD_DIGESTS = 4_000_000  # of one task before it packs them
 BLOCK_BYTES = 10_000_000  # of text for each block of digests
+MARK_WORDS = 1 << 18  # of 64 bits
 FOUND = ["doc_id", "n_shingles", "set_key", "pivot"]
 PACKED = ["block", *FOUND, "keys", "owners", "digests"]
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -223,37 +224,26 @@ def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield link(held)
 
 
-def list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(set_key, pivot, text) to (set_key, pivot, shingles), the hashes as bytes.
-
-    Leaves out another text of a repeated id, and repeats that one task reads.
-    """
-    hashes, seen = WordHashes(), set()
-    for batch in batches:
-        rows = []
-        for key, pivot, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if key not in seen and set_key(found := shingles(text, width, hashes)) == key:
-                seen.add(key)
-                rows.append((key, pivot, found.tobytes()))
-        keys, pivots, sets = zip(*rows, strict=True) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(pivots, pa.int64()), pa.array(sets, pa.binary())], ["set_key", "pivot", "shingles"])
-
-
 def shared_with(pivot: np.ndarray, values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """How many shingles each of several sets, laid end to end, has in common with ``pivot``."""
     at = np.minimum(np.searchsorted(pivot, values), len(pivot) - 1)
     return np.add.reduceat((pivot[at] == values).astype(np.int64), begins)
 
 
-def measure_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set_key, pivot, shingles, pivot_shingles) to (set_key, pivot, shared, in_either)."""
+def measure_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(set_key, pivot, text, pivot_text) to (set_key, pivot, shared, in_either); another text of a repeated id is left out."""
+    hashes, last, two = WordHashes(), None, np.empty(0, np.uint64)
     for batch in batches:
-        shared, either = [], []
-        for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-            shared.append(int(shared_with(two, one, np.zeros(1, np.int64))[0]))
-            either.append(len(one) + len(two) - shared[-1])
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(either, pa.int64())], ["set_key", "pivot", "shared", "in_either"])
+        rows = []
+        for key, pivot, text, pivot_text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if pivot_text != last:
+                last, two = pivot_text, shingles(pivot_text, width, hashes)
+                right = set_key(two) == pivot
+            if right and set_key(one := shingles(text, width, hashes)) == key:
+                shared = int(shared_with(two, one, np.zeros(1, np.int64))[0])
+                rows.append((key, pivot, shared, len(one) + len(two) - shared))
+        columns = zip(*rows, strict=True) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["set_key", "pivot", "shared", "in_either"])
 
 
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -309,24 +299,31 @@ def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
     """
 
     def join_cell(table: pa.Table) -> pa.Table:
-        keys = table["set_key"].to_numpy()
-        root = join_sets([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
+        hashes, sets = WordHashes(), {}
+        for key, text in zip(table["set_key"].to_pylist(), table["text"].to_pylist(), strict=True):
+            # a repeated id may bring another text
+            if key not in sets and set_key(found := shingles(text, width, hashes)) == key:
+                sets[key] = found
+        keys, root = np.fromiter(sets, np.int64, len(sets)), join_sets(list(sets.values()), percent)
         inner = root != np.arange(len(root))
         return pa.table({"a": keys[inner], "b": keys[root[inner]]})
 
-    def sets_of(rows: DataFrame) -> DataFrame:
-        chosen = texts.join(rows, "doc_id").select("set_key", "pivot", "text")
-        return chosen.mapInArrow(lambda b: list_sets(b, width), "set_key long, pivot long, shingles binary")
+    # Texts travel instead of sets, whose hashes don't compress. Most texts have no partner: a bitmap
+    # of hashed ids, of at most MARK_WORDS rows, keeps nearly all of those out of the join's shuffle.
+    mark = F.xxhash64("doc_id")
+    word, bit = F.pmod(mark, F.lit(MARK_WORDS)), F.shiftrightunsigned(mark, 58).cast("int")
+    marks = members.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))")).alias("bits"))
+    marked = texts.join(F.broadcast(marks), word == F.col("word")).where(F.getbit("bits", bit) == 1).select("doc_id", "text")
+    chosen = marked.join(members, "doc_id").select("set_key", "pivot", "size", "text")
 
     # one shuffle by region serves both the removal of repeated rows and the grouping
-    small = sets_of(members.where(F.col("size") <= CELL)).repartition("pivot").dropDuplicates(["pivot", "set_key"])
-    small = small.groupBy("pivot").applyInArrow(join_cell, "a long, b long")
-
-    large = cut_lineage(sets_of(members.where(F.col("size") > CELL)).dropDuplicates(["set_key"]))
-    sets = large.select("set_key", "shingles")
-    pivots = sets.select(F.col("set_key").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    measured = large.join(pivots, "pivot").select("set_key", "pivot", "shingles", "pivot_shingles")
-    pairs = cut_lineage(measured.mapInArrow(measure_pairs, "set_key long, pivot long, shared long, in_either long"))
+    small = chosen.where(F.col("size") <= CELL).repartition("pivot").dropDuplicates(["pivot", "set_key", "text"])
+    small = small.select("pivot", "set_key", "text").groupBy("pivot").applyInArrow(join_cell, "a long, b long")
+
+    large = cut_lineage(chosen.where(F.col("size") > CELL).select("set_key", "pivot", "text").distinct())
+    pivots = large.where("set_key = pivot").select("pivot", F.col("text").alias("pivot_text"))
+    measured = large.join(pivots, "pivot").select("set_key", "pivot", "text", "pivot_text")
+    pairs = cut_lineage(measured.mapInArrow(lambda b: measure_pairs(b, width), "set_key long, pivot long, shared long, in_either long"))
     reach = 1 - percent / 100
     linked = F.col("shared") * 100 >= F.col("in_either") * percent
     # rings around the pivot: links only connect a ring with itself and the next
@@ -350,7 +347,7 @@ def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
     placed = ringed.join(counted, ["pivot", "ring"]).withColumn("own", own).withColumn("other", F.explode(meets))
     placed = placed.select("pivot", "set_key", F.least(me, F.col("other")).alias("one"), F.greatest(me, F.col("other")).alias("two"))
 
-    found = placed.join(sets, "set_key").groupBy("pivot", "one", "two").applyInArrow(join_cell, "a long, b long")
+    found = placed.join(large.select("set_key", "text"), "set_key").groupBy("pivot", "one", "two").applyInArrow(join_cell, "a long, b long")
     to_pivot = pairs.where(linked).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     return small.union(to_pivot).union(found)
 
