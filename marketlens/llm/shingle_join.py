@@ -35,10 +35,10 @@ PERCENT = 85
 WIDTH = 4
 MAX_KNOWN_WORDS = 500_000
 FAMILIES = 6
-CELL = 256  # documents of a region that one task compares with as many others
+CELL = 512  # documents of a region that one task compares with as many others
 LEAF = 96
 HELD_DIGESTS = 4_000_000  # of one task before it packs them
-BLOCK_BYTES = 10_000_000  # of text for each block of digests
+BLOCK_BYTES = 40_000_000  # of text for each block of digests
 MARK_WORDS = 1 << 18  # of 64 bits
 FOUND = ["doc_id", "n_shingles", "set_key", "pivot"]
 PACKED = ["block", *FOUND, "keys", "owners", "digests"]
@@ -290,6 +290,13 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a compressed table in the shared folder and read back."""
+    place = new_run_dir(rows.sparkSession, "shingle-regions")
+    rows.write.parquet(place)
+    return read_written(rows.sparkSession, place, rows.schema)
+
+
 def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked within each region.
 
@@ -320,7 +327,7 @@ def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
     small = chosen.where(F.col("size") <= CELL).repartition("pivot").dropDuplicates(["pivot", "set_key", "text"])
     small = small.select("pivot", "set_key", "text").groupBy("pivot").applyInArrow(join_cell, "a long, b long")
 
-    large = cut_lineage(chosen.where(F.col("size") > CELL).select("set_key", "pivot", "text").distinct())
+    large = stored(chosen.where(F.col("size") > CELL).select("set_key", "pivot", "text").distinct())
     pivots = large.where("set_key = pivot").select("pivot", F.col("text").alias("pivot_text"))
     measured = large.join(pivots, "pivot").select("set_key", "pivot", "text", "pivot_text")
     pairs = cut_lineage(measured.mapInArrow(lambda b: measure_pairs(b, width), "set_key long, pivot long, shared long, in_either long"))
@@ -372,14 +379,10 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     nodes = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     regions = components(found.where("pivot is not null").select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))).toDF("set_key", "pivot")
 
-    # one document of each set that has a partner; as a table its size is known, so Spark can choose how to join the texts
+    # one document of each set that has a partner
     sizes = regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("size"))
     members = regions.join(sizes, "pivot").join(nodes, "set_key").select(F.col("first_id").alias("doc_id"), "set_key", "pivot", "size")
-    place = new_run_dir(docs.sparkSession, "shingle-regions")
-    members.write.parquet(place)
-    members = read_written(docs.sparkSession, place, members.schema)
-
-    roots = components(region_links(members, texts, width, percent)).toDF("set_key", "root")
+    roots = components(region_links(stored(members), texts, width, percent)).toDF("set_key", "root")
     named = roots.join(nodes, "set_key").groupBy("root").agg(F.min("first_id").alias("component_id"))
     names = nodes.join(roots.join(named, "root").select("set_key", "component_id"), "set_key", "left")
     names = names.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
