@@ -39,6 +39,7 @@ CELL = 512  # documents of a region that one task compares with as many others
 LEAF = 96
 HELD_DIGESTS = 4_000_000  # of one task before it packs them
 BLOCK_BYTES = 40_000_000  # of text for each block of digests
+DIGEST_BITS = 40  # kept within a block; digests that only agree so far cost a comparison, not a result
 MARK_WORDS = 1 << 18  # of 64 bits
 FOUND = ["doc_id", "n_shingles", "set_key", "pivot"]
 PACKED = ["block", *FOUND, "keys", "owners", "digests"]
@@ -158,13 +159,16 @@ def pack_digests(digests: dict[int, np.ndarray], blocks: int) -> Iterator[pa.Rec
     new, links = linked_keys(values, keys[owners])
     yield with_blocks(links, blocks)
     values, owners = values[new], owners[new]
-    begin = np.searchsorted(values, np.arange(blocks, dtype=np.uint64) * np.uint64((2**64 - 1) // blocks + 1))
+    span = (2**64 - 1) // blocks + 1
+    starts, unused = np.arange(blocks, dtype=np.uint64) * np.uint64(span), np.uint64(max(span.bit_length() - DIGEST_BITS, 0))
+    begin = np.searchsorted(values, starts)
     end = np.append(begin[1:], len(values))
     for block in np.flatnonzero(end > begin):
         part = slice(begin[block], end[block])
         used, owner = np.unique(owners[part], return_inverse=True)
-        # sorted numbers have like leading bytes, which compress well when they stand together
-        planes = values[part].view(np.uint8).reshape(-1, 8).T
+        # gaps between sorted numbers are small, and their empty leading bytes compress well when they stand together
+        gaps = np.diff((values[part] - starts[block]) >> unused, prepend=np.uint64(0))
+        planes = gaps.view(np.uint8).reshape(-1, 8).T
         packed = [pa.array([x.tobytes()], pa.binary()) for x in (keys[used], owner.astype(np.uint16), planes)]
         yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *[pa.nulls(1, pa.int64())] * 4, *packed], PACKED)
 
@@ -218,7 +222,7 @@ def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield link(held)
                 held = []
             current = row["block"]
-            digests = np.frombuffer(row["digests"], np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+            digests = np.frombuffer(row["digests"], np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel().cumsum(dtype=np.uint64)
             held.append((digests, np.frombuffer(row["keys"], np.int64)[np.frombuffer(row["owners"], np.uint16)]))
     if held:
         yield link(held)
