@@ -18,6 +18,7 @@ All of this is exact. Equal sets are one node throughout, whatever the number of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,7 +90,7 @@ class PartDigests:
     """
 
     def __init__(self, percent: int):
-        self.percent, self.levels, self.edges = percent, [1], {}
+        self.percent, self.levels, self.edges, self.spares = percent, [1], {}, {}
 
     def _range(self, level: int) -> tuple[int, int]:
         """The smallest and the largest size of a level."""
@@ -97,6 +98,20 @@ class PartDigests:
             self.levels.append(max(self.levels[-1] + 1, self.levels[-1] * 3 // 2))
         return self.levels[level], self.levels[level + 1] - 1
 
+    def _spare(self, level: int, groups: int) -> int:
+        """How many groups to add, so that few sets have more than that with two empty parts.
+
+        The number is two standard deviations above the mean of the level's smallest sets.
+        """
+        if level not in self.spares:
+            least, spare = self._range(level)[0] * self.percent / 100, 0
+            empty = lambda n: 3 * n * math.exp(-2 * least / 3 / n)
+            while spare <= groups // 2 and spare < empty(groups + spare) + 2 * math.sqrt(empty(groups + spare)):
+                spare += 1
+            # sets so small that this never ends are better off with other divisions of the hash space
+            self.spares[level] = spare if spare <= groups // 2 else int(groups > 4)
+        return self.spares[level]
+
     def of(self, found: np.ndarray) -> np.ndarray:
         out, level = [], 0
         while self._range(level)[1] < len(found):
@@ -104,7 +119,7 @@ class PartDigests:
         # a linked set may be larger by the similarity's inverse, and pairs meet at the larger one's level
         while self._range(level)[0] * self.percent <= len(found) * 100:
             most = 2 * self._range(level)[1] * (100 - self.percent) // (100 + self.percent)
-            spare = int(most >= 8)
+            spare = self._spare(level, most // 2 + 1)
             out.append(self._groups(found, level, most // 2 + 1 + spare, spare) if most else mixed(mixed(found).sum(keepdims=True) + np.uint64(level)))
             level += 1
         return np.concatenate(out)
