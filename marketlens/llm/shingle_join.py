@@ -95,7 +95,7 @@ class PartDigests:
     def _range(self, level: int) -> tuple[int, int]:
         """The smallest and the largest size of a level."""
         while len(self.levels) < level + 2:
-            self.levels.append(max(self.levels[-1] + 1, self.levels[-1] * 3 // 2))
+            self.levels.append(max(self.levels[-1] + 1, self.levels[-1] * 5 // 4))
         return self.levels[level], self.levels[level + 1] - 1
 
     def _spare(self, level: int, groups: int) -> int:
