@@ -49,6 +49,16 @@ def test_cuckoo_filter_grows_and_forgets():
     assert shard.live[keys[0]] == (9, 2)
 
 
+def test_sets_that_differ_as_far_as_links_allow_share_a_digest():
+    draw, parts = np.random.default_rng(5), shingle_join.PartDigests(85)
+    for size in np.exp(draw.uniform(0, 8, 2000)).astype(int):
+        both = draw.integers(0, 2**64, size, dtype=np.uint64)
+        differ = size * 15 // 100
+        left_out = draw.integers(0, differ + 1)
+        one, two = np.unique(both[left_out:]), np.unique(np.append(both[:left_out], both[differ:]))
+        assert len(np.intersect1d(parts.of(one), parts.of(two)))
+
+
 def test_similar_groups_equal_brute_force(spark):
     rng = random.Random(3)
     texts = [None, "", "one", "ONE", "a b c", "a b c"]
