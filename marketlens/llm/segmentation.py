@@ -35,7 +35,7 @@ SAMPLES = 2
 UNIT = re.compile(r" {1,16}[^ ]{0,48}|[^ ]{1,48}")
 #: Texts whose words can't simply be split at single spaces.
 UNEVEN = re.compile(r"  |[^ ]{47}|\0| $")
-BATCH_CHARS = 3_000_000
+BATCH_CHARS = 1_000_000
 SPACE = "▁"  # how models write a space
 SCHEMA = "doc_id long, sample int, ids array<int>, log_prob double, perturbed_score double, inclusion double"
 
