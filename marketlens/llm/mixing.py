@@ -18,34 +18,53 @@ from marketlens.sources.tables import read_table
 SEED = 20_240_607
 #: Means above this are split into equal parts, whose counts add up: exp(-mean) must not vanish.
 LARGEST_MEAN = 200.0
+#: Sources with at least one in this many rows have their rates sent to every task.
+COMMON = 10_000
 
 
-def source_rates(
-    docs: DataFrame,
-    weights: dict[str | None, float] | None = None,
-    smoothing: float = 0.5,
-    max_sources: int = 1000,
-) -> tuple[dict[str | None, float], float]:
-    """The repetition rate of each large source, and the one all other sources share.
-
-    The mixture has as many rows as ``docs`` on average. ``weights`` gives the target
-    share of each named source (scaled to sum to one; sources it leaves out get none).
-    Without it a source of ``n`` rows weighs ``n ** smoothing``, which lifts small
-    sources and holds back large ones. At most ``max_sources`` sources, the largest,
-    have a rate of their own; the rest are weighed together as one source, so what the
-    driver holds is bounded while every row still has a rate.
+def source_key(source: Column) -> Column:
+    """A join key that is never null: named sources carry a prefix."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit("null"))
+
+
+def source_rates(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.5) -> tuple[DataFrame, int, int]:
+    """The repetition rate of every source, the number of rows, and the size of the smallest source.
+
+    The table has ``source_key``, ``source_rows`` and ``source_rate``. The mixture has as
+    many rows as ``docs`` on average. ``weights`` gives the target share of each named
+    source (scaled to sum to one; sources it leaves out get none). Without it a source of
+    ``n`` rows weighs ``n ** smoothing``, which lifts small sources and holds back large ones.
     """
-    counts = docs.groupBy(F.col("source").alias("source")).agg(F.count(F.lit(1)).alias("n"))
-    if weights is not None:
-        counts = counts.where(F.coalesce(F.col("source").isin([s for s in weights if s is not None]), F.lit(None in weights)))
-        max_sources = len(weights)
-    total = docs.count()
-    named = {r["source"]: r["n"] for r in counts.orderBy(F.desc("n"), "source").limit(max_sources).collect()}
-    rest = total - sum(named.values())
-    share = {s: (weights[s] if weights is not None else n**smoothing) for s, n in named.items()}
-    rest_share = float(rest) ** smoothing if weights is None and rest else 0.0
-    scale = total / ((sum(share.values()) + rest_share) or 1.0)
-    return {s: scale * share[s] / n for s, n in named.items()}, scale * rest_share / max(rest, 1)
+    rows = F.col("source_rows")
+    counts = docs.groupBy(source_key(F.col("source")).alias("source_key")).agg(F.count(F.lit(1)).alias("source_rows"))
+    if weights is None:
+        share = F.pow(rows.cast("double"), F.lit(float(smoothing)))
+    else:
+        given = [F.lit(x) for s, w in weights.items() for x in ("null" if s is None else f"={s}", float(w))]
+        share = F.coalesce(F.create_map(*given)[F.col("source_key")], F.lit(0.0)) if given else F.lit(0.0)
+    total, shares, smallest = counts.agg(F.sum(rows), F.sum(share), F.min(rows)).first()
+    scale = (total or 0) / (shares or 1.0)
+    return counts.withColumn("source_rate", F.lit(scale) * share / rows), total or 0, smallest or 0
+
+
+def with_rates(docs: DataFrame, name: str, id_key: Column, weights: dict[str | None, float] | None, smoothing: float) -> DataFrame:
+    """``docs`` with the rate of each row's source as column ``name``.
+
+    Sources with at least one row in ``COMMON`` are so few that every task can hold them.
+    Only the others are joined by a shuffle, in which rows of common sources are spread by
+    their id, so no task gets all rows of a large source.
+    """
+    rates, total, smallest = source_rates(docs, weights, smoothing)
+    common = F.col("source_rows") * COMMON >= total
+    key, other, found = source_key(F.col("source")), unused_name(docs, f"{name}_key"), unused_name(docs, f"{name}_other")
+    table = lambda chosen, key_name, rate_name: chosen.select(F.col("source_key").alias(key_name), F.col("source_rate").alias(rate_name))
+    rated = docs.join(F.broadcast(table(rates.where(common), other, name)), key == quoted(other), "left").drop(other)
+    if smallest * COMMON >= total:
+        return rated
+    # keys of sources start with "=" or are "null", so a spread key meets none
+    spread = F.when(quoted(name).isNull(), key).otherwise(F.concat(F.lit("+"), id_key))
+    rated = rated.join(table(rates.where(~common), other, found), spread == quoted(other), "left")
+    return rated.withColumn(name, F.coalesce(quoted(name), quoted(found))).drop(other, found)
 
 
 def poisson_count(rate: Column, key: Column, seed: int) -> Column:
@@ -83,15 +102,11 @@ def mix_sources(
     is lengthened). Rows with equal ids get equal counts. A null source is a source like
     any other, a null id hashes like any other id, and an empty table stays empty.
     """
-    rates, rest_rate = source_rates(docs, weights, smoothing)
-    # keys carry a prefix because a map can't hold a null key
-    known = [F.lit(x) for s, r in rates.items() for x in ("null" if s is None else f"={s}", float(r))]
-    key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null"))
-    rate = F.coalesce(F.create_map(*known)[key], F.lit(float(rest_rate))) if known else F.lit(float(rest_rate))
-
     id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     copy, place = unused_name(docs, copy_col or "copy"), unused_name(docs, "shuffle_key")
-    copies = docs.withColumn(copy, poisson_count(rate, id_key, seed)).where(quoted(copy) > 0)
+    rate = unused_name(docs, f"{copy}_rate")
+    rated = with_rates(docs, rate, id_key, weights, smoothing)
+    copies = rated.withColumn(copy, poisson_count(quoted(rate), id_key, seed)).drop(rate).where(quoted(copy) > 0)
     copies = copies.withColumn(copy, F.explode(F.sequence(F.lit(1), quoted(copy))))
     mixed = copies.withColumn(place, F.xxhash64(F.lit(seed), id_key, quoted(copy)))
     mixed = mixed.repartition(quoted(place)).sortWithinPartitions(quoted(place)).drop(place)

@@ -123,6 +123,19 @@ def test_poisson_counts_follow_the_distribution(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_source_has_its_own_rate(spark, monkeypatch):
+    # 1,500 sources of four rows weigh 3,000 together, and one of 10,000 rows weighs 100
+    docs = spark.range(16_000).selectExpr("id as doc_id", "if(id < 6000, concat('s', id % 1500), null) as source")
+    sizes = lambda mixed: {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    want = sizes(mixing.mix_sources(docs))
+    scale = 16_000 / 3_100
+    assert abs(want.pop(None) - 100 * scale) < 5 * math.sqrt(100 * scale)
+    assert len(want) == 1500 and abs(sum(want.values()) - 3_000 * scale) < 5 * math.sqrt(3_000 * scale)
+    monkeypatch.setattr(mixing, "COMMON", 10)  # now the small sources are joined by a shuffle
+    found = sizes(mixing.mix_sources(docs))
+    assert found.pop(None) and found == want
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(700, 8))
