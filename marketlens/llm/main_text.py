@@ -18,11 +18,18 @@ from marketlens.sources.tables import read_table
 
 #: Elements that never hold article text.
 SKIPPED = frozenset("head nav header footer aside form script style noscript template iframe object svg math button select textarea dialog menu canvas audio video".split())
-#: Words in a class, id or role that mark page furniture and reader comments.
+#: Words that make a class, id or role a name of page furniture or reader comments.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs header footer sidebar "
     "aside widget cookie cookies consent notice notices popup modal newsletter subscribe share sharing social related comment comments disqus".split()
 )
+#: Words that may stand beside those in a name: "site-footer" is furniture, "no-sidebar" isn't.
+NEUTRAL = frozenset(
+    "site page main global top bottom left right primary secondary mobile sticky box bar block area section container wrapper wrap inner outer list item items "
+    "link links button buttons icons post posts article articles text form signup respond reply thread slot unit".split()
+)
+#: Furniture that has much text of its own, so its length doesn't make it the article.
+WORDY = frozenset("ad ads advert adverts advertisement sponsor sponsored comment comments disqus".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dt dd figcaption".split())
 BLOCKS = PARAGRAPHS | SKIPPED | frozenset("html body article main section div ul ol dl table tbody thead tfoot tr figure fieldset details summary address hr center".split())
@@ -34,10 +41,10 @@ DECLARATION = re.compile(r"<!\[[^>]*>?")
 
 
 class Element:
-    __slots__ = ("tag", "up", "skipped", "points", "length", "linked")
+    __slots__ = ("tag", "up", "skipped", "named", "points", "length", "linked")
 
-    def __init__(self, tag: str, up: Element | None, skipped: bool):
-        self.tag, self.up, self.skipped = tag, up, skipped
+    def __init__(self, tag: str, up: Element | None, skipped: bool, named: frozenset[str] = frozenset()):
+        self.tag, self.up, self.skipped, self.named = tag, up, skipped, named
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def path(self) -> list[Element]:
@@ -48,13 +55,23 @@ class Element:
         return out
 
 
+def furniture_words(names: str) -> frozenset[str]:
+    """The furniture words of those ``names`` that say nothing else."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        words = {word for word in WORDS.findall(name) if len(word) > 1}
+        if words <= FURNITURE | NEUTRAL:
+            found |= words & FURNITURE
+    return frozenset(found)
+
+
 class PageReader(HTMLParser):
-    """Collects the page's text blocks, each with the element that holds it."""
+    """Collects the page's text blocks, each with the element that holds it and its length in links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.at = Element("html", None, False)
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
         self.pieces: list[str] = []
         self.linked = 0
 
@@ -64,10 +81,7 @@ class PageReader(HTMLParser):
             holder = self.at
             while holder.tag not in BLOCKS and holder.up:
                 holder = holder.up
-            self.blocks.append((holder, text))
-            for element in holder.path():
-                element.length += len(text)
-                element.linked += min(self.linked, len(text))
+            self.blocks.append((holder, text, min(self.linked, len(text))))
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,8 +94,8 @@ class PageReader(HTMLParser):
             self.pieces.append(" ")
         if tag not in VOID:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-            furniture = tag not in ("html", "body") and not FURNITURE.isdisjoint(WORDS.findall(names))
-            self.at = Element(tag, self.at, self.at.skipped or tag in SKIPPED or furniture)
+            named = furniture_words(names) if names and tag not in ("html", "body", "article", "main") else frozenset()
+            self.at = Element(tag, self.at, self.at.skipped or tag in SKIPPED, named)
 
     def end_open(self, tags: set[str]) -> None:
         """End the nearest open element of ``tags``, unless another container stands between."""
@@ -107,6 +121,40 @@ class PageReader(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def measure(blocks: list[tuple[Element, str, int]]) -> None:
+    """Set the length of the text in each element, and of its part in links."""
+    for holder, _, _ in blocks:
+        for element in holder.path():
+            element.length = element.linked = 0
+    for holder, text, linked in blocks:
+        for element in holder.path():
+            element.length += len(text)
+            element.linked += linked
+
+
+def without_furniture(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """``blocks`` without those in elements named as furniture.
+
+    A name is not believed where the element holds most of the page's text outside links
+    (all of it, for comments and adverts) and no article or main element has text elsewhere.
+    """
+    named = {id(e): e for holder, _, _ in blocks for e in holder.path() if e.named}
+    if not named:
+        return blocks
+    measure(blocks)
+    plain = sum(len(text) - linked for _, text, linked in blocks)
+    articles = {id(e): e for holder, _, _ in blocks for e in holder.path() if e.tag in ("article", "main")}.values()
+
+    def believed(element: Element) -> bool:
+        own = element.length - element.linked
+        if own < plain if element.named & WORDY else 2 * own <= plain:
+            return True
+        return not own or any(element not in article.path() and article not in element.path() for article in articles)
+
+    dropped = {key for key, element in named.items() if believed(element)}
+    return [block for block in blocks if not any(id(e) in dropped for e in block[0].path())]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if the page has no text."""
     if not html:
@@ -115,11 +163,13 @@ def main_text(html: str | None) -> str:
     page.feed(DECLARATION.sub("", html))
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = without_furniture(page.blocks)
+    if not blocks:
         return ""
 
+    measure(blocks)
     scored: dict[int, Element] = {}
-    for holder, text in page.blocks:
+    for holder, text, _ in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         container = holder.up if holder.tag in PARAGRAPHS and holder.up else holder
         for element, part in zip(container.path()[:2], (1, 0.5), strict=False):
@@ -131,7 +181,7 @@ def main_text(html: str | None) -> str:
     best = next((e for e in reversed(best.path()) if e.tag in ("article", "main")), best)
     enough = max(10.0, 0.2 * worth(best))
     kept = {id(best)} | {id(e) for e in scored.values() if e.up is best.up and worth(e) >= enough}
-    return "\n".join(text for holder, text in page.blocks if any(id(e) in kept for e in holder.path()))
+    return "\n".join(text for holder, text, _ in blocks if any(id(e) in kept for e in holder.path()))
 
 
 def extracted(html: Column) -> Column:

@@ -192,6 +192,15 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<![odd", "<p>only")] == ["", "", "", "only"]
 
 
+def test_furniture_names_keep_the_article():
+    text = "<p>A long, plain line of text, with commas.</p>"
+    for opening in ('article class="post tag-social"', 'div class="content no-sidebar"', 'main class="has-header"', 'main class="header"', 'div class="sidebar"'):
+        page = f'<body><{opening}>{text * 3}</{opening.split()[0]}><div class="site-footer"><p>Imprint, terms</p></div></body>'
+        assert main_text.main_text(page) == "\n".join(["A long, plain line of text, with commas."] * 3)
+    comments = f'<div class="comments">{text * 9}</div>'
+    assert main_text.main_text(f"<body><div><p>Short, but the article.</p></div>{comments}</body>") == "Short, but the article."
+
+
 def test_secret_scan(spark):
     # made-up credentials
     texts = [None, "é token: 'abcDEF123456' x", "token: password: abcdefghijkl", "AKIAABCDEFGHIJKLMN AKIASHORT", "0123456789abcdef", "key q7Rz2LmX9vKp4TnB8sWd3HyG end", "Ordinary words only"]
