@@ -2,7 +2,8 @@
 
 Each block of text passes points for its length and its commas to the element around it,
 and half of them one level up. Containers lose points in proportion to the text that
-stands in links. The best container is kept with those of its siblings that score well.
+stands in links. An article or main element is kept as it is. On other pages the best container is
+kept with what stands beside it, except for furniture and collections of links.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ NEUTRAL = frozenset(
 )
 #: Furniture that has much text of its own, so its length doesn't make it the article.
 WORDY = frozenset("ad ads advert adverts advertisement sponsor sponsored comment comments disqus".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dt dd figcaption".split())
 BLOCKS = PARAGRAPHS | SKIPPED | frozenset("html body article main section div ul ol dl table tbody thead tfoot tr figure fieldset details summary address hr center".split())
@@ -178,10 +180,19 @@ def main_text(html: str | None) -> str:
     worth = lambda e: e.points * (1 - e.linked / max(e.length, 1))
     best = max(scored.values(), key=worth)
     # an article element is one text, however many sections it is cut into
-    best = next((e for e in reversed(best.path()) if e.tag in ("article", "main")), best)
+    article = next((e for e in reversed(best.path()) if e.tag in ("article", "main")), None)
+    best = article or best
     enough = max(10.0, 0.2 * worth(best))
     kept = {id(best)} | {id(e) for e in scored.values() if e.up is best.up and worth(e) >= enough}
-    return "\n".join(text for holder, text, _ in blocks if any(id(e) in kept for e in holder.path()))
+    if article is None:
+        while best.up and best.up.length == best.length:  # nothing stands beside it
+            best = best.up
+        beside = {id(e): e for holder, _, _ in blocks for e in holder.path() if best.up and e.up is best.up}
+        kept |= {key for key, e in beside.items() if e.tag in HEADINGS or 2 * e.linked <= e.length}
+    bare = best.up if article is None else None  # text of the parent itself
+    return "\n".join(
+        text for holder, text, linked in blocks if any(id(e) in kept for e in holder.path()) or (holder is bare and 2 * linked <= len(text))
+    )
 
 
 def extracted(html: Column) -> Column:

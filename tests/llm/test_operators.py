@@ -201,6 +201,14 @@ def test_furniture_names_keep_the_article():
     assert main_text.main_text(f"<body><div><p>Short, but the article.</p></div>{comments}</body>") == "Short, but the article."
 
 
+def test_text_beside_the_best_container_is_kept():
+    lines = [f"Line {i} has words, more words, and commas, for its score." for i in range(5)]
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    page = f"""<div><h1><a href=x>Title</a></h1><p>Lead</p><ul><li><a href=y>Other page</a></ul><div><div>{body}</div></div>
+    <div class="share-buttons">Send</div><div><p>Short ending.</p></div></div>"""
+    assert main_text.main_text(page).split("\n") == ["Title", "Lead", *lines, "Short ending."]
+
+
 def test_secret_scan(spark):
     # made-up credentials
     texts = [None, "é token: 'abcDEF123456' x", "token: password: abcdefghijkl", "AKIAABCDEFGHIJKLMN AKIASHORT", "0123456789abcdef", "key q7Rz2LmX9vKp4TnB8sWd3HyG end", "Ordinary words only"]
