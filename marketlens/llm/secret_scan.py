@@ -19,14 +19,20 @@ FORMATS = (
 #: What must be there for a text to be searched closely for a kind; much cheaper than the search.
 HINTS = {"assign": r"(?i)passw|secret|token|api_?key", "access": r"AKIA[A-Z0-9]{14}", "hex": r"[0-9a-f]{16}"}
 
-#: A whole run of key characters that holds a digit, a small and a capital letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,63}[0-9])(?=[a-z0-9+/_=-]{0,63}[A-Z])(?=[A-Z0-9+/_=-]{0,63}[a-z])[A-Za-z0-9+/_=-]{20,}"
+#: A whole run of key characters with a digit anywhere in it.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
 #: Bits a character that the most random window of a string must reach, by character class.
-LETTERS_AND_DIGITS, WITH_SIGNS = 3.7, 3.9
-#: Harmless strings that look random: paths, dashed or underscored words, file digests of package managers, placeholders.
-ALLOWED = r"^(?:[A-Za-z]*[/_-])*[A-Za-z]*[0-9]{0,4}$|^sha(?:1|256|384|512)-|(?i:example|placeholder|xxxx|0000|1234567)"
+#: All but about one in 200 random strings of a window's length reach those of one letter case.
+HEX, BASE32, ONE_CASE, LETTERS_AND_DIGITS, WITH_SIGNS = 2.8, 3.25, 3.3, 3.7, 3.9
+#: Harmless strings that look random: paths, dashed or underscored words, file digests of package managers, UUIDs, placeholders.
+ALLOWED = (
+    r"^(?:[A-Za-z]*+[/_-])*+[A-Za-z]*+[0-9]{0,4}$|^sha(?:1|256|384|512)-|^(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+    r"|(?i:example|placeholder|xxxx|0000|1234567)"
+)
+#: Words, numbers and signs between the parts of a path or a dashed name.
+PLAIN_PARTS = r"(?<![A-Za-z0-9])(?:[A-Za-z]*+[0-9]{0,4}|[0-9]++)(?![A-Za-z0-9])|[+/_=-]++"
 
 
 def spans_of(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
@@ -77,14 +83,24 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
 
 
 def entropy_spans(text: Column) -> Column:
-    """Key-like strings that are random enough and not on the allow list."""
+    """Key-like strings that are random enough and not on the allow list.
+
+    Strings without a digit count as words. In those of one letter case, which paths and
+    dashed names mostly are, only the parts that are neither words nor numbers are measured.
+    """
 
     def random(span: Column) -> Column:
-        value = span["value"]
-        needed = F.when(value.rlike("[+/_=-]"), WITH_SIGNS).otherwise(LETTERS_AND_DIGITS)
-        return ~value.rlike(ALLOWED) & (window_entropy(value) >= needed)
+        value, rest = span["value"], span["rest"]
+        one_case = F.when(rest.rlike("^(?:[0-9A-F]+|[0-9a-f]+)$"), HEX).when(rest.rlike("^[A-Z2-7]+$"), BASE32).otherwise(ONE_CASE)
+        both_cases = F.when(value.rlike("[+/_=-]"), WITH_SIGNS).otherwise(LETTERS_AND_DIGITS)
+        return F.when(value.rlike("[A-Z]") & value.rlike("[a-z]"), window_entropy(value) >= both_cases).otherwise(
+            F.when(F.length(rest) >= WINDOW, window_entropy(rest) >= one_case).otherwise(False)
+        )
 
-    return F.filter(spans_of(text, "entropy", CANDIDATE), random)
+    unusual = F.filter(spans_of(text, "entropy", CANDIDATE), lambda span: ~span["value"].rlike(ALLOWED))
+    # a field of its own, as the window's steps would each work it out again
+    parted = F.transform(unusual, lambda span: span.withField("rest", F.regexp_replace(span["value"], PLAIN_PARTS, "")))
+    return F.transform(F.filter(parted, random), lambda span: span.dropFields("rest"))
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:

@@ -214,3 +214,14 @@ def test_secret_scan(spark):
     texts = [None, "é token: 'abcDEF123456' x", "token: password: abcdefghijkl", "AKIAABCDEFGHIJKLMN AKIASHORT", "0123456789abcdef", "key q7Rz2LmX9vKp4TnB8sWd3HyG end", "Ordinary words only"]
     found = {r.doc_id: r.spans for r in secret_scan.scan_texts(documents(spark, texts)).collect()}
     assert found == {0: "", 1: "assign:2:22", 2: "", 3: "access:0:18", 4: "hex:0:16", 5: "entropy:4:28", 6: ""}
+
+
+def test_secret_scan_measures_keys_of_every_character_class(spark):
+    # made-up credentials
+    keys = [
+        "JBSWY3DPEHPK3PXPQ5TKLM2ZNR7A", "9F3A07C1D5E8B2446AF0", "k3v9x0q7m2z8w4t6r1pyhd", "one/long/path/of/words/that/goes/on/and/on/until/it/ends/with/a/key/q7Rz2LmX9vKp4TnB8sWd3HyG",
+        "files/backup/k3v9x0q7m2z8w4t6r1pyhd",
+    ]
+    plain = ["2024/06/17/some-title-of-an-article-12345", "Donaudampfschifffahrtsgesellschaft", "=" * 5_000, "-" * 5_000, "a-" * 5_000 + "7", "123E4567-E89B-12D3-A456-426614174000"]
+    found = {r.doc_id: r.spans for r in secret_scan.scan_texts(documents(spark, [f"x {t} y" for t in keys + plain])).collect()}
+    assert found == {i: f"entropy:2:{2 + len(key)}" if i < len(keys) else "" for i, key in enumerate(keys + plain)}
