@@ -95,11 +95,11 @@ class Parser:
         for language in sorted(texts):
             table = suffix_automaton(texts[language])[:, known]
             starts.append(states + 1)
-            tables.append(np.pad(np.where(table > 0, table + states, 0), ((0, 0), (1, 0))))
+            tables.append(np.pad(np.where(table > 0, table + states, 0), ((0, 0), (1, 0))))  # a column for unknown bytes
             states += len(table)
         width = len(known) + 1
         bits = np.log2([len(texts[language]) + 1 for language in sorted(texts)])
-        return cls(sorted(texts), code, np.concatenate(tables).ravel() * width, np.array(starts) * width, bits)
+        return cls(sorted(texts), code, np.concatenate([np.zeros((0, width), np.int64), *tables]).ravel() * width, np.array(starts) * width, bits)
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
         """How many phrases each text needs in each language.
