@@ -5,15 +5,18 @@ with the smallest hash, so equal windows meet under equal anchors wherever they
 windows of one anchor occurrence follow each other and form one record.
 
 Records that occur twice in full need no closer look. Different records of one anchor may
-still share windows: their bytes are sorted as suffixes, and neighbours in suffix order
-tell which windows have an earlier or a later match. Everything is grouped by anchor, so no
-task sees more of the corpus than the surroundings of the anchors it was dealt.
+still share windows. Windows that have their anchor at nearly the same place share a core
+around it, so a record is refiled under the core of each half of its windows; most cores
+have one record and are done. The records of a core are sorted as suffixes, and neighbours
+in suffix order tell which windows have an earlier or a later match. A core with more
+records than one task should sort is refiled under longer cores, in the end under single windows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +30,12 @@ from marketlens.sources.tables import read_table
 LENGTH = 400
 SEED_BYTES = 32
 PLACE_BITS = 20
-SORT_BYTES = 2_000_000  # of records sorted together, unless one anchor has more
+SORT_BYTES = 2_000_000  # of records sorted together, unless one core has more
+CORE_RECORDS = 4_096  # with one core, that one task sorts
 
 
-def records(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """(anchor, first window, last window) for each run of windows with one anchor."""
+def records(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """(anchor, its place, first window, last window) for each run of windows with one anchor."""
     slice_bytes = (1 << PLACE_BITS) - 1
     for offset in range(0, max(len(text) - length + 1, 0), slice_bytes - length + 1):
         data = np.frombuffer(text[offset : offset + slice_bytes], np.uint8)
@@ -45,9 +49,9 @@ def records(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         place = np.uint64((1 << PLACE_BITS) - 1)
         smallest = window_minimum((value & ~place) | np.arange(seeds, dtype=np.uint64), length - SEED_BYTES + 1)
         begin = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
-        anchors = value[(smallest[begin] & place).astype(np.int64)].view(np.int64)
+        at = (smallest[begin] & place).astype(np.int64)
         end = np.append(begin[1:], len(smallest)) - 1
-        yield from zip(anchors.tolist(), (begin + offset).tolist(), (end + offset).tolist(), strict=True)
+        yield from zip(value[at].view(np.int64).tolist(), (at + offset).tolist(), (begin + offset).tolist(), (end + offset).tolist(), strict=True)
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,32 +63,72 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def record_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(text_key, text) to (anchor, record, text_key, first, last); ``record`` digests its bytes."""
+def core_keys(data: bytes, at: int, first: int, last: int, near: int, width: int, ways: int, length: int) -> list[int | None]:
+    """Digests of the cores of a record's windows, which start ``near`` to ``near`` + ``width`` - 1 bytes before the anchor.
+
+    They are divided in ``ways``. All windows of a division cover its core; where the record
+    has no such window there is none.
+    """
+    part, out = -(-width // ways), []
+    for low in range(near, near + part * ways, part):
+        high = low + part - 1
+        has = low < near + width and at - high <= last and at - low >= first
+        out.append(xxhash.xxh64_intdigest(data[at - low : at - high + length], low) - (1 << 63) if has else None)
+    return out
+
+
+def piece_batch(rows: list[tuple], ways: int) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * (7 + ways)
+    kinds = [pa.int64()] * 3 + [pa.int32()] * 4 + [pa.int64()] * ways
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], piece_names(ways))
+
+
+def piece_names(ways: int) -> list[str]:
+    return ["anchor", "record", "text_key", "first", "last", "at", "near", *(f"core_{i}" for i in range(ways))]
+
+
+def piece_schema(ways: int) -> str:
+    return ", ".join(f"{name} {'int' if name in ('first', 'last', 'at', 'near') else 'long'}" for name in piece_names(ways))
+
+
+def record_rows(batches: Iterator[pa.RecordBatch], length: int, ways: int) -> Iterator[pa.RecordBatch]:
+    """(text_key, text) to its records; ``record`` digests their bytes."""
     seen: set[int] = set()  # the copies that one task reads of a text count once
+    width = length - SEED_BYTES + 1
     for batch in batches:
-        columns: tuple[list, ...] = ([], [], [], [], [])
+        rows = []
         for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = b"" if key in seen else text.encode()
             seen.add(key)
-            for anchor, first, last in records(data, length):
+            for anchor, at, first, last in records(data, length):
                 digest = xxhash.xxh64_intdigest(data[first : last + length]) - (1 << 63)
-                for column, value in zip(columns, (anchor, digest, key, first, last), strict=True):
-                    column.append(value)
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "record", "text_key", "first", "last"])
+                rows.append((anchor, digest, key, first, last, at, 0, *core_keys(data, at, first, last, 0, width, ways, length)))
+        yield piece_batch(rows, ways)
+
+
+def refiled_rows(batches: Iterator[pa.RecordBatch], length: int, width: int, ways: int) -> Iterator[pa.RecordBatch]:
+    """(text_key, text, places) to the pieces at ``places``, with the cores of their ``width`` windows."""
+    for batch in batches:
+        rows = []
+        for key, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            data = text.encode()
+            for p in places:
+                digest = xxhash.xxh64_intdigest(data[p["first"] : p["last"] + length]) - (1 << 63)
+                cores = core_keys(data, p["at"], p["first"], p["last"], p["near"], width, ways, length)
+                rows.append((p["core"], digest, key, p["first"], p["last"], p["at"], p["near"], *cores))
+        yield piece_batch(rows, ways)
 
 
 def cut_records(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(text_key, text, places) to (anchor, text_key, first, bytes) of the records at ``places``."""
+    """(text_key, text, places) to (core, text_key, first, bytes) of the records at ``places``."""
     for batch in batches:
         rows = []
         for key, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = text.encode()
-            rows += [(p["anchor"], key, p["first"], data[p["first"] : p["last"] + length]) for p in places]
+            rows += [(p["core"], key, p["first"], data[p["first"] : p["last"] + length]) for p in places]
         columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
         kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "text_key", "first", "bytes"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["core", "text_key", "first", "bytes"])
 
 
 def matches(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +165,7 @@ def matches(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def matched_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Records sorted by anchor to the spans (text_key, begin, end) of windows that occur twice."""
+    """Records sorted by core to the spans (text_key, begin, end) of windows that occur twice."""
     held: list[tuple[int, int, int, bytes]] = []
     size = 0
     for batch in batches:
@@ -184,27 +228,52 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = texts.select("doc_id", F.xxhash64("text").alias("text_key"))
     copies = keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"))
-    found = texts.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(lambda b: record_rows(b, length), "anchor long, record long, text_key long, first int, last int")
-    found = cut_lineage(found)
 
-    # which records occur twice, and which anchors have different records
-    kinds = found.groupBy("anchor", "record").agg(
-        F.min("text_key").alias("one_text"), (F.min("text_key") != F.max("text_key")).alias("in_texts"), (F.min("first") != F.max("first")).alias("in_places")
-    )
-    varied = kinds.groupBy("anchor").agg((F.min("record") != F.max("record")).alias("varied"))
-    kinds = kinds.join(varied, "anchor").select("anchor", "record", "one_text", "varied", (F.col("in_texts") | F.col("in_places")).alias("repeated"))
-    placed = cut_lineage(found.join(kinds.where("varied or repeated"), ["anchor", "record"]).distinct())
-
-    whole = placed.where("repeated").select("text_key", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
-    places = placed.where("varied and text_key = one_text").groupBy("text_key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("places"))
-    sources = places.join(copies, "text_key").select("text_key", F.col("first_id").alias("source_id"), "places")
-    wanted = texts.join(sources, F.col("doc_id").eqNullSafe(F.col("source_id"))).where(F.xxhash64("text") == F.col("text_key"))
-    compared = (
-        wanted.select("text_key", "text", "places").mapInArrow(lambda b: cut_records(b, length), "anchor long, text_key long, first int, bytes binary")
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: matched_spans(b, length), "text_key long, begin int, end int")
-    )
+    def with_text(places: DataFrame) -> DataFrame:
+        """(text_key, text, places), each text once."""
+        listed = places.groupBy("text_key").agg(F.collect_list(F.struct("core", "first", "last", "at", "near")).alias("places"))
+        sources = listed.join(copies, "text_key").select("text_key", F.col("first_id").alias("source_id"), "places")
+        found = texts.join(sources, F.col("doc_id").eqNullSafe(F.col("source_id"))).where(F.xxhash64("text") == F.col("text_key"))
+        return found.select("text_key", "text", "places")
+
+    span = lambda rows: rows.select("text_key", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
+    width, ways = length - SEED_BYTES + 1, 2
+    keyed_texts = texts.select(F.xxhash64("text").alias("text_key"), "text")
+    found = cut_lineage(keyed_texts.mapInArrow(lambda b: record_rows(b, length, 2), piece_schema(ways)))
+    spans, compared = [], []
+    while found is not None:
+        # one place of each record; all else about it is the same everywhere
+        pick = F.xxhash64("text_key", "first")
+        same = {name: F.min(F.col(name) - F.col("first")) for name in ("last", "at")} | {name: F.min(name) for name in ("near", *(f"core_{i}" for i in range(ways)))}
+        kinds = found.groupBy("anchor", "record").agg(
+            F.min_by("text_key", pick).alias("text_key"), F.min_by("first", pick).alias("first"), *(column.alias(name) for name, column in same.items()),
+            ((F.min("text_key") != F.max("text_key")) | (F.min("first") != F.max("first"))).alias("repeated"),
+        )
+        kinds = cut_lineage(kinds.withColumns({name: F.col(name) + F.col("first") for name in ("last", "at")}))
+        spans.append(span(found.join(kinds.where("repeated").select("anchor", "record"), ["anchor", "record"], "left_semi")))
+
+        part = -(-width // ways)
+        cores = kinds.select("text_key", "first", "last", "at", "near", F.posexplode(F.array(*(f"core_{i}" for i in range(ways)))).alias("number", "core")).where("core is not null")
+        shared = cores.groupBy("core").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        near = F.col("near") + F.col("number") * part
+        cores = cores.join(shared, "core").select(
+            "core", "members", "text_key", "at", near.alias("near"),
+            F.greatest("first", F.col("at") - near - part + 1).alias("first"), F.least("last", F.col("at") - near).alias("last"),
+        )
+        cores = cut_lineage(cores)
+        width, ways, found = part, min(part, 8), None
+        if width == 1:
+            spans.append(span(cores))
+            break
+        compared.append(cores.where(F.col("members") <= CORE_RECORDS))
+        common = cores.where(F.col("members") > CORE_RECORDS)
+        if not common.isEmpty():
+            refile = lambda b, width=width, ways=ways: refiled_rows(b, length, width, ways)
+            found = cut_lineage(with_text(common).mapInArrow(refile, piece_schema(ways)))
+    cut = with_text(reduce(DataFrame.union, compared)).mapInArrow(lambda b: cut_records(b, length), "core long, text_key long, first int, bytes binary")
+    spans.append(cut.repartition("core").sortWithinPartitions("core").mapInArrow(lambda b: matched_spans(b, length), "text_key long, begin int, end int"))
     copied = copies.where("copies > 1").select("text_key", F.lit(0).alias("begin"), F.lit(2**31 - 1).alias("end"))
-    spans = whole.union(compared).union(copied).groupBy("text_key").agg(F.collect_list(F.struct("text_key", "begin", "end")).alias("spans"))
+    spans = reduce(DataFrame.union, [*spans, copied]).groupBy("text_key").agg(F.collect_list(F.struct("text_key", "begin", "end")).alias("spans"))
     by_doc = keyed.distinct().join(spans, "text_key").groupBy(F.col("doc_id").alias("span_id")).agg(F.flatten(F.collect_list("spans")).alias("spans"))
     joined = texts.join(by_doc, F.col("doc_id").eqNullSafe(F.col("span_id")), "left")
     return joined.select("doc_id", "text", F.xxhash64("text").alias("text_key"), "spans").mapInArrow(

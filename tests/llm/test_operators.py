@@ -225,3 +225,8 @@ def test_secret_scan_measures_keys_of_every_character_class(spark):
     plain = ["2024/06/17/some-title-of-an-article-12345", "Donaudampfschifffahrtsgesellschaft", "=" * 5_000, "-" * 5_000, "a-" * 5_000 + "7", "123E4567-E89B-12D3-A456-426614174000"]
     found = {r.doc_id: r.spans for r in secret_scan.scan_texts(documents(spark, [f"x {t} y" for t in keys + plain])).collect()}
     assert found == {i: f"entropy:2:{2 + len(key)}" if i < len(keys) else "" for i, key in enumerate(keys + plain)}
+
+
+def test_strings_under_a_common_core_are_refiled(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CORE_RECORDS", 2)
+    test_repeated_strings_equal_brute_force(spark)
