@@ -34,11 +34,11 @@ from marketlens.sources.tables import read_table, read_written
 
 PERCENT = 85
 WIDTH = 4
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 150_000
 FAMILIES = 6
 CELL = 512  # documents of a region that one task compares with as many others
 LEAF = 96
-HELD_DIGESTS = 4_000_000  # of one task before it packs them
+HELD_DIGESTS = 1_000_000  # of one task before it packs them
 BLOCK_BYTES = 40_000_000  # of text for each block of digests
 DIGEST_BITS = 40  # kept within a block; digests that only agree so far cost a comparison, not a result
 MARK_WORDS = 1 << 18  # of 64 bits
@@ -169,8 +169,10 @@ def pack_digests(digests: dict[int, np.ndarray], blocks: int) -> Iterator[pa.Rec
     keys = np.fromiter(digests, np.int64, len(digests))
     owners = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(d) for d in digests.values()])
     values = np.concatenate(list(digests.values()))
+    digests.clear()
     order = np.argsort(values)
     values, owners = values[order], owners[order]
+    del order
     new, links = linked_keys(values, keys[owners])
     yield with_blocks(links, blocks)
     values, owners = values[new], owners[new]
@@ -212,8 +214,8 @@ def describe_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, b
                 digests[keys[-1]] = parts.of(found)
                 held += len(digests[keys[-1]])
                 if held >= HELD_DIGESTS or len(digests) > np.iinfo(np.uint16).max:
-                    yield from pack_digests(digests, blocks)
-                    digests, held = {}, 0
+                    yield from pack_digests(digests, blocks)  # which empties them
+                    held = 0
         rows = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(keys), pa.int64())]
         yield with_blocks(pa.RecordBatch.from_arrays(rows, FOUND), blocks)
     if digests:
