@@ -24,7 +24,7 @@ from marketlens.sources.tables import read_table
 BITS = 18
 BIAS, REPEATED = 0, 1  # feature numbers with a meaning of their own
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 30_000
 TRAINING_ROWS = 6_000
 ACCEPT = 0.7
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import cut_lineage
+from marketlens.llm.stored import stored
 from marketlens.sources.tables import read_table
 
 LENGTH = 400
@@ -34,8 +34,8 @@ SORT_BYTES = 2_000_000  # of records sorted together, unless one core has more
 CORE_RECORDS = 4_096  # with one core, that one task sorts
 
 
-def records(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """(anchor, its place, first window, last window) for each run of windows with one anchor."""
+def records(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
+    """(place of the anchor, first window, last window) for each run of windows with one anchor."""
     slice_bytes = (1 << PLACE_BITS) - 1
     for offset in range(0, max(len(text) - length + 1, 0), slice_bytes - length + 1):
         data = np.frombuffer(text[offset : offset + slice_bytes], np.uint8)
@@ -51,7 +51,7 @@ def records(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
         begin = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
         at = (smallest[begin] & place).astype(np.int64)
         end = np.append(begin[1:], len(smallest)) - 1
-        yield from zip(value[at].view(np.int64).tolist(), (at + offset).tolist(), (begin + offset).tolist(), (end + offset).tolist(), strict=True)
+        yield from zip((at + offset).tolist(), (begin + offset).tolist(), (end + offset).tolist(), strict=True)
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -78,13 +78,13 @@ def core_keys(data: bytes, at: int, first: int, last: int, near: int, width: int
 
 
 def piece_batch(rows: list[tuple], ways: int) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [()] * (7 + ways)
-    kinds = [pa.int64()] * 3 + [pa.int32()] * 4 + [pa.int64()] * ways
+    columns = list(zip(*rows, strict=True)) or [()] * (6 + ways)
+    kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.int64()] * ways
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], piece_names(ways))
 
 
 def piece_names(ways: int) -> list[str]:
-    return ["anchor", "record", "text_key", "first", "last", "at", "near", *(f"core_{i}" for i in range(ways))]
+    return ["record", "text_key", "first", "last", "at", "near", *(f"core_{i}" for i in range(ways))]
 
 
 def piece_schema(ways: int) -> str:
@@ -100,9 +100,9 @@ def record_rows(batches: Iterator[pa.RecordBatch], length: int, ways: int) -> It
         for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = b"" if key in seen else text.encode()
             seen.add(key)
-            for anchor, at, first, last in records(data, length):
+            for at, first, last in records(data, length):
                 digest = xxhash.xxh64_intdigest(data[first : last + length]) - (1 << 63)
-                rows.append((anchor, digest, key, first, last, at, 0, *core_keys(data, at, first, last, 0, width, ways, length)))
+                rows.append((digest, key, first, last, at, 0, *core_keys(data, at, first, last, 0, width, ways, length)))
         yield piece_batch(rows, ways)
 
 
@@ -115,7 +115,7 @@ def refiled_rows(batches: Iterator[pa.RecordBatch], length: int, width: int, way
             for p in places:
                 digest = xxhash.xxh64_intdigest(data[p["first"] : p["last"] + length]) - (1 << 63)
                 cores = core_keys(data, p["at"], p["first"], p["last"], p["near"], width, ways, length)
-                rows.append((p["core"], digest, key, p["first"], p["last"], p["at"], p["near"], *cores))
+                rows.append((digest, key, p["first"], p["last"], p["at"], p["near"], *cores))
         yield piece_batch(rows, ways)
 
 
@@ -239,18 +239,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     span = lambda rows: rows.select("text_key", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
     width, ways = length - SEED_BYTES + 1, 2
     keyed_texts = texts.select(F.xxhash64("text").alias("text_key"), "text")
-    found = cut_lineage(keyed_texts.mapInArrow(lambda b: record_rows(b, length, 2), piece_schema(ways)))
+    found = stored(keyed_texts.mapInArrow(lambda b: record_rows(b, length, 2), piece_schema(ways)))
     spans, compared = [], []
     while found is not None:
         # one place of each record; all else about it is the same everywhere
-        pick = F.xxhash64("text_key", "first")
         same = {name: F.min(F.col(name) - F.col("first")) for name in ("last", "at")} | {name: F.min(name) for name in ("near", *(f"core_{i}" for i in range(ways)))}
-        kinds = found.groupBy("anchor", "record").agg(
-            F.min_by("text_key", pick).alias("text_key"), F.min_by("first", pick).alias("first"), *(column.alias(name) for name, column in same.items()),
+        kinds = found.groupBy("record").agg(
+            F.min("text_key").alias("text_key"), F.min_by("first", "text_key").alias("first"), *(column.alias(name) for name, column in same.items()),
             ((F.min("text_key") != F.max("text_key")) | (F.min("first") != F.max("first"))).alias("repeated"),
         )
-        kinds = cut_lineage(kinds.withColumns({name: F.col(name) + F.col("first") for name in ("last", "at")}))
-        spans.append(span(found.join(kinds.where("repeated").select("anchor", "record"), ["anchor", "record"], "left_semi")))
+        kinds = stored(kinds.withColumns({name: F.col(name) + F.col("first") for name in ("last", "at")}))
+        spans.append(span(found.join(kinds.where("repeated").select("record"), "record", "left_semi")))
 
         part = -(-width // ways)
         cores = kinds.select("text_key", "first", "last", "at", "near", F.posexplode(F.array(*(f"core_{i}" for i in range(ways)))).alias("number", "core")).where("core is not null")
@@ -260,7 +259,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             "core", "members", "text_key", "at", near.alias("near"),
             F.greatest("first", F.col("at") - near - part + 1).alias("first"), F.least("last", F.col("at") - near).alias("last"),
         )
-        cores = cut_lineage(cores)
+        cores = stored(cores)
         width, ways, found = part, min(part, 8), None
         if width == 1:
             spans.append(span(cores))
@@ -269,7 +268,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         common = cores.where(F.col("members") > CORE_RECORDS)
         if not common.isEmpty():
             refile = lambda b, width=width, ways=ways: refiled_rows(b, length, width, ways)
-            found = cut_lineage(with_text(common).mapInArrow(refile, piece_schema(ways)))
+            found = stored(with_text(common).mapInArrow(refile, piece_schema(ways)))
     cut = with_text(reduce(DataFrame.union, compared)).mapInArrow(lambda b: cut_records(b, length), "core long, text_key long, first int, bytes binary")
     spans.append(cut.repartition("core").sortWithinPartitions("core").mapInArrow(lambda b: matched_spans(b, length), "text_key long, begin int, end int"))
     copied = copies.where("copies > 1").select("text_key", F.lit(0).alias("begin"), F.lit(2**31 - 1).alias("end"))

@@ -24,7 +24,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.sources.tables import read_table
@@ -265,14 +265,14 @@ def spell_bytes(ids: np.ndarray, pieces: Pieces) -> np.ndarray:
 def sample_batches(batches: Iterator[pa.RecordBatch], pieces: Pieces, samples: int, seed: int) -> Iterator[pa.RecordBatch]:
     lattice = Lattice(pieces)
     for batch in batches:
-        doc_ids, texts = (c.to_pylist() for c in batch.columns)
+        doc_ids, texts, copies = (c.to_pylist() for c in batch.columns)
         start = 0
         while start < len(texts):
             stop, chars = start, 0
             while stop < len(texts) and (stop == start or chars + len(texts[stop] or "") <= BATCH_CHARS):
                 chars += len(texts[stop] or "")
                 stop += 1
-            yield sample_texts(doc_ids[start:stop], texts[start:stop], lattice, samples, seed)
+            yield sample_texts(doc_ids[start:stop], texts[start:stop], lattice, samples, seed, copies[start:stop])
             start = stop
 
 
@@ -293,12 +293,12 @@ def units(text: str | None) -> list[str]:
     return (" " + text.replace(" ", "\0 ")).split("\0")
 
 
-def sample_texts(doc_ids: list[int | None], texts: list[str | None], lattice: Lattice, samples: int, seed: int) -> pa.RecordBatch:
+def sample_texts(doc_ids: list[int | None], texts: list[str | None], lattice: Lattice, samples: int, seed: int, copies: list[int] | None = None) -> pa.RecordBatch:
     number, found = Numbers(), [units(text) for text in texts]
     words = np.fromiter(map(number.__getitem__, chain.from_iterable(found)), np.int64)
     lattice.look_up(list(number))
     edges = np.append(0, np.cumsum([len(text) for text in found]))
-    keys = [hash((seed, -1 if i is None else i)) & (1 << 62) - 1 for i in doc_ids]
+    keys = [hash((seed, -1 if i is None else i, copy)) & (1 << 62) - 1 for i, copy in zip(doc_ids, copies or [0] * len(doc_ids), strict=True)]
     places = np.arange(len(words)) - np.repeat(edges[:-1], np.diff(edges))
     word_keys = np.repeat(np.array(keys, np.uint64), np.diff(edges)) + places.astype(np.uint64) * np.uint64(64)
     draws = [lattice.draw(words, word_keys + np.uint64((n + 1) << 44)) for n in range(samples)]
@@ -317,17 +317,20 @@ def sample_texts(doc_ids: list[int | None], texts: list[str | None], lattice: La
     )
 
 
-def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES, seed: int = 17) -> DataFrame:
+def sample_segmentations(docs: DataFrame, path: str, samples: int = SAMPLES, seed: int = 17, number_copies: bool = False) -> DataFrame:
     """Up to ``samples`` distinct segmentations of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, ``sample`` (from 1, by falling perturbed score), piece ``ids``, their
     ``log_prob`` in the lattice, the ``perturbed_score`` and the probability of
     ``inclusion`` given the best score left out. A text with fewer segmentations gives all
     of them. A null or empty text has one, the empty one. The same id and text always give
-    the same samples.
+    the same samples, unless ``number_copies`` is set: then copies of a row are told apart,
+    at the price of a shuffle, and each gets samples of its own.
     """
     pieces = Pieces.load(path)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: sample_batches(batches, pieces, samples, seed), SCHEMA)
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    copy = F.row_number().over(same) - 1 if number_copies else F.lit(0)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select("doc_id", "text", copy.alias("copy")).mapInArrow(lambda batches: sample_batches(batches, pieces, samples, seed), SCHEMA)
 
 
 def decoded(ids: Column, path: str) -> Column:

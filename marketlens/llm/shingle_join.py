@@ -29,16 +29,17 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.columns import quoted, unused_name
 from marketlens.llm.components import components
-from marketlens.session import cut_lineage, new_run_dir
-from marketlens.sources.tables import read_table, read_written
+from marketlens.llm.stored import stored
+from marketlens.session import cut_lineage
+from marketlens.sources.tables import read_table
 
 PERCENT = 85
 WIDTH = 4
-MAX_KNOWN_WORDS = 150_000
+MAX_KNOWN_WORDS = 30_000
 FAMILIES = 6
 CELL = 512  # documents of a region that one task compares with as many others
 LEAF = 96
-HELD_DIGESTS = 1_000_000  # of one task before it packs them
+HELD_DIGESTS = 500_000
 BLOCK_BYTES = 40_000_000  # of text for each block of digests
 DIGEST_BITS = 40  # kept within a block; digests that only agree so far cost a comparison, not a result
 MARK_WORDS = 1 << 18  # of 64 bits
@@ -311,13 +312,6 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written as a compressed table in the shared folder and read back."""
-    place = new_run_dir(rows.sparkSession, "shingle-regions")
-    rows.write.parquet(place)
-    return read_written(rows.sparkSession, place, rows.schema)
-
-
 def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked within each region.
 
