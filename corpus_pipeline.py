@@ -2,7 +2,7 @@
 
 Each stage takes the documents that its predecessor kept, and is written as Parquet before
 the next one reads it, so a failed run can be looked into and lost executors cost at most
-the stage they worked on.
+the stage they worked on. An empty table passes through all stages and stays empty.
 """
 
 from __future__ import annotations
@@ -14,18 +14,34 @@ from marketlens.session import new_run_dir
 from marketlens.sources.tables import read_table, read_written
 
 
+BATCH_ROWS = 1_000
+
+
+def send_fewer_rows(spark: SparkSession) -> None:
+    """Let Python workers get at most ``BATCH_ROWS`` documents at once: they are long, and Spark's default is 10,000."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(name))
+    spark.conf.set(name, min(rows, BATCH_ROWS) if rows > 0 else BATCH_ROWS)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. A null text is judged as an empty one."""
+    send_fewer_rows(spark)
     return quality.keep_good(spark, docs, folder)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, the one with the largest id; a null text equals an empty one."""
+    send_fewer_rows(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles."""
+    """Keep one document of each group that shares most of its five-word shingles.
+
+    Documents without words are in no group, and all of them stay.
+    """
+    send_fewer_rows(spark)
     return shingle_join.drop_similar(docs, width=5, percent=80)
 
 
@@ -35,8 +51,9 @@ def mix_document_sources(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Two sampled segmentations of each text as piece ids."""
-    return segmentation.sample_segmentations(docs, segmentation.model_path())
+    """Two sampled segmentations of each text as piece ids; repeats of a document get different ones."""
+    send_fewer_rows(spark)
+    return segmentation.sample_segmentations(docs, segmentation.model_path(), number_copies=True)
 
 
 STAGES = [
