@@ -233,7 +233,7 @@ def test_strings_under_a_common_core_are_refiled(spark, monkeypatch):
 
 
 def test_copies_of_a_row_get_samples_of_their_own(spark):
-    docs = documents(spark, ["several longer words to cut into pieces"] * 6 + [None], [1] * 5 + [2, None])
+    docs = documents(spark, ["several longer words to cut into pieces " * 9] * 6 + [None], [1] * 5 + [2, None])
     path = segmentation.model_path()
     found = segmentation.sample_segmentations(docs, path, samples=1, number_copies=True).collect()
     assert len(found) == 7 and len({tuple(r.ids) for r in found if r.doc_id == 1}) == 5
