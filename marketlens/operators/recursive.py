@@ -27,11 +27,14 @@ Specs are ``(kind, params, name)``:
                                  100 when only L is 0, NULL when both are
 * ``("span_gain", n, name)``     G of ``rsi_span`` (span-smoothed gain), for one more step
 * ``("span_loss", n, name)``     L of ``rsi_span`` (span-smoothed loss)
+* ``("wilder_gain", n, name)``, ``("wilder_loss", n, name)``     the smoothed changes of ``rsi_zero``
+* ``("seeded_gain", n, name)``, ``("seeded_loss", n, name)``     those of ``rsi_sma``, NULL on rows <= n
 * ``("rsi_zero", n, name)``      Wilder (a = 1/n) from a zero seed, NULL on rows < n
 * ``("rsi_sma", n, name)``       Wilder seeded with the mean of changes 2..n+1,
                                  NULL on rows <= n, 50 when flat
 * ``("macd_line", (f, s, g), name)``    EMA_f - EMA_s, NULL on rows < s
 * ``("macd_signal", (f, s, g), name)``  EMA_g of the line seeded on row s, NULL on rows < s+g-1
+* ``("macd_signal_state", (f, s, g), name)``  the same from row s on, for one more step
 * ``("macd_hist", (f, s, g), name)``    line - signal, NULL on rows < s+g-1
 * ``("macd_main", (f, s), name)``       EMA_f - EMA_s from row 1
 * ``("macd_main_sma", (f, s, g), name)`` g-row simple mean of the main line
@@ -88,9 +91,9 @@ def _slowest_weights(kind: str, p) -> tuple[float, int]:
     """(smallest smoothing weight, longest plain window) of one spec."""
     if kind in ("ema", "rsi_span", "span_gain", "span_loss"):
         return 2.0 / (p + 1), 1
-    if kind in ("rsi_zero", "rsi_sma"):
+    if kind in ("rsi_zero", "rsi_sma", "wilder_gain", "wilder_loss", "seeded_gain", "seeded_loss"):
         return 1.0 / p, p + 1
-    if kind in ("macd_line", "macd_signal", "macd_hist", "macd_main", "macd_main_sma"):
+    if kind in ("macd_line", "macd_signal", "macd_signal_state", "macd_hist", "macd_main", "macd_main_sma"):
         weights = [2.0 / (n + 1) for n in p]
         return min(weights), (p[2] if kind == "macd_main_sma" else 1) + max(p)
     raise ValueError(f"unknown recurrence {kind!r}")
@@ -135,6 +138,13 @@ def compute_recurrences(close: np.ndarray, specs: Sequence[tuple],
             out[name] = _ema(gain, 2.0 / (p + 1))
         elif kind == "span_loss":
             out[name] = _ema(loss, 2.0 / (p + 1))
+        elif kind in ("wilder_gain", "wilder_loss"):
+            out[name] = _ema(gain if kind == "wilder_gain" else loss, 1.0 / p)
+        elif kind in ("seeded_gain", "seeded_loss"):
+            x = gain if kind == "seeded_gain" else loss
+            out[name] = np.full(n_rows, np.nan)
+            if n_rows > p:
+                out[name][p:] = _ema(np.concatenate([[x[1:p + 1].mean()], x[p + 1:]]), 1.0 / p)
         elif kind == "rsi_zero":
             a = 1.0 / p
             r = _rsi(_ema(gain, a), _ema(loss, a), 100.0)
@@ -147,7 +157,7 @@ def compute_recurrences(close: np.ndarray, specs: Sequence[tuple],
                 l_ = _ema(np.concatenate([[loss[1:p + 1].mean()], loss[p + 1:]]), a)
                 r[p:] = _rsi(g, l_, 50.0)
             out[name] = r
-        elif kind in ("macd_line", "macd_signal", "macd_hist"):
+        elif kind in ("macd_line", "macd_signal", "macd_signal_state", "macd_hist"):
             f, s, g = p
             line = ema(f) - ema(s)
             sig = np.full(n_rows, np.nan)
@@ -156,6 +166,8 @@ def compute_recurrences(close: np.ndarray, specs: Sequence[tuple],
             ready = rn >= s + g - 1
             if kind == "macd_line":
                 out[name] = np.where(rn >= s, line, np.nan)
+            elif kind == "macd_signal_state":
+                out[name] = sig
             elif kind == "macd_signal":
                 out[name] = np.where(ready, sig, np.nan)
             else:

@@ -18,6 +18,7 @@ from marketlens.functions.prices import round_to_digits
 from marketlens.functions.time import bar_end, period_start, trading_session
 from marketlens.operators import indicators as ind
 from marketlens.operators import rules
+from marketlens.operators.forming import forming_features, history_before, running_bars
 from marketlens.operators.positions import distinct_positions, holdings, snapshot_at
 from marketlens.operators.quotes import quote_lookup
 from marketlens.operators.recursive import with_recurrences
@@ -523,30 +524,39 @@ def once_per_bar_filter(entries: DataFrame, bar_keys, order_cols, marks: Column)
         .filter(F.col("_first_mark").isNull() | (at <= F.col("_first_mark"))).drop("_first_mark")
 
 
-def once_per_bar(spark: SparkSession, folder: str) -> DataFrame:
-    """Trend entries evaluated at every tick of the forming H1 bar, at most one marking entry per bar.
+def once_per_bar_entries(h1_bars: DataFrame, ticks: DataFrame, instruments: DataFrame,
+                         verdict_texts: DataFrame) -> DataFrame:
+    """Trend entries at every tick of the forming H1 bar, at most one marking entry per bar.
 
-    Each clean tick is equi-joined to the trend feature row of the H1 bar it
-    falls in and priced at its own bid; the news gate is the verdict current
-    at the tick. After the first evaluation whose entry marks the bar,
-    later ticks of that bar give no entries.
+    ``ticks`` (symbol, ts, seq, bid) are judged by what was known when they came: the bars
+    before theirs and the forming bar so far. They are priced at their own bid; the news
+    gate is the verdict current at the tick. After the first evaluation whose entry marks
+    the bar, later ticks of that bar give no entries. Periods without a stored bar give none.
     """
-    feats = trend_frame(numbered_bars(spark, folder, ("H1",)))
-    t = clean_ticks(spark, folder).select("symbol", "ts", "seq", "bid", period_start("ts", 3600).alias("time"))
-    inst = read_table(spark, folder, "instruments")
-    x = bars_with_topic(feats.join(t, ["symbol", "time"]), inst)
-    # verdicts are looked up for the tick times, not through the feature frame
-    tick_times = bars_with_topic(t.select("symbol", "ts"), inst)
-    x = with_verdict(x, read_table(spark, folder, "verdict_texts"), at="ts", probes=tick_times)
-    gated = x.filter((F.col("label") == "bullish") & (F.size(rules.trend_votes()) >= 2))
-    entries = gated.withColumn("s", rules.trend_entry(F.col("bid"))).filter(F.col("s").isNotNull())
-    entries = entries.withColumn("marks_bar", F.col("s.rule").isin(*MARKING_RULES))
-    kept = once_per_bar_filter(entries, KEY, ["ts", "seq"], F.col("marks_bar"))
+    before = history_before(h1_bars, SERIES)
+    running = running_bars(ticks.withColumn("time", period_start("ts", 3600)), ("symbol", "time"))
+    seen = running.join(before, ["symbol", "time"])
+    now = forming_features()
+    seen = seen.select(*KEY, "ts", "seq", "bid", "close", now["rsi_zero"].alias("rsi"), now["cci_20"].alias("cci"),
+                       *[now[name].alias(name) for name in ("hist", "sma_5", "sma_20", "resistance", "support")])
+    entries = seen.filter(F.size(rules.trend_votes()) >= 2).withColumn("s", rules.trend_entry(F.col("bid")))
+    # few ticks meet a rule; only those look up a verdict
+    entries = cut_lineage(entries.filter(F.col("s").isNotNull()).select(*KEY, "ts", "seq", "s"))
+    gated = with_verdict(bars_with_topic(entries, instruments), verdict_texts, at="ts").filter(F.col("label") == "bullish")
+    gated = gated.withColumn("marks_bar", F.col("s.rule").isin(*MARKING_RULES))
+    kept = once_per_bar_filter(gated, KEY, ["ts", "seq"], F.col("marks_bar"))
     return kept.select(*KEY, "ts", "seq", "s.rule", "s.side", "s.volume", "s.price",
                        F.lit(rules.DEFAULT_MAGIC).cast("bigint").alias("magic"),
                        F.lit(rules.DEFAULT_COMMENT).cast("string").alias("comment"), "marks_bar")
 
 
+def once_per_bar(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend entries of every stored tick, evaluated on the bar as it formed."""
+    bars = merged_bars(spark, folder).filter(F.col("timeframe") == "H1")
+    ticks = clean_ticks(spark, folder).select("symbol", "ts", "seq", "bid")
+    return once_per_bar_entries(bars, ticks, read_table(spark, folder, "instruments"), read_table(spark, folder, "verdict_texts"))
+
+
 def gold_trend_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Trend entries written to an intent table and read back."""
     return _written(spark, gold_trend_intents(read_inputs(spark, folder)), "gold_trend_signals", INTENT_COLUMNS)

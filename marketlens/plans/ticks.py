@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.time import TIMEFRAME_SECONDS, MICROS, period_start
+from marketlens.functions.time import TIMEFRAME_SECONDS, MICROS, period_start, timeframes_array
 from marketlens.plans.features import TREND_FEATURES_SQL
 from marketlens.operators import indicators as ind
+from marketlens.operators.forming import forming_features, history_before, running_bars
 from marketlens.operators.quotes import latest_quotes
 from marketlens.session import new_run_dir
 from marketlens.sources.tables import read_table, read_written
@@ -220,6 +221,30 @@ def forming_bar(spark: SparkSession, folder: str) -> DataFrame:
                     F.when(F.col("_n19") == 19, (F.col("_s19") + F.col("close")) / 20).alias("sma_20"))
 
 
+def ticks_by_timeframe(ticks: DataFrame) -> DataFrame:
+    """Each tick once per timeframe, with the start of the period that holds it as ``time``."""
+    tf = F.explode(timeframes_array())
+    return ticks.select("*", tf.alias("_tf")).select(
+        *ticks.columns, F.col("_tf.timeframe").alias("timeframe"),
+        period_start("ts", F.col("_tf.seconds").cast("bigint") * MICROS).alias("time"))
+
+
+def live_tick_features(spark: SparkSession, folder: str) -> DataFrame:
+    """All strategy indicators at every tick, with the unfinished bar as the newest row.
+
+    This is what a live strategy sees before a bar closes. Ticks are shuffled once, by bar;
+    the running bar, and the join with what earlier bars contribute, share that shuffle.
+    """
+    # copies of a tick don't change a bar's prices, so the bars need no clean tick table
+    bars = build_tick_bars(usable_quotes(spark, folder))
+    before = history_before(bars, ("symbol", "timeframe"))
+    ticks = ticks_by_timeframe(clean_ticks(spark, folder).select("seq", "symbol", "ts", "bid"))
+    running = running_bars(ticks, ("symbol", "timeframe", "time"))
+    seen = running.join(before, ["symbol", "timeframe", "time"])
+    return seen.select("seq", "timeframe", "symbol", "time", "close",
+                       *[c.alias(name) for name, c in forming_features().items()])
+
+
 # SQL statement of tick_indicator_chain: the trend feature statement run over the H1 bars built
 # from the clean ticks (given as the ``bars`` it reads, one series per symbol).
 TICK_CHAIN_SQL = f"""

@@ -15,26 +15,25 @@ from marketlens.sources.tables import read_table
 CLEAN_COLUMNS = ["seq", "symbol", "ts", "bid", "ask", "received_at"]
 
 
-# SQL of the clean tick table over the ``ticks`` view: the earliest delivery
-# of each tick id, kept when its quote is usable.
+# SQL of the clean tick table over the ``ticks`` view: each tick id that was
+# delivered with a usable quote, as that was first delivered.
 CLEAN_TICKS_SQL = """
-SELECT seq, symbol, ts, bid, ask, received_at FROM (
-  SELECT * FROM ticks QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1
-) WHERE bid IS NOT NULL AND ask IS NOT NULL AND bid > 0 AND ask >= bid
+SELECT seq, symbol, ts, bid, ask, received_at FROM ticks
+WHERE bid IS NOT NULL AND ask IS NOT NULL AND bid > 0 AND ask >= bid
+QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at) = 1
 """
 
 
 def _first_delivery(ticks: DataFrame) -> DataFrame:
-    """Collapse re-deliveries: one row per ``seq`` with its earliest arrival.
+    """Collapse re-deliveries: one row per ``seq``, the earliest with a usable quote.
 
+    A tick that never came with one keeps its earliest delivery.
     A hash aggregate on ``seq`` with map-side partial aggregation; ``seq`` is a
     tick id, so the shuffle is evenly spread whatever the symbol skew.
     """
-    return (ticks
-            .groupBy("seq")
-            .agg(F.min_by(F.struct("symbol", "ts", "bid", "ask"), "received_at").alias("q"),
-                 F.min("received_at").alias("received_at"))
-            .select("seq", "q.symbol", "q.ts", "q.bid", "q.ask", "received_at"))
+    delivery = F.struct("symbol", "ts", "bid", "ask", "received_at")
+    order = F.struct(quote_problem().isNotNull(), "received_at")
+    return ticks.groupBy("seq").agg(F.min_by(delivery, order).alias("q")).select("seq", "q.*")
 
 
 def quote_problem(bid="bid", ask="ask"):

@@ -85,3 +85,25 @@ def test_band_reversal_in_small_chunks_matches_one_pass(spark):
         have = sorted((r.bar_no, r.rule, r.volume) for r in got if r.series == series)
         assert have == want
         assert len(want) > 0
+
+
+def test_entries_see_nothing_of_later_ticks(spark):
+    """Made-up rising bars and one forming bar; a wild last tick must not change earlier entries."""
+    from marketlens.plans.strategies import once_per_bar_entries
+
+    start = 1_735_689_600  # a full hour
+    at = lambda seconds: F.timestamp_seconds(F.lit(start) + seconds)
+    price = lambda n: 100 + n * n / 2000
+    bars = spark.range(60).select(F.lit("srv").alias("server"), F.lit("UP").alias("symbol"), F.lit("H1").alias("timeframe"),
+                                  at(F.col("id") * 3600).alias("time"), price(F.col("id")).alias("open"), (price(F.col("id")) + 0.1).alias("high"),
+                                  (price(F.col("id")) - 0.1).alias("low"), (price(F.col("id")) + 0.05).alias("close"))
+    instruments = spark.createDataFrame([("UP", "gold")], "symbol string, topic string")
+    verdicts = spark.createDataFrame([(1, "gold", "黄金市场情绪分析结果:\n多")], "verdict_id long, topic string, text string").withColumn("as_of", at(F.lit(0)))
+
+    def entries(last_bid):
+        bids = [101.8, 101.9, 101.85, 101.9, last_bid]
+        ticks = spark.createDataFrame(list(enumerate(bids)), "seq long, bid double").select(F.lit("UP").alias("symbol"), at(59 * 3600 + F.col("seq") * 60).alias("ts"), "seq", "bid")
+        return sorted((r.seq, r.rule, r.price) for r in once_per_bar_entries(bars, ticks, instruments, verdicts).collect())
+
+    # the first entry marks the bar; a crash at its end would hide it from anyone who looked ahead
+    assert entries(101.9) == entries(1.0) == [(0, "support", 101.8)]
