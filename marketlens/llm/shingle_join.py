@@ -6,8 +6,9 @@ pairs:
 1. The hash space is cut so finely that two linked documents agree in some of the parts.
    Only documents that share a part's digest can link. Digests are made for a range of set
    sizes, and documents near the end of a range are replicated into the next.
-2. Documents that shared digests connect are a region, with the smallest as its pivot. Most
-   regions fit one task. The members of a larger one are measured against the pivot and
+2. Documents that shared digests connect are a region. Most regions fit one task. A larger
+   one is first divided anew: its members only stay together if they share some of their
+   rarest shingles. If it is still large, the members are measured against a pivot and
    dealt to rings around it: by the triangle inequality, links stay within a ring or lead
    to the next, and the innermost ring is linked through the pivot already.
 3. Within a task sets are joined recursively by further pivots, with documents near a
@@ -43,6 +44,7 @@ HELD_DIGESTS = 500_000
 BLOCK_BYTES = 40_000_000  # of text for each block of digests
 DIGEST_BITS = 40  # kept within a block; digests that only agree so far cost a comparison, not a result
 MARK_WORDS = 1 << 18  # of 64 bits
+BUCKET_BITS = 16  # of a shingle's hash, by which shingles are counted
 FOUND = ["doc_id", "n_shingles", "set_key", "pivot"]
 PACKED = ["block", *FOUND, "keys", "owners", "digests"]
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -312,6 +314,54 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(set_key, text) to (bucket, n): how many shingles of one task's texts fall into each bucket."""
+    hashes, counts = WordHashes(), np.zeros(1 << BUCKET_BITS, np.int64)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            counts += np.bincount(bucket(shingles(text, width, hashes)), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["bucket", "n"])
+
+
+def bucket(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def rare_shingles(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(set_key, text) to the set's rarest shingles, (shingle, set_key).
+
+    There are so many of them that no link is possible without one in common.
+    """
+    hashes = WordHashes()
+    for batch in batches:
+        rare, keys = [np.empty(0, np.uint64)], []
+        for key, text in zip(batch.column("set_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            found = shingles(text, width, hashes)
+            if len(found) and set_key(found) == key:
+                order = np.lexsort((found, counts[bucket(found)]))
+                rare.append(found[order[: len(found) + 1 + len(found) * -percent // 100]])
+                keys.append(np.full(len(rare[-1]), key))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rare).view(np.int64)), pa.array(np.concatenate([np.empty(0, np.int64), *keys]))], ["shingle", "set_key"])
+
+
+def rare_regions(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Finer regions (set_key, pivot, size) of ``members`` (set_key, text); sets without any partner are left out.
+
+    Passages that very many documents share tie unrelated ones together. In any one order of
+    all shingles, linked sets share one of their first few, so with the rarest first, common
+    passages tie nothing. Counts by bucket are enough for that order, and few enough for every task.
+    """
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for row in members.mapInArrow(lambda b: count_shingles(b, width), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        counts[row["bucket"]] = row["n"]
+    rare = stored(members.mapInArrow(lambda b: rare_shingles(b, width, percent, counts), "shingle long, set_key long"))
+    first = rare.groupBy("shingle").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first < last").drop("last")
+    links = rare.join(first, "shingle").where("set_key > first").select(F.col("set_key").alias("a"), F.col("first").alias("b")).distinct()
+    regions = stored(components(links).toDF("set_key", "pivot"))
+    return regions.join(regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("size")), "pivot")
+
+
 def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked within each region.
 
@@ -338,11 +388,15 @@ def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
     marked = texts.join(F.broadcast(marks), word == F.col("word")).where(F.getbit("bits", bit) == 1).select("doc_id", "text")
     chosen = marked.join(members, "doc_id").select("set_key", "pivot", "size", "text")
 
-    # one shuffle by region serves both the removal of repeated rows and the grouping
-    small = chosen.where(F.col("size") <= CELL).repartition("pivot").dropDuplicates(["pivot", "set_key", "text"])
-    small = small.select("pivot", "set_key", "text").groupBy("pivot").applyInArrow(join_cell, "a long, b long")
+    def join_small(rows: DataFrame) -> DataFrame:
+        # one shuffle by region serves both the removal of repeated rows and the grouping
+        rows = rows.where(F.col("size") <= CELL).repartition("pivot").dropDuplicates(["pivot", "set_key", "text"])
+        return rows.select("pivot", "set_key", "text").groupBy("pivot").applyInArrow(join_cell, "a long, b long")
 
-    large = stored(chosen.where(F.col("size") > CELL).select("set_key", "pivot", "text").distinct())
+    tied = stored(chosen.where(F.col("size") > CELL).select("set_key", "text").distinct())
+    finer = stored(tied.join(rare_regions(tied, width, percent), "set_key"))
+    small = join_small(chosen).union(join_small(finer))
+    large = finer.where(F.col("size") > CELL).select("set_key", "pivot", "text")
     pivots = large.where("set_key = pivot").select("pivot", F.col("text").alias("pivot_text"))
     measured = large.join(pivots, "pivot").select("set_key", "pivot", "text", "pivot_text")
     pairs = cut_lineage(measured.mapInArrow(lambda b: measure_pairs(b, width), "set_key long, pivot long, shared long, in_either long"))

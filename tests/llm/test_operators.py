@@ -238,3 +238,16 @@ def test_copies_of_a_row_get_samples_of_their_own(spark):
     found = segmentation.sample_segmentations(docs, path, samples=1, number_copies=True).collect()
     assert len(found) == 7 and len({tuple(r.ids) for r in found if r.doc_id == 1}) == 5
     assert len({tuple(r.ids) for r in segmentation.sample_segmentations(docs, path, samples=1).where("doc_id = 1").collect()}) == 1
+
+
+def test_large_regions_are_divided_by_rare_shingles(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "CELL", 3)
+    test_similar_groups_equal_brute_force(spark)
+    # texts with one long passage in common are no near copies of each other
+    rng, passage = random.Random(9), sentence(random.Random(1), 60)
+    texts = [f"{passage} {sentence(rng, 40)}" for _ in range(40)]
+    texts += [text + " end" for text in texts[:5]]
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_groups(documents(spark, texts)).collect()}
+    assert found == {i: i % 40 for i in range(45)}
+    members = spark.createDataFrame([(shingle_join.set_key(shingle_join.shingles(t, 4, shingle_join.WordHashes())), t) for t in texts], "set_key long, text string")
+    assert [r["size"] for r in shingle_join.rare_regions(members, 4, 85).collect()] == [2] * 10
