@@ -44,7 +44,7 @@ HELD_DIGESTS = 500_000
 BLOCK_BYTES = 40_000_000  # of text for each block of digests
 DIGEST_BITS = 40  # kept within a block; digests that only agree so far cost a comparison, not a result
 MARK_WORDS = 1 << 18  # of 64 bits
-BUCKET_BITS = 16  # of a shingle's hash, by which shingles are counted
+BUCKET_BITS = 20  # of a shingle's hash, by which shingles are counted
 FOUND = ["doc_id", "n_shingles", "set_key", "pivot"]
 PACKED = ["block", *FOUND, "keys", "owners", "digests"]
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -319,7 +319,7 @@ def count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
     hashes, counts = WordHashes(), np.zeros(1 << BUCKET_BITS, np.int64)
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            counts += np.bincount(bucket(shingles(text, width, hashes)), minlength=len(counts))
+            np.add.at(counts, bucket(shingles(text, width, hashes)), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["bucket", "n"])
 
@@ -353,8 +353,8 @@ def rare_regions(members: DataFrame, width: int, percent: int) -> DataFrame:
     passages tie nothing. Counts by bucket are enough for that order, and few enough for every task.
     """
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    for row in members.mapInArrow(lambda b: count_shingles(b, width), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        counts[row["bucket"]] = row["n"]
+    known = members.mapInArrow(lambda b: count_shingles(b, width), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts[known["bucket"].to_numpy()] = known["n"].to_numpy()
     rare = stored(members.mapInArrow(lambda b: rare_shingles(b, width, percent, counts), "shingle long, set_key long"))
     first = rare.groupBy("shingle").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first < last").drop("last")
     links = rare.join(first, "shingle").where("set_key > first").select(F.col("set_key").alias("a"), F.col("first").alias("b")).distinct()
