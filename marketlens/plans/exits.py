@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.prices import closing_side, side_of_type
 from marketlens.operators.positions import distinct_positions
 from marketlens.operators.quotes import quote_lookup
-from marketlens.sources.tables import read_table
+from marketlens.session import new_run_dir
+from marketlens.sources.tables import read_table, read_written
 from marketlens.sources.ticks import CLEAN_TICKS_SQL, usable_quotes
 
 CLOSE_COLUMNS = ["snapshot_ts", "ticket", "account", "symbol", "side", "volume", "reason", "comment"]
@@ -28,7 +29,7 @@ def close_orders(rows: DataFrame, *extra: str) -> DataFrame:
                        "volume", "reason", F.lit(CLOSE_COMMENT).alias("comment"), *extra)
 
 
-def money_screen(stop: float, target: Column | float, stop_scope: Column, target_scope: Column) -> Column:
+def money_screen(stop: Column | float, target: Column | float, stop_scope: Column, target_scope: Column) -> Column:
     """``stop`` / ``target`` reason for a row, NULL when neither applies (NULL profit never does)."""
     p = F.col("profit")
     tgt = target if isinstance(target, Column) else F.lit(float(target))
@@ -67,6 +68,21 @@ FROM (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY snapshot_t
 WHERE profit <= -100 OR (profit >= 30 AND comment = 'auto')
 """
 
+# SQL statement of strategy_exit_screen: the symbol screen with the stop of each symbol's asset class.
+STRATEGY_EXIT_SQL = """
+WITH d AS (
+  SELECT p.*, CASE WHEN asset_class = 'metal' THEN -20.0 WHEN asset_class IN ('crypto', 'energy') THEN -15.0
+                   ELSE -100.0 END::DOUBLE AS stop_used, 30.0::DOUBLE AS target_used
+  FROM (SELECT * FROM positions QUALIFY row_number() OVER (PARTITION BY snapshot_ts, ticket) = 1) p
+  LEFT JOIN instruments USING (symbol)
+)
+SELECT snapshot_ts, ticket, account, symbol,
+       CASE type WHEN 0 THEN 'sell' WHEN 1 THEN 'buy' END AS side, volume,
+       CASE WHEN profit <= stop_used THEN 'stop' ELSE 'target' END AS reason, 'Close order' AS comment,
+       stop_used, target_used
+FROM d WHERE profit <= stop_used OR (profit >= target_used AND comment = 'auto')
+"""
+
 # SQL statement of reentry_orders: a 0.02-lot order at the last bid for each position past the
 # symbol stop; buy for metals, the position's own side otherwise.
 REENTRY_SQL = f"""
@@ -85,8 +101,8 @@ LEFT JOIN instruments i USING (symbol)
 
 
 def portfolio_exit_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Close orders for every auto position that hit -15 or +5 in a snapshot."""
-    return screen_portfolio(read_table(spark, folder, "positions"))
+    """Close orders for every auto position that hit -15 or +5 in a snapshot, as a stored table."""
+    return stored_close_orders(spark, screen_portfolio(read_table(spark, folder, "positions")))
 
 
 def write_close_orders(orders: DataFrame, out_dir: str) -> str:
@@ -94,6 +110,11 @@ def write_close_orders(orders: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+def stored_close_orders(spark: SparkSession, orders: DataFrame) -> DataFrame:
+    """Writes ``orders`` as a new close order table in the shared folder and reads them from there."""
+    return read_written(spark, write_close_orders(orders, new_run_dir(spark, "close_orders")), orders.schema)
+
+
 def screen_symbols(positions: DataFrame, stop: float = -100.0, target: float = 30.0,
                    side: int | None = None, reentry: bool = False) -> DataFrame:
     """Per-symbol screen: the stop covers every position, the target only auto ones.
@@ -116,6 +137,40 @@ def symbol_exit_screen(spark: SparkSession, folder: str) -> DataFrame:
     return screen_symbols(read_table(spark, folder, "positions"))
 
 
+# Money stop of the strategy that trades each asset class; other symbols get the widest.
+CLASS_STOPS = {"metal": -20.0, "crypto": -15.0, "energy": -15.0}
+OTHER_STOP = -100.0
+STRATEGY_TARGET = 30.0
+
+
+def strategy_thresholds(instruments: DataFrame) -> DataFrame:
+    """``symbol, stop, target`` by the asset class of each instrument."""
+    stop = F.lit(OTHER_STOP)
+    for asset_class, amount in CLASS_STOPS.items():
+        stop = F.when(F.col("asset_class") == asset_class, amount).otherwise(stop)
+    return instruments.select("symbol", stop.alias("stop"), F.lit(STRATEGY_TARGET).alias("target"))
+
+
+def screen_strategies(positions: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The per-symbol screen in one pass, with each symbol's own stop and target.
+
+    ``thresholds`` has one row ``symbol, stop, target`` per symbol. A symbol without one, or with a
+    NULL in it, gets -100 and 30. The orders carry ``stop_used`` and ``target_used``.
+    """
+    own = thresholds.select("symbol", "stop", "target")
+    p = (distinct_positions(positions).join(own, "symbol", "left")
+         .withColumn("stop_used", F.coalesce("stop", F.lit(OTHER_STOP)))
+         .withColumn("target_used", F.coalesce("target", F.lit(STRATEGY_TARGET))))
+    reason = money_screen(F.col("stop_used"), F.col("target_used"), F.lit(True), is_auto())
+    return close_orders(p.withColumn("reason", reason).filter(F.col("reason").isNotNull()), "stop_used", "target_used")
+
+
+def strategy_exit_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Close orders of all positions, each symbol screened with its own strategy's stop and target."""
+    thresholds = strategy_thresholds(read_table(spark, folder, "instruments"))
+    return stored_close_orders(spark, screen_strategies(read_table(spark, folder, "positions"), thresholds))
+
+
 REENTRY_VOLUME = 0.02
 
 

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from marketlens.plans import bars, exits, features, news, strategies, ticks
+from marketlens.plans import backtest, bars, exits, features, news, strategies, ticks
 
 CASES = {
     "sma": (features.sma, features.SMA_SQL, ["server", "symbol", "timeframe", "time"]),
@@ -85,6 +85,10 @@ CASES = {
     "news_keyword_union": (news.news_keyword_union, news.NEWS_KEYWORD_SQL, ["run_id", "keyword_pos", "url"]),
     "indicator_panel": (features.indicator_panel, features.INDICATOR_PANEL_SQL,
                         ["server", "symbol", "timeframe", "time"]),
+    "bracket_backtest": (backtest.bracket_backtest, backtest.BRACKET_BACKTEST_SQL,
+                         ["strategy", "server", "symbol", "timeframe", "time"]),
+    "exit_threshold_sweep": (backtest.exit_threshold_sweep, backtest.EXIT_SWEEP_SQL, ["symbol", "stop_at", "target_at"]),
+    "strategy_exit_screen": (exits.strategy_exit_screen, exits.STRATEGY_EXIT_SQL, ["snapshot_ts", "ticket"]),
     "tick_indicator_chain": (ticks.tick_indicator_chain, ticks.TICK_CHAIN_SQL, ["symbol", "time"]),
 }
 TABLES = ["bars", "ticks", "positions", "instruments", "verdict_texts", "news_payloads"]
