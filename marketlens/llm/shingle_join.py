@@ -8,7 +8,8 @@ pairs:
    sizes, and documents near the end of a range are replicated into the next.
 2. Documents that shared digests connect are a region. Most regions fit one task. A larger
    one is first divided anew: its members only stay together if they share some of their
-   rarest shingles. If it is still large, the members are measured against a pivot and
+   rarest shingles, and if it is still large, only if short signatures of theirs allow a
+   link. What is large even then are near copies. Those are measured against a pivot and
    dealt to rings around it: by the triangle inequality, links stay within a ring or lead
    to the next, and the innermost ring is linked through the pivot already.
 3. Within a task sets are joined recursively by further pivots, with documents near a
@@ -40,6 +41,8 @@ MAX_KNOWN_WORDS = 30_000
 FAMILIES = 6
 CELL = 512  # documents of a region that one task compares with as many others
 LEAF = 96
+SIGNATURE_BITS = 2048
+SIGNED_CELL = 4096  # signatures that one task compares with as many others
 HELD_DIGESTS = 500_000
 BLOCK_BYTES = 40_000_000  # of text for each block of digests
 DIGEST_BITS = 40  # kept within a block; digests that only agree so far cost a comparison, not a result
@@ -358,10 +361,97 @@ def rare_regions(members: DataFrame, width: int, percent: int) -> DataFrame:
     rare = stored(members.mapInArrow(lambda b: rare_shingles(b, width, percent, counts), "shingle long, set_key long"))
     first = rare.groupBy("shingle").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first < last").drop("last")
     links = rare.join(first, "shingle").where("set_key > first").select(F.col("set_key").alias("a"), F.col("first").alias("b")).distinct()
+    return sized_regions(links)
+
+
+def sized_regions(links: DataFrame) -> DataFrame:
+    """set_key, pivot and size of the regions that ``links`` (a, b) connect."""
     regions = stored(components(links).toDF("set_key", "pivot"))
     return regions.join(regions.groupBy("pivot").agg(F.count(F.lit(1)).alias("size")), "pivot")
 
 
+def sign_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(set_key, pivot, text) to (set_key, pivot, n, signature): the size of each set, and for each
+    bucket of hashes whether it holds an odd number of shingles."""
+    hashes = WordHashes()
+    for batch in batches:
+        rows = []
+        for key, pivot, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found = shingles(text, width, hashes)
+            if set_key(found) == key:
+                odd = np.bincount((found % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
+                rows.append((key, pivot, len(found), np.packbits(odd.astype(bool)).tobytes()))
+        keys, pivots, sizes, signatures = zip(*rows, strict=True) if rows else [()] * 4
+        columns = [pa.array(x, pa.int64()) for x in (keys, pivots, sizes)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(signatures, pa.binary())], ["set_key", "pivot", "n", "signature"])
+
+
+def near_signatures(keys: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the number of one in its group, equal for all that possible links connect.
+
+    Signatures differ in no more buckets than the sets differ in shingles, so no link is missed.
+    ``sizes`` ascend.
+    """
+    root = np.arange(len(keys))
+    last = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    for i in range(len(keys)):
+        others = slice(i + 1, last[i])
+        differ = np.bitwise_count(signatures[others] ^ signatures[i]).sum(1, dtype=np.int64)
+        met = root[others][differ * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)]
+        if (met != root[i]).any():
+            met = np.unique(np.append(met, root[i]))
+            root[np.isin(root, met)] = met[0]
+    return root
+
+
+def signature_regions(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Finer regions (set_key, pivot, size) of ``members`` (set_key, pivot, text), by their signatures.
+
+    Only signatures travel, and only to sets of the same or the next range of sizes. Sets
+    without any partner are left out.
+    """
+
+    def join_signatures(table: pa.Table) -> pa.Table:
+        keys, sizes = table["set_key"].to_numpy(), table["n"].to_numpy()
+        keys, first = np.unique(keys, return_index=True)
+        order = first[np.argsort(sizes[first], kind="stable")]
+        keys, sizes = table["set_key"].to_numpy()[order], sizes[order]
+        signatures = np.frombuffer(b"".join(table["signature"].take(pa.array(order)).to_pylist()), np.uint64).reshape(len(order), -1)
+        root = near_signatures(keys, sizes, signatures, percent)
+        inner = root != np.arange(len(root))
+        return pa.table({"a": keys[inner], "b": keys[root[inner]]})
+
+    signed = stored(members.select("set_key", "pivot", "text").mapInArrow(lambda b: sign_sets(b, width), "set_key long, pivot long, n long, signature binary"))
+    ring = F.floor(F.log("n") / -math.log(percent / 100 - 1e-9)).cast("int") + 1
+    placed = meetings(signed.select("pivot", "set_key", ring.alias("ring")), SIGNED_CELL)
+    links = placed.join(signed.drop("pivot"), "set_key").groupBy("pivot", "one", "two").applyInArrow(join_signatures, "a long, b long")
+    return sized_regions(links)
+
+
+def meetings(ringed: DataFrame, capacity: int) -> DataFrame:
+    """Which cells of ``capacity`` members meet: pivot, set_key and the two cells, ``one`` and ``two``.
+
+    ``ringed`` (pivot, set_key, ring) deals the members of each region to rings. Members meet
+    those of their own ring and of the two beside it, except that ring 0 doesn't meet itself.
+    """
+    cells = ringed.groupBy("pivot", "ring").agg(F.ceil(F.count(F.lit(1)) / capacity).cast("int").alias("cells"))
+    after = cells.select("pivot", (F.col("ring") - 1).alias("ring"), F.col("cells").alias("cells_after"))
+    before = cells.select("pivot", (F.col("ring") + 1).alias("ring"), F.col("cells").alias("cells_before"))
+    counted = cells.join(after, ["pivot", "ring"], "left").join(before, ["pivot", "ring"], "left")
+
+    own = F.pmod(F.xxhash64("set_key"), F.col("cells")).cast("int")
+    cell = lambda ring, number: F.struct(ring.alias("ring"), number.alias("cell"))
+    every = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    me = cell(F.col("ring"), F.col("own"))
+    meets = F.concat(
+        F.when(F.col("ring") > 0, F.transform(every(F.col("cells")), lambda c: cell(F.col("ring"), c))).otherwise(F.array().cast("array<struct<ring:int,cell:int>>")),
+        F.transform(every(F.coalesce("cells_after", F.lit(0))), lambda c: cell(F.col("ring") + 1, c)),
+        F.transform(every(F.coalesce("cells_before", F.lit(0))), lambda c: cell(F.col("ring") - 1, c)),
+    )
+    placed = ringed.join(counted, ["pivot", "ring"]).withColumn("own", own).withColumn("other", F.explode(meets))
+    return placed.select("pivot", "set_key", F.least(me, F.col("other")).alias("one"), F.greatest(me, F.col("other")).alias("two"))
+
+
 def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked within each region.
 
@@ -394,9 +484,11 @@ def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
         return rows.select("pivot", "set_key", "text").groupBy("pivot").applyInArrow(join_cell, "a long, b long")
 
     tied = stored(chosen.where(F.col("size") > CELL).select("set_key", "text").distinct())
-    finer = stored(tied.join(rare_regions(tied, width, percent), "set_key"))
-    small = join_small(chosen).union(join_small(finer))
-    large = finer.where(F.col("size") > CELL).select("set_key", "pivot", "text")
+    finer = stored(rare_regions(tied, width, percent))
+    finest = stored(signature_regions(tied.join(finer.where(F.col("size") > CELL), "set_key"), width, percent))
+    divided = tied.join(finer.where(F.col("size") <= CELL).unionByName(finest), "set_key")
+    small = join_small(chosen).union(join_small(divided))
+    large = stored(divided.where(F.col("size") > CELL).select("set_key", "pivot", "text"))
     pivots = large.where("set_key = pivot").select("pivot", F.col("text").alias("pivot_text"))
     measured = large.join(pivots, "pivot").select("set_key", "pivot", "text", "pivot_text")
     pairs = cut_lineage(measured.mapInArrow(lambda b: measure_pairs(b, width), "set_key long, pivot long, shared long, in_either long"))
@@ -405,24 +497,8 @@ def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
     # rings around the pivot: links only connect a ring with itself and the next
     ring = F.when(linked, 0).otherwise(1 + F.floor((1 - F.col("shared") / F.col("in_either") - reach) / (reach + 1e-6)).cast("int"))
     ringed = pairs.select("pivot", "set_key", F.greatest(ring, F.lit(0)).alias("ring"))
-    cells = ringed.groupBy("pivot", "ring").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("cells"))
-    after = cells.select("pivot", (F.col("ring") - 1).alias("ring"), F.col("cells").alias("cells_after"))
-    before = cells.select("pivot", (F.col("ring") + 1).alias("ring"), F.col("cells").alias("cells_before"))
-    counted = cells.join(after, ["pivot", "ring"], "left").join(before, ["pivot", "ring"], "left")
-
-    # a member meets its own ring's cells, and those of the rings beside it; the innermost ring is linked already
-    own = F.pmod(F.xxhash64("set_key"), F.col("cells")).cast("int")
-    cell = lambda ring, number: F.struct(ring.alias("ring"), number.alias("cell"))
-    every = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    me = cell(F.col("ring"), F.col("own"))
-    meets = F.concat(
-        F.when(F.col("ring") > 0, F.transform(every(F.col("cells")), lambda c: cell(F.col("ring"), c))).otherwise(F.array().cast("array<struct<ring:int,cell:int>>")),
-        F.transform(every(F.coalesce("cells_after", F.lit(0))), lambda c: cell(F.col("ring") + 1, c)),
-        F.transform(every(F.coalesce("cells_before", F.lit(0))), lambda c: cell(F.col("ring") - 1, c)),
-    )
-    placed = ringed.join(counted, ["pivot", "ring"]).withColumn("own", own).withColumn("other", F.explode(meets))
-    placed = placed.select("pivot", "set_key", F.least(me, F.col("other")).alias("one"), F.greatest(me, F.col("other")).alias("two"))
-
+    # the innermost ring is linked already
+    placed = meetings(ringed, CELL)
     found = placed.join(large.select("set_key", "text"), "set_key").groupBy("pivot", "one", "two").applyInArrow(join_cell, "a long, b long")
     to_pivot = pairs.where(linked).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     return small.union(to_pivot).union(found)

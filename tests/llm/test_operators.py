@@ -240,8 +240,24 @@ def test_copies_of_a_row_get_samples_of_their_own(spark):
     assert len({tuple(r.ids) for r in segmentation.sample_segmentations(docs, path, samples=1).where("doc_id = 1").collect()}) == 1
 
 
+def test_signatures_miss_no_link_and_part_what_only_shares_a_passage():
+    draw = np.random.default_rng(8)
+    passage = draw.integers(0, 2**64, 200, dtype=np.uint64)
+    sets = []
+    for size in draw.integers(150, 250, 60):
+        one = np.unique(np.append(passage, draw.integers(0, 2**64, size, dtype=np.uint64)))
+        sets += [one, one[len(one) * 14 // 100 :]]
+    sets.sort(key=len)
+    sizes = np.array([len(s) for s in sets])
+    odd = [np.bincount((s % np.uint64(2048)).astype(int), minlength=2048) % 2 for s in sets]
+    signatures = np.packbits(np.array(odd, bool), axis=1).view(np.uint64)
+    found = shingle_join.near_signatures(np.arange(120), sizes, signatures, 85)
+    assert (found == shingle_join.join_sets(sets, 85)).all() and len(set(found)) == 60
+
+
 def test_large_regions_are_divided_by_rare_shingles(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "CELL", 3)
+    monkeypatch.setattr(shingle_join, "SIGNED_CELL", 2)
     test_similar_groups_equal_brute_force(spark)
     # texts with one long passage in common are no near copies of each other
     rng, passage = random.Random(9), sentence(random.Random(1), 60)
