@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -201,6 +202,29 @@ def test_furniture_names_keep_the_article():
     assert main_text.main_text(f"<body><div><p>Short, but the article.</p></div>{comments}</body>") == "Short, but the article."
 
 
+@pytest.mark.parametrize("name", ["reader-comments", "user-comments", "discussion", "sponsored-content", "google-ads", "cookie-policy-notice"])
+def test_furniture_under_longer_names_goes(name):
+    text, other = "<p>A long, plain line of text, with commas.</p>" * 4, f'<div class="{name}"><p>Something else, said by others.</p></div>'
+    want = "\n".join(["A long, plain line of text, with commas."] * 4)
+    for page in (f"<article>{text}{other}</article>", f"<article>{text}</article>{other}", f"<div>{text}</div>{other}"):
+        assert main_text.main_text(page) == want
+
+
+def test_pages_in_a_form_and_formulas_keep_their_text():
+    text = "<p>Where <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds, the line goes on.</p>"
+    search = "<form><p>Search this site</p></form>"
+    line = "Where x=2 holds, the line goes on."
+    assert main_text.main_text(f"<body><form action=x><div>{text * 3}</div></form></body>") == "\n".join([line] * 3)
+    assert main_text.main_text(f"<body>{search}<div>{text * 3}{search}</div></body>") == "\n".join([line] * 3)
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for tag in ("b", "div", "span", "li"):
+        began = time.process_time()
+        assert main_text.main_text(f"<{tag}>word " * 50_000).split() == ["word"] * 50_000
+        assert time.process_time() - began < 10
+
+
 def test_text_beside_the_best_container_is_kept():
     lines = [f"Line {i} has words, more words, and commas, for its score." for i in range(5)]
     body = "".join(f"<p>{line}</p>" for line in lines)
