@@ -64,6 +64,23 @@ def quote_lookup(probes: DataFrame, ticks: DataFrame, probe_time: str, direction
     return res.select("symbol", probe_time, *[F.col(f"q.{c}").alias(prefix + c) for c in QUOTE])
 
 
+def quote_at(probes: DataFrame, ticks: DataFrame, probe_time: str, prefix: str = "q_") -> DataFrame:
+    """The latest tick with ``ts <= t`` of each distinct ``(symbol, t)``, at any time, whole minute or not.
+
+    The ticks of the probe's own minute are searched one by one, all earlier ones by minute.
+    Probes without a tick give no row. Columns as in ``quote_lookup``.
+    """
+    minute = lambda t: F.timestamp_micros(F.unix_micros(t) - F.pmod(F.unix_micros(t), F.lit(GRANULE_SECONDS * MICROS)))
+    asked = probes.select("symbol", probe_time).distinct().withColumn("_minute", minute(probe_time))
+    within = (asked.join(ticks.select("symbol", *QUOTE).withColumn("_minute", minute("ts")), ["symbol", "_minute"])
+              .filter(F.col("ts") <= F.col(probe_time)).groupBy("symbol", probe_time)
+              .agg(F.max_by(F.struct(*QUOTE), F.struct("ts", "seq")).alias("_own")))
+    earlier = quote_lookup(asked, ticks, "_minute", "backward", prefix="_")
+    found = (asked.join(within, ["symbol", probe_time], "left").join(earlier, ["symbol", "_minute"], "left")
+             .withColumn("q", F.coalesce("_own", F.when(F.col("_ts").isNotNull(), F.struct(*[F.col(f"_{c}").alias(c) for c in QUOTE])))))
+    return found.filter(F.col("q").isNotNull()).select("symbol", probe_time, *[F.col(f"q.{c}").alias(prefix + c) for c in QUOTE])
+
+
 def latest_quotes(ticks: DataFrame) -> DataFrame:
     """Newest tick per symbol by ``(ts, seq)``: ``symbol, ts, seq, bid, ask``."""
     return (ticks.groupBy("symbol")

@@ -9,6 +9,8 @@ an ``error`` column instead of failing the job.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -28,9 +30,11 @@ BULLISH_TERMS = ["rally", "rallies", "gain", "gains", "surge", "rise", "rises",
 BEARISH_TERMS = ["fall", "falls", "drop", "drops", "slump", "decline", "down", "bearish", "lower", "selloff",
                  "下跌", "走低", "利空", "看跌", "回落", "下滑", "空"]
 
+_WORD = re.compile("[a-z]+")
+
 
 class LexiconScorer:
-    """Deterministic stand-in for a language model: bullish minus bearish term counts.
+    """Deterministic stand-in for a language model: bullish minus bearish term counts, whole words only.
 
     Returns ``"<word>: <reason>"`` where word is 多, 空 or 中性. It claims no
     predictive quality; it keeps the pipeline runnable without a model.
@@ -42,8 +46,9 @@ class LexiconScorer:
 
     def _one(self, text: str) -> str:
         low = (text or "").lower()
-        up = sum(low.count(t) for t in self.bullish)
-        dn = sum(low.count(t) for t in self.bearish)
+        words = Counter(_WORD.findall(low))
+        # Chinese is written without spaces, so its terms are looked for anywhere
+        up, dn = (sum(words[t] if t.isascii() else low.count(t) for t in terms) for terms in (self.bullish, self.bearish))
         word = STANCE_WORDS["bullish"] if up > dn else STANCE_WORDS["bearish"] if dn > up else STANCE_WORDS["neutral"]
         return f"{word}: {up} bullish and {dn} bearish terms"
 

@@ -28,8 +28,12 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     A usable body is valid JSON that is an array of items or an object whose
     ``result.newslist`` is an array. Parsing uses the VARIANT type, so JSON
     escapes are decoded once and malformed text gives NULL instead of failing.
+    The parser stops after the first value, so the body is parsed within an array
+    and within an object: whatever follows that value spoils one of them.
     """
-    v = F.try_parse_json(F.col("body"))
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    closed = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull()
+    v = F.when((F.size(alone) == 1) & closed, F.get(alone, F.lit(0)))
     items = F.coalesce(F.try_variant_get(v, "$", "array<variant>"),
                        F.try_variant_get(v, "$.result.newslist", "array<variant>"))
     reason = F.when(v.isNull(), F.lit("not_json")).when(items.isNull(), F.lit("no_item_list"))

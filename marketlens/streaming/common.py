@@ -84,7 +84,8 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     """Process everything the stream holds now in micro-batches, then stop.
 
     Uses the ``availableNow`` trigger: the same query can be started again
-    later from ``checkpoint`` and continues exactly where it stopped.
+    later from ``checkpoint`` and continues exactly where it stopped. A stream
+    that isn't done after ``timeout_s`` seconds is stopped with a ``TimeoutError``.
     """
     writer = stream.writeStream
     if name:
@@ -94,7 +95,10 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
          .trigger(availableNow=True)
          .start())
     q.awaitTermination(timeout_s)
-    if q.isActive:
+    late = q.isActive
+    if late:
         q.stop()
     if q.exception() is not None:
         raise q.exception()
+    if late:
+        raise TimeoutError(f"stream not caught up after {timeout_s} seconds")

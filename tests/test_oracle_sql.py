@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from marketlens.plans import backtest, bars, exits, features, news, strategies, ticks
+from marketlens.plans import backtest, bars, exits, features, news, replay, strategies, ticks
 
 CASES = {
     "sma": (features.sma, features.SMA_SQL, ["server", "symbol", "timeframe", "time"]),
@@ -88,6 +88,9 @@ CASES = {
     "bracket_backtest": (backtest.bracket_backtest, backtest.BRACKET_BACKTEST_SQL,
                          ["strategy", "server", "symbol", "timeframe", "time"]),
     "exit_threshold_sweep": (backtest.exit_threshold_sweep, backtest.EXIT_SWEEP_SQL, ["symbol", "stop_at", "target_at"]),
+    "session_order_replay": (replay.session_order_replay, replay.SESSION_REPLAY_SQL,
+                             ["strategy", "order_time", "server", "symbol", "timeframe", "ticket", "rule"]),
+    "verdict_price_response": (replay.verdict_price_response, replay.VERDICT_RESPONSE_SQL, ["topic", "label"]),
     "strategy_exit_screen": (exits.strategy_exit_screen, exits.STRATEGY_EXIT_SQL, ["snapshot_ts", "ticket"]),
     "tick_indicator_chain": (ticks.tick_indicator_chain, ticks.TICK_CHAIN_SQL, ["symbol", "time"]),
 }
