@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.html import boilerplate_text, main_content, ok_pages, paragraphs, repaired_html
 from marketlens.operators.sentiment import Scorer, score, verdict_text
-from marketlens.session import new_run_dir
+from marketlens.session import cut_lineage, new_run_dir, path_exists, shared_root
 from marketlens.sources.news import (
     ITEM_COLUMNS, export_snapshots, ingest_payloads, keyword_union, news_items, read_snapshots,
     recent_items, write_news_items,
 )
 from marketlens.sources.tables import read_table, read_written
-from marketlens.sources.verdicts import current_labels, verdict_history, write_verdict_history
+from marketlens.sources.verdicts import current_labels, verdict_history, verdict_label, write_verdict_history
 
 BATCH_SIZE = 5
 BODY_CHARS = 600
@@ -182,44 +182,57 @@ def scoring_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring levels
 
-def article_scores(prompts: DataFrame, scorer: Scorer | None = None) -> DataFrame:
-    """Per article: ``response, stance, error`` from the scorer."""
-    return score(prompts.select("payload_id", "item_pos", "run_id", "batch_no", "pos", "title", "prompt"),
-                 "prompt", scorer)
+RUN, RUN_TOPIC = ("run_id",), ("run_id", "topic")
 
 
-def batch_scores(articles: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+def _question(text: Column, keys: tuple[str, ...]) -> Column:
+    """What the scorer is asked; it names the topic where verdicts are made for each topic."""
+    return F.concat(F.lit("Likely effect on: "), F.col("topic"), F.lit("\n"), text) if "topic" in keys else text
+
+
+def article_scores(prompts: DataFrame, scorer: Scorer | None = None, keys: tuple[str, ...] = RUN) -> DataFrame:
+    """Per article: ``response, stance, error`` from the scorer.
+
+    ``keys`` name what one overall verdict is for, here and in the next two levels: a run, or a
+    run and a topic.
+    """
+    asked = prompts.withColumn("prompt", _question(F.col("prompt"), keys))
+    return score(asked.select("payload_id", "item_pos", *keys, "batch_no", "pos", "title", "prompt"), "prompt", scorer)
+
+
+def batch_scores(articles: DataFrame, scorer: Scorer | None = None, keys: tuple[str, ...] = RUN) -> DataFrame:
     """Per batch: titles and article results joined in order, then summarised.
 
     Batches with no successfully scored article drop out, as do batches whose
     summary call fails.
     """
     ok = articles.filter(F.col("error").isNull() & F.col("response").isNotNull())
-    per = (ok.groupBy("run_id", "batch_no")
+    per = (ok.groupBy(*keys, "batch_no")
            .agg(F.sort_array(F.collect_list(F.struct("pos", F.concat_ws("\n", "title", "response").alias("t"))))
                 .alias("xs"), F.count(F.lit(1)).alias("n_articles"))
-           .select("run_id", "batch_no", "n_articles",
-                   F.array_join(F.transform("xs", lambda x: x["t"]), "\n\n").alias("batch_text")))
+           .select(*keys, "batch_no", "n_articles",
+                   _question(F.array_join(F.transform("xs", lambda x: x["t"]), "\n\n"), keys).alias("batch_text")))
     scored = score(per, "batch_text", scorer)
     return scored.filter(F.col("error").isNull()).select(
-        "run_id", "batch_no", "n_articles", "batch_text", F.col("response").alias("summary"), "stance")
+        *keys, "batch_no", "n_articles", "batch_text", F.col("response").alias("summary"), "stance")
 
 
-def overall_scores(batches: DataFrame, runs: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+def overall_scores(batches: DataFrame, runs: DataFrame, scorer: Scorer | None = None,
+                   keys: tuple[str, ...] = RUN) -> DataFrame:
     """Per run: batch summaries reduced to one verdict, or a status when there are none.
 
-    ``runs`` lists every run (``run_id, as_of``), so a run with no summary still
+    ``runs`` lists every run (``keys, as_of``), so a run with no summary still
     gets a row with status ``no_summaries``.
     """
-    per = (batches.groupBy("run_id")
+    per = (batches.groupBy(*keys)
            .agg(F.sort_array(F.collect_list(F.struct("batch_no", "summary"))).alias("xs"))
-           .select("run_id", F.array_join(F.transform("xs", lambda x: x["summary"]), "\n\n").alias("summaries")))
+           .select(*keys, _question(F.array_join(F.transform("xs", lambda x: x["summary"]), "\n\n"), keys).alias("summaries")))
     scored = score(per, "summaries", scorer)
-    j = runs.join(scored, "run_id", "left")
+    j = runs.join(scored, list(keys), "left")
     status = (F.when(F.col("summaries").isNull(), F.lit("no_summaries"))
               .when(F.col("error").isNotNull(), F.lit("failed"))
               .otherwise(F.lit("ok")))
-    return j.select("run_id", "as_of", F.col("response").alias("overall"), "stance", "error",
+    return j.select(*keys, "as_of", F.col("response").alias("overall"), "stance", "error",
                     status.alias("status"))
 
 
@@ -267,6 +280,49 @@ def news_sentiment_verdicts(spark: SparkSession, folder: str, scorer: Scorer | N
     return read_written(spark, out, v.schema).select("topic", "run_id", "as_of", "text", "status", "stance")
 
 
+TOPIC_VERDICT_COLUMNS = ["run_id", "topic", "as_of", "n_articles", "n_batches", "label", "text"]
+
+
+def topic_verdicts(prompts: DataFrame, runs: DataFrame, topics: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+    """One verdict for every run (``run_id, as_of``) and topic, from the run's ``prompts``.
+
+    Every article is judged once for each topic, so the scorer is asked as often as that. A failed
+    article or batch loses only itself. Where no verdict comes about, the label is ``unknown``
+    and the text says why.
+    """
+    counts = prompts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_articles"), F.count_distinct("batch_no").alias("n_batches"))
+    # the product of runs and topics is the result itself; articles then join it by their run
+    asked = cut_lineage(runs.crossJoin(topics.select("topic").filter(F.col("topic").isNotNull()).distinct()))
+    articles = article_scores(prompts.join(asked.select(*RUN_TOPIC), "run_id"), scorer, RUN_TOPIC)
+    overall = overall_scores(batch_scores(articles, scorer, RUN_TOPIC), asked, scorer, RUN_TOPIC)
+    given = (F.col("status") == "ok") & F.col("overall").isNotNull()
+    why = F.when(F.col("n_articles").isNull(), "no articles").when(F.col("status") == "no_summaries", "no summaries").otherwise("the last call failed")
+    return (overall.join(counts, "run_id", "left")
+            .withColumn("label", F.when(given, verdict_label(F.col("overall"))).otherwise(F.lit("unknown")))
+            .withColumn("text", F.when(given, F.col("overall")).otherwise(F.concat(F.lit("no verdict: "), why)))
+            .fillna(0, ["n_articles", "n_batches"]).select(*TOPIC_VERDICT_COLUMNS))
+
+
+def append_verdicts(spark: SparkSession, verdicts: DataFrame, path: str) -> None:
+    """Add the ``verdicts`` of runs and topics that the history at ``path`` doesn't hold yet."""
+    if path_exists(spark, path):
+        verdicts = verdicts.join(read_written(spark, path, verdicts.schema).select(*RUN_TOPIC), list(RUN_TOPIC), "left_anti")
+    verdicts.write.mode("append").parquet(path)
+
+
+def topic_news_verdicts(spark: SparkSession, folder: str, scorer: Scorer | None = None,
+                        history_path: str | None = None) -> DataFrame:
+    """A verdict of every run for every instrument topic, also added to a history that stays between calls.
+
+    The history is kept at ``history_path``, by default in the shared folder. It keeps the first
+    verdict of each run and topic.
+    """
+    prompts = cut_lineage(scoring_prompts(with_batches(enriched_news(spark, folder))))
+    verdicts = cut_lineage(topic_verdicts(prompts, _runs(spark, folder), read_table(spark, folder, "instruments"), scorer))
+    append_verdicts(spark, verdicts, history_path or f"{shared_root(spark)}/marketlens/topic_verdicts")
+    return verdicts
+
+
 # ---------------------------------------------------------------- verdict store, snapshots
 
 HISTORY_COLUMNS = ["verdict_id", "topic", "valid_from", "valid_to", "label", "text"]

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 
 from marketlens.operators.quotes import quote_at
+from marketlens.plans.news import append_verdicts, topic_verdicts
 from marketlens.operators.sentiment import LexiconScorer
 from marketlens.sources.news import classify_payloads
 
@@ -31,3 +32,29 @@ def test_quote_at_any_time(spark):
     probes = spark.createDataFrame([("A", at(s)) for s in (9, 10, 30, 60, 61, 399, 400, 90_000)] + [("B", at(9))], "symbol string, t timestamp")
     got = sorted((r.t.timestamp() - at(0).timestamp(), r.q_seq) for r in quote_at(probes, ticks, "t").collect())
     assert got == [(10, 0), (30, 2), (60, 4), (61, 4), (399, 4), (400, 5), (90_000, 5)]
+
+
+def test_every_run_and_topic_has_a_verdict(spark, tmp_path):
+    def scorer(questions):
+        """Answers long for gold and short for oil, and fails on one article and on all that concerns gas."""
+        if any("broken" in q and "Title" in q or "on: gas" in q for q in questions):
+            raise ValueError("made-up failure")
+        return questions.map(lambda q: "多" if q.startswith("Likely effect on: gold\n") else "空" if q.startswith("Likely effect on: oil\n") else "?")
+
+    prompts = [(1, n, "r1", n // 5, n, f"t{n}", f"Title: {'broken' if n == 2 else n}") for n in range(6)] + [(2, 0, "r2", 0, 0, "x", "Title: broken")]
+    prompts = spark.createDataFrame(prompts, "payload_id long, item_pos long, run_id string, batch_no long, pos long, title string, prompt string")
+    runs = spark.createDataFrame([(r, dt.datetime(2024, 1, 1)) for r in ("r1", "r2", "r3")], "run_id string, as_of timestamp")
+    topics = spark.createDataFrame([("gold",), ("gold",), ("oil",), ("gas",), (None,)], "topic string")
+    verdicts = topic_verdicts(prompts, runs, topics, scorer)
+    got = {(r.run_id, r.topic): (r.n_articles, r.n_batches, r.label, r.text) for r in verdicts.collect()}
+    want = {("r1", "gold"): (6, 2, "bullish", "多"), ("r1", "oil"): (6, 2, "bearish", "空"), ("r1", "gas"): (6, 2, "unknown", "no verdict: no summaries")}
+    for topic in ("gold", "oil", "gas"):
+        want["r2", topic] = (1, 1, "unknown", "no verdict: no summaries")
+        want["r3", topic] = (0, 0, "unknown", "no verdict: no articles")
+    assert got == want
+
+    history = str(tmp_path / "history")
+    append_verdicts(spark, verdicts.filter("run_id = 'r1'"), history)
+    for _ in range(2):
+        append_verdicts(spark, verdicts, history)
+        assert sorted((r.run_id, r.topic) for r in spark.read.parquet(history).collect()) == sorted(want)
