@@ -164,8 +164,9 @@ class TickBarStream:
         """Process all ticks the stream holds now; optionally close the open bars after."""
         distinct = (tick_stream.select("seq", "symbol", "ts", "bid", "ask", "received_at")
                     .withWatermark("received_at", redelivery_horizon)
-                    .dropDuplicatesWithinWatermark(["seq"])
-                    .filter(quote_problem().isNull()))
+                    # a damaged delivery must not stand in for a good one of the same tick
+                    .filter(quote_problem().isNull())
+                    .dropDuplicatesWithinWatermark(["seq"]))
         run_until_caught_up(distinct, self.process, self.checkpoint, None, timeout_s)
         if flush_at_end:
             self.flush()
