@@ -36,28 +36,30 @@ def history_before(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     series = ind.series_window(keys)
     last = lambda n: series.rowsBetween(-n, -1)
-    rows = ind.with_row_number(bars.select(*keys, "time", "open", "high", "low", "close"), keys)
-    rows = rows.select("*", ind.typical_price().alias("typical"), ind.true_range_col(keys).alias("range"),
-                       *[c.alias(name) for name, c in ind.gain_loss_cols(keys).items()])
-    frames = rows.select(
-        *keys, "time", "rn", "close",
-        F.lag("close").over(series).alias("last_close"),
-        F.sum("close").over(last(4)).alias("closes_4"), F.sum("close").over(last(FRAME - 1)).alias("closes"),
-        F.collect_list("close").over(last(FRAME - 1)).alias("close_list"),
-        F.collect_list("typical").over(last(FRAME - 1)).alias("typical_list"),
-        F.max("high").over(last(FRAME - 1)).alias("highest"), F.min("low").over(last(FRAME - 1)).alias("lowest"),
-        F.sum("range").over(last(ATR_ROWS - 1)).alias("ranges"),
-        F.sum(F.abs(F.col("close") - F.col("open"))).over(last(FRAME - 1)).alias("bodies"),
-        F.sum("gain").over(last(RSI_ROWS - 1)).alias("gains"), F.sum("loss").over(last(RSI_ROWS - 1)).alias("losses"),
-    )
     specs = [("ema", MACD[0], "ema_fast"), ("ema", MACD[1], "ema_slow"), ("macd_signal_state", MACD, "signal"),
              ("wilder_gain", RSI_ROWS, "zero_gain"), ("wilder_loss", RSI_ROWS, "zero_loss"),
              ("seeded_gain", RSI_ROWS, "mean_gain"), ("seeded_loss", RSI_ROWS, "mean_loss")]
-    stepped = with_recurrences(frames, specs, keys=keys)
-    states = [F.lag(name).over(series).alias(name) for name in SMOOTHED]
-    kept = [c for c in frames.columns if c not in (*keys, "time", "close")]
-    stepped = stepped.select(*keys, "time", *kept, *states)
-    return stepped.select(*keys, "time", F.struct(*kept, *SMOOTHED).alias("before"))
+    # the smoothers run before any frame is collected: lists are slow to hand to Python
+    rows = with_recurrences(bars.select(*keys, "time", "open", "high", "low", "close"), specs, keys=keys)
+    rows = ind.with_row_number(rows, keys)
+    rows = rows.select("*", ind.typical_price().alias("typical"), ind.true_range_col(keys).alias("range"),
+                       *[c.alias(name) for name, c in ind.gain_loss_cols(keys).items()])
+    frame = last(FRAME - 1)
+    before = {
+        "rn": F.col("rn"), "last_close": F.lag("close").over(series),
+        "closes_4": F.sum("close").over(last(4)), "closes": F.sum("close").over(frame),
+        "n_closes": F.count("close").over(frame), "close_variance": F.var_pop("close").over(frame),
+        "max_close": F.max("close").over(frame), "min_close": F.min("close").over(frame),
+        "typicals": F.sum("typical").over(frame), "typical_list": F.collect_list("typical").over(frame),
+        "max_typical": F.max("typical").over(frame), "min_typical": F.min("typical").over(frame),
+        "highest": F.max("high").over(frame), "lowest": F.min("low").over(frame),
+        "ranges": F.sum("range").over(last(ATR_ROWS - 1)),
+        "bodies": F.sum(F.abs(F.col("close") - F.col("open"))).over(frame),
+        "gains": F.sum("gain").over(last(RSI_ROWS - 1)), "losses": F.sum("loss").over(last(RSI_ROWS - 1)),
+        **{name: F.lag(name).over(series) for name in SMOOTHED},
+    }
+    named = rows.select(*keys, "time", *[c.alias(f"_{name}") for name, c in before.items()])
+    return named.select(*keys, "time", F.struct(*[F.col(f"_{name}").alias(name) for name in before]).alias("before"))
 
 
 def running_bars(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,8 +78,20 @@ def _rsi(gain: Column, loss: Column, both_zero: float) -> Column:
             .when(gain > 0, F.lit(100.0)).otherwise(F.lit(both_zero)))
 
 
+def with_typical_mean(seen: DataFrame) -> DataFrame:
+    """Adds the forming bar's ``typical`` price and ``typical_mean``, that of its frame.
+
+    As columns they are worked out once a row, not once for each bar of the frame.
+    """
+    seen = seen.withColumn("typical", (F.col("high") + F.col("low") + F.col("close")) / 3)
+    return seen.withColumn("typical_mean", (F.col("before.typicals") + F.col("typical")) / FRAME)
+
+
 def forming_features() -> dict[str, Column]:
-    """Every indicator of the bar that open, high, low and close describe, which follows ``before``."""
+    """Every indicator of the bar that open, high, low and close describe, which follows ``before``.
+
+    The rows come from ``with_typical_mean``.
+    """
     b = lambda name: F.col(f"before.{name}")
     close, high, low, rn = F.col("close"), F.col("high"), F.col("low"), b("rn")
     step = lambda state, value, weight: F.coalesce((1 - weight) * state + weight * value, value)
@@ -92,14 +106,15 @@ def forming_features() -> dict[str, Column]:
 
     full = lambda n, value: F.when(rn >= n, value)
     mean = (b("closes") + close) / FRAME
-    # distances from the mean are squared as they are: differences of large sums would lose digits
-    squares = F.aggregate(b("close_list"), (close - mean) * (close - mean), lambda total, x: total + (x - mean) * (x - mean))
-    flat = (F.array_max(b("close_list")) == close) & (F.array_min(b("close_list")) == close)
+    # squared distances from the mean, by the spread of the earlier closes around their own mean:
+    # differences of large sums would lose digits
+    shift = b("closes") / b("n_closes") - mean
+    squares = (close - mean) * (close - mean) + b("n_closes") * (b("close_variance") + shift * shift)
+    flat = (b("max_close") == close) & (b("min_close") == close)
     deviation = F.when(flat, F.lit(0.0)).otherwise(F.sqrt(squares / FRAME))
-    typical = (high + low + close) / 3
-    typical_mean = F.aggregate(b("typical_list"), typical, lambda total, x: total + x) / FRAME
+    typical, typical_mean = F.col("typical"), F.col("typical_mean")
     distance = F.aggregate(b("typical_list"), F.abs(typical - typical_mean), lambda total, x: total + F.abs(x - typical_mean)) / FRAME
-    same = (F.array_max(b("typical_list")) == typical) & (F.array_min(b("typical_list")) == typical)
+    same = (b("max_typical") == typical) & (b("min_typical") == typical)
     true_range = F.greatest(high, b("last_close")) - F.least(low, b("last_close"))
     return {
         "rsi_zero": full(RSI_ROWS, _rsi(step(b("zero_gain"), gain, wilder), step(b("zero_loss"), loss, wilder), 100.0)),

@@ -18,7 +18,7 @@ from marketlens.functions.prices import round_to_digits
 from marketlens.functions.time import bar_end, period_start, trading_session
 from marketlens.operators import indicators as ind
 from marketlens.operators import rules
-from marketlens.operators.forming import forming_features, history_before, running_bars
+from marketlens.operators.forming import forming_features, history_before, running_bars, with_typical_mean
 from marketlens.operators.positions import distinct_positions, holdings, snapshot_at
 from marketlens.operators.quotes import quote_lookup
 from marketlens.operators.recursive import with_recurrences
@@ -535,7 +535,7 @@ def once_per_bar_entries(h1_bars: DataFrame, ticks: DataFrame, instruments: Data
     """
     before = history_before(h1_bars, SERIES)
     running = running_bars(ticks.withColumn("time", period_start("ts", 3600)), ("symbol", "time"))
-    seen = running.join(before, ["symbol", "time"])
+    seen = with_typical_mean(running.join(before, ["symbol", "time"]))
     now = forming_features()
     seen = seen.select(*KEY, "ts", "seq", "bid", "close", now["rsi_zero"].alias("rsi"), now["cci_20"].alias("cci"),
                        *[now[name].alias(name) for name in ("hist", "sma_5", "sma_20", "resistance", "support")])

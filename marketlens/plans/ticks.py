@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.time import TIMEFRAME_SECONDS, MICROS, period_start, timeframes_array
 from marketlens.plans.features import TREND_FEATURES_SQL
 from marketlens.operators import indicators as ind
-from marketlens.operators.forming import forming_features, history_before, running_bars
+from marketlens.operators.forming import forming_features, history_before, running_bars, with_typical_mean
 from marketlens.operators.quotes import latest_quotes
 from marketlens.session import new_run_dir
 from marketlens.sources.tables import read_table, read_written
@@ -240,7 +240,7 @@ def live_tick_features(spark: SparkSession, folder: str) -> DataFrame:
     before = history_before(bars, ("symbol", "timeframe"))
     ticks = ticks_by_timeframe(clean_ticks(spark, folder).select("seq", "symbol", "ts", "bid"))
     running = running_bars(ticks, ("symbol", "timeframe", "time"))
-    seen = running.join(before, ["symbol", "timeframe", "time"])
+    seen = with_typical_mean(running.join(before, ["symbol", "timeframe", "time"]))
     return seen.select("seq", "timeframe", "symbol", "time", "close",
                        *[c.alias(name) for name, c in forming_features().items()])
 

@@ -75,3 +75,9 @@ def test_later_ticks_change_nothing(spark, feed, tmp_path):
         newest = rows_of(newest.groupBy("timeframe").agg(F.max_by(F.struct(*forming.FEATURES), "time").alias("x")).select("timeframe", "x.*"), ("timeframe",))
         for timeframe in ("M15", "H1", "D1"):
             agree(live[seq, timeframe], newest[(timeframe,)])
+
+
+def test_a_tick_carries_one_list_of_earlier_bars(spark, feed):
+    """Every tick of a bar gets a copy of what came before it, so that has to stay small."""
+    before = forming.history_before(ticks.tick_bars_build(spark, feed), ("symbol", "timeframe")).schema["before"].dataType
+    assert [f.name for f in before.fields if f.dataType.typeName() == "array"] == ["typical_list"]
