@@ -31,7 +31,7 @@ from marketlens.session import cut_lineage, new_run_dir
 from marketlens.sources.bars import MERGED_BARS_SQL, SERIES, merged_bars
 from marketlens.sources.tables import read_table, read_written
 from marketlens.sources.ticks import CLEAN_TICKS_SQL, clean_ticks, usable_quotes
-from marketlens.sources.verdicts import verdict_at, verdict_history
+from marketlens.sources.verdicts import label_spans, verdict_at, verdict_history
 
 INTENT_COLUMNS = [*KEY, "rule", "side", "volume", "price", "magic", "comment"]
 BRACKET_INTENT_COLUMNS = [*INTENT_COLUMNS, "sl", "tp"]
@@ -533,18 +533,19 @@ def once_per_bar_entries(h1_bars: DataFrame, ticks: DataFrame, instruments: Data
     gate is the verdict current at the tick. After the first evaluation whose entry marks
     the bar, later ticks of that bar give no entries. Periods without a stored bar give none.
     """
-    before = history_before(h1_bars, SERIES)
+    # a topic's verdict is the same for all its series: hours without a bullish one need no evaluation
+    keys = bars_with_topic(h1_bars.select("symbol", "time"), instruments)
+    spans = label_spans(keys, verdict_history(verdict_texts), "time", 3600, "bullish")
+    hours = bars_with_topic(history_before(h1_bars, SERIES), instruments).join(spans, ["topic", "time"])
     running = running_bars(ticks.withColumn("time", period_start("ts", 3600)), ("symbol", "time"))
-    seen = with_typical_mean(running.join(before, ["symbol", "time"]))
+    bullish = F.exists("spans", lambda x: (F.col("ts") >= x["start"]) & (x["end"].isNull() | (F.col("ts") < x["end"])))
+    seen = with_typical_mean(running.join(hours, ["symbol", "time"]).filter(bullish))
     now = forming_features()
     seen = seen.select(*KEY, "ts", "seq", "bid", "close", now["rsi_zero"].alias("rsi"), now["cci_20"].alias("cci"),
                        *[now[name].alias(name) for name in ("hist", "sma_5", "sma_20", "resistance", "support")])
     entries = seen.filter(F.size(rules.trend_votes()) >= 2).withColumn("s", rules.trend_entry(F.col("bid")))
-    # few ticks meet a rule; only those look up a verdict
-    entries = cut_lineage(entries.filter(F.col("s").isNotNull()).select(*KEY, "ts", "seq", "s"))
-    gated = with_verdict(bars_with_topic(entries, instruments), verdict_texts, at="ts").filter(F.col("label") == "bullish")
-    gated = gated.withColumn("marks_bar", F.col("s.rule").isin(*MARKING_RULES))
-    kept = once_per_bar_filter(gated, KEY, ["ts", "seq"], F.col("marks_bar"))
+    entries = entries.filter(F.col("s").isNotNull()).withColumn("marks_bar", F.col("s.rule").isin(*MARKING_RULES))
+    kept = once_per_bar_filter(entries, KEY, ["ts", "seq"], F.col("marks_bar"))
     return kept.select(*KEY, "ts", "seq", "s.rule", "s.side", "s.volume", "s.price",
                        F.lit(rules.DEFAULT_MAGIC).cast("bigint").alias("magic"),
                        F.lit(rules.DEFAULT_COMMENT).cast("string").alias("comment"), "marks_bar")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.time import period_start
 from marketlens.operators.asof import asof_lookup, validity_ranges
 
 # Verdict vocabulary, checked in this priority order as plain substrings of the
@@ -58,3 +59,20 @@ def verdict_at(probes: DataFrame, history: DataFrame, probe_time: str) -> DataFr
     return asof_lookup(probes.filter(F.col("topic").isNotNull()), history, ["topic"], probe_time,
                        "valid_from", ["label", F.col("valid_from").alias("as_of"), "verdict_id"],
                        "backward", inclusive=True, tie="verdict_id")
+
+
+def label_spans(probes: DataFrame, history: DataFrame, start: str, seconds: int, label: str) -> DataFrame:
+    """When ``label`` was a topic's current verdict, for each distinct ``(topic, start)`` of ``probes``.
+
+    ``start`` begins an epoch-aligned period of ``seconds``. ``spans`` holds one struct per verdict,
+    from ``start`` up to, not including, ``end`` (NULL: none followed yet). An end may lie after the
+    period's. Periods without such a verdict give no row.
+    """
+    asked = probes.select("topic", start).filter(F.col("topic").isNotNull())
+    carried = asof_lookup(asked, history, ["topic"], start, "valid_from", ["label", "valid_to"],
+                          "backward", inclusive=True, tie="verdict_id").withColumn("_from", F.col(start))
+    begun = history.select("topic", period_start("valid_from", seconds).alias(start), "label", "valid_to",
+                           F.col("valid_from").alias("_from"))
+    spans = carried.unionByName(begun).filter(F.col("label") == label)
+    return spans.groupBy("topic", start).agg(
+        F.collect_list(F.struct(F.col("_from").alias("start"), F.col("valid_to").alias("end"))).alias("spans"))

@@ -107,3 +107,20 @@ def test_entries_see_nothing_of_later_ticks(spark):
 
     # the first entry marks the bar; a crash at its end would hide it from anyone who looked ahead
     assert entries(101.9) == entries(1.0) == [(0, "support", 101.8)]
+
+
+def test_label_spans_hold_the_current_verdict_of_every_minute(spark):
+    """Made-up verdicts, two of them at the same time, against a lookup of each minute."""
+    from marketlens.sources.verdicts import label_spans, verdict_at, verdict_history
+
+    rows = [(1, 0, "多"), (2, 3000, "空"), (3, 4000, "多"), (4, 5000, "多"), (5, 5000, "空"), (6, 6000, "多"), (7, 7200, "中性"), (8, 11000, "多")]
+    verdicts = spark.createDataFrame(rows, "verdict_id long, at long, text string").select(
+        "verdict_id", "text", F.lit("gold").alias("topic"), F.timestamp_seconds("at").alias("as_of"))
+    history = verdict_history(verdicts)
+    hours = spark.range(5).select(F.lit("gold").alias("topic"), F.timestamp_seconds(F.col("id") * 3600).alias("time"))
+    minutes = spark.range(300).select(F.lit("gold").alias("topic"), F.timestamp_seconds(F.col("id") * 60).alias("ts"))
+    want = {r.ts for r in verdict_at(minutes, history, "ts").filter("label = 'bullish'").collect()}
+    spans = label_spans(hours, history, "time", 3600, "bullish")
+    inside = F.exists("spans", lambda x: (F.col("ts") >= x["start"]) & (x["end"].isNull() | (F.col("ts") < x["end"])))
+    got = minutes.withColumn("time", F.date_trunc("hour", "ts")).join(spans, ["topic", "time"]).filter(inside)
+    assert {r.ts for r in got.collect()} == want and 100 < len(want) < 300
