@@ -43,20 +43,21 @@ def minute_quotes(ticks: DataFrame, closed: str = "left", granule: int = GRANULE
 
 
 def quote_lookup(probes: DataFrame, ticks: DataFrame, probe_time: str, direction: str = "backward",
-                 inclusive: bool = False, prefix: str = "q_") -> DataFrame:
+                 inclusive: bool = False, prefix: str = "q_", granule: int = GRANULE_SECONDS) -> DataFrame:
     """Quote of each distinct ``(symbol, probe_time)`` of ``probes``.
 
     backward, not inclusive: latest tick with ``ts < t``; inclusive: ``ts <= t``.
     forward, inclusive: earliest tick with ``ts >= t``; not inclusive: ``ts > t``.
-    Returns ``symbol, probe_time`` and ``{prefix}ts, seq, bid, ask``.
+    Returns ``symbol, probe_time`` and ``{prefix}ts, seq, bid, ask``. All times must be multiples
+    of ``granule`` seconds; a longer one leaves fewer rows to search.
     """
     if direction == "backward":
-        buckets = minute_quotes(ticks, "left" if not inclusive else "right")
+        buckets = minute_quotes(ticks, "left" if not inclusive else "right", granule)
         # every tick of a bucket is before (or at) the probe once the bucket has ended
         ev = buckets.select("symbol", F.col("b_end").alias("_et"), F.col("last").alias("q"))
         res = asof_lookup(probes, ev, ["symbol"], probe_time, "_et", ["q"], "backward", inclusive=True)
     elif direction == "forward":
-        buckets = minute_quotes(ticks, "left" if inclusive else "right")
+        buckets = minute_quotes(ticks, "left" if inclusive else "right", granule)
         ev = buckets.select("symbol", F.col("b_start").alias("_et"), F.col("first").alias("q"))
         res = asof_lookup(probes, ev, ["symbol"], probe_time, "_et", ["q"], "forward", inclusive=True)
     else:

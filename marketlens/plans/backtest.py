@@ -13,7 +13,7 @@ from marketlens.plans.strategies import (BAND_REVERSAL_SQL, MACD_CONFLUENCE_SQL,
                                         macd_confluence_intents, stored_inputs, with_bar_end)
 from marketlens.session import cut_lineage
 from marketlens.sources.tables import read_table
-from marketlens.sources.ticks import CLEAN_TICKS_SQL
+from marketlens.sources.ticks import CLEAN_TICKS_SQL, usable_quotes
 
 # Money stops and profit targets that the strategies use, in account currency.
 STOPS = (-15.0, -20.0, -100.0)
@@ -98,15 +98,16 @@ def bracket_backtest(spark: SparkSession, folder: str) -> DataFrame:
     band = band_reversal_intents(inp).withColumn("strategy", F.lit("rsi_band_reversal_advisor"))
     entries = cut_lineage(with_bar_end(macd.unionByName(band)).select(*key, "bar_end", "side", "price", "sl", "tp"))
     # the MACD advisor is filled at the first tick from the bar's close on, the other at the last one before it
-    before = quote_lookup(entries, inp.ticks, "bar_end", "backward", prefix="before_")
-    after = quote_lookup(entries, inp.ticks, "bar_end", "forward", inclusive=True, prefix="after_")
+    ticks = usable_quotes(spark, folder)
+    before = quote_lookup(entries, ticks, "bar_end", "backward", prefix="before_")
+    after = quote_lookup(entries, ticks, "bar_end", "forward", inclusive=True, prefix="after_")
     at_after = F.col("strategy") == "macd_confluence_advisor"
     filled = (entries.join(before, ["symbol", "bar_end"]).filter(F.col("before_ts").isNotNull())
               .join(after, ["symbol", "bar_end"], "left")
               .select(*key, "side", "price", "sl", "tp",
                       F.when(at_after, F.col("after_ts")).otherwise(F.col("before_ts")).alias("entry_ts"),
                       F.when(at_after, F.col("after_seq")).otherwise(F.col("before_seq")).alias("entry_seq")))
-    return follow_brackets(cut_lineage(filled), inp.ticks, key).select(
+    return follow_brackets(cut_lineage(filled), ticks, key).select(
         *key, "side", "price", "sl", "tp", "outcome", "exit_ts", "exit_price", "move", "r_multiple")
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.prices import round_to_digits
-from marketlens.functions.time import bar_end, period_start, trading_session
+from marketlens.functions.time import MICROS, TIMEFRAME_SECONDS, bar_end, period_start, trading_session
 from marketlens.operators import indicators as ind
 from marketlens.operators import rules
 from marketlens.operators.forming import forming_features, history_before, running_bars, with_typical_mean
 from marketlens.operators.positions import distinct_positions, holdings, snapshot_at
-from marketlens.operators.quotes import quote_lookup
+from marketlens.operators.quotes import GRANULE_SECONDS, QUOTE, quote_lookup
 from marketlens.operators.recursive import with_recurrences
 from marketlens.operators.scans import band_reversal_scan, cooldown_filter
 from marketlens.plans.features import (ATR_SQL, AVERAGE_BODY_SQL, BOLLINGER_SQL, CCI_SQL, KEY, KEY_SQL,
@@ -58,14 +58,30 @@ def read_inputs(spark: SparkSession, folder: str) -> StrategyInputs:
 
 
 def stored_inputs(spark: SparkSession, folder: str) -> StrategyInputs:
-    """Inputs for several strategies at once: the bar merge is computed once and stored in
-    the shared folder. Ticks are only filtered, so each strategy reads them from their own
-    table instead of a second copy."""
+    """Inputs for several strategies at once: the bar merge, and the quotes at every bar close, are
+    computed once and stored in the shared folder. ``ticks`` holds those quotes (``closing_quotes``)."""
     inp = read_inputs(spark, folder)
-    return StrategyInputs(cut_lineage(inp.bars), inp.ticks, inp.instruments,
+    bars = cut_lineage(inp.bars)
+    return StrategyInputs(bars, cut_lineage(closing_quotes(bars, inp.ticks)), inp.instruments,
                           inp.verdict_texts, inp.positions)
 
 
+def closing_quotes(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """For each symbol and ``bar_end`` of ``bars``, the last quote ``before`` it and the first ``after`` (or at) it.
+
+    ``with_quote`` takes this table in place of ticks. ``bars`` are read twice, so they should be stored.
+    """
+    closes = bar_keys(bars).select("symbol", "bar_end").distinct()
+    quarter = TIMEFRAME_SECONDS["M15"]
+    off_quarter = F.pmod(F.unix_micros("bar_end"), F.lit(quarter * MICROS)) != 0
+    granule = quarter if closes.filter(off_quarter).isEmpty() else GRANULE_SECONDS
+    before = quote_lookup(closes, ticks, "bar_end", "backward", prefix="", granule=granule)
+    after = quote_lookup(closes, ticks, "bar_end", "forward", inclusive=True, prefix="", granule=granule)
+    quote = lambda name: F.when(F.col("ts").isNotNull(), F.struct(*QUOTE)).alias(name)
+    return (before.select("symbol", "bar_end", quote("before"))
+            .join(after.select("symbol", "bar_end", quote("after")), ["symbol", "bar_end"]))
+
+
 def with_bar_end(df: DataFrame) -> DataFrame:
     return df.withColumn("bar_end", bar_end("time", "timeframe"))
 
@@ -85,10 +101,15 @@ def with_quote(df: DataFrame, ticks: DataFrame, direction: str = "backward", how
 
     backward: latest clean tick with ``ts < bar_end``; forward: earliest with
     ``ts >= bar_end``. ``how='inner'`` drops bars without a quote. ``probes``
-    (``symbol, bar_end``, default ``df``) are the closes to look up.
+    (``symbol, bar_end``, default ``df``) are the closes to look up. ``ticks`` may also be
+    the ``closing_quotes`` of those closes, which are only joined.
     """
-    q = quote_lookup(df if probes is None else probes, ticks, "bar_end", direction,
-                     inclusive=(direction == "forward"))
+    if "bar_end" in ticks.columns:
+        found = "before" if direction == "backward" else "after"
+        q = ticks.select("symbol", "bar_end", *[F.col(f"{found}.{c}").alias(f"q_{c}") for c in QUOTE])
+    else:
+        q = quote_lookup(df if probes is None else probes, ticks, "bar_end", direction,
+                         inclusive=(direction == "forward"))
     q = q.select("symbol", "bar_end", F.col("q_ts").alias("quote_ts"), F.col("q_bid").alias("bid"),
                  F.col("q_ask").alias("ask"))
     if how == "inner":
@@ -844,7 +865,7 @@ def intent_id(*cols: Column) -> Column:
 def collect_intents(spark: SparkSession, folder: str) -> DataFrame:
     """Union of every strategy's intents with market-order fields and stable ids.
 
-    The bar merge and tick cleansing are stored once for all strategies, and
+    The bar merge and the quotes at bar closes are stored once for all strategies, and
     the three reversion rule sets share one feature frame.
     """
     inp = stored_inputs(spark, folder)
