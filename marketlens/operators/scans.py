@@ -96,18 +96,20 @@ def _encode(st: dict, gap: int, next_first_bar: int) -> int:
     return int(st["latched"]) * gap + wait
 
 
-# Runs one chunk's candidates (sorted by bar number) from a state; returns the
-# emitted rows and the state after the chunk.
-ChunkRun = Callable[[pd.DataFrame, dict], tuple[pd.DataFrame, dict]]
+# Runs one chunk's candidates (sorted by bar number) from a state; returns its
+# decisions and the state after the chunk.
+ChunkRun = Callable[[pd.DataFrame, dict], tuple[list, dict]]
+# The rows that a chunk's decisions emit.
+ChunkEmit = Callable[[pd.DataFrame, list], pd.DataFrame]
 
 
 def chunked_state_scan(candidates: DataFrame, keys: Sequence[str], bar_no: str, gap: int,
-                       latching: bool, run: ChunkRun, out_schema: T.StructType,
+                       latching: bool, run: ChunkRun, rows_of: ChunkEmit, out_schema: T.StructType,
                        chunk_bars: int = CHUNK_BARS) -> DataFrame:
     """Exact sequential scan of a finite-state rule, run over bounded chunks.
 
-    ``run`` is the rule on one chunk; ``out_schema`` is the schema of what it
-    emits (the candidate columns plus its own). ``latching`` says whether the
+    ``run`` is the rule on one chunk, ``rows_of`` gives the rows of its decisions (only the
+    last pass needs them); ``out_schema`` is their schema (the candidate columns plus its own). ``latching`` says whether the
     state has a latch besides the cooldown.
     """
     keys = list(keys)
@@ -124,7 +126,8 @@ def chunked_state_scan(candidates: DataFrame, keys: Sequence[str], bar_no: str,
     def table(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(bar_no, kind="stable").reset_index(drop=True)
         chunk = int(pdf["_chunk"].iloc[0])
-        exits = [_encode(run(pdf[cols], _decode(s, gap, first_bar(chunk)))[1], gap, first_bar(chunk + 1))
+        rows = pdf[cols]
+        exits = [_encode(run(rows, _decode(s, gap, first_bar(chunk)))[1], gap, first_bar(chunk + 1))
                  for s in range(n_states)]
         out = pdf.loc[[0], keys + ["_chunk"]].reset_index(drop=True)
         out["_exits"] = [exits]
@@ -159,8 +162,8 @@ def chunked_state_scan(candidates: DataFrame, keys: Sequence[str], bar_no: str,
     def emit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(bar_no, kind="stable").reset_index(drop=True)
         chunk = int(pdf["_chunk"].iloc[0])
-        got, _ = run(pdf[cols], _decode(int(pdf["_entry"].iloc[0]), gap, first_bar(chunk)))
-        return got[out_names]
+        decisions, _ = run(pdf[cols], _decode(int(pdf["_entry"].iloc[0]), gap, first_bar(chunk)))
+        return rows_of(pdf[cols], decisions)[out_names]
 
     return (placed.join(entries, [*keys, "_chunk"])
             .groupBy(*keys, "_chunk").applyInPandas(emit, schema=out_schema))
@@ -170,11 +173,14 @@ def cooldown_filter(candidates: DataFrame, keys: Sequence[str], bar_no: str = "b
                     gap: int = 3, chunk_bars: int = CHUNK_BARS) -> DataFrame:
     """Candidates accepted under a bar cooldown; rejected ones do not extend it."""
 
-    def run(pdf: pd.DataFrame, st: dict) -> tuple[pd.DataFrame, dict]:
+    def run(pdf: pd.DataFrame, st: dict) -> tuple[list, dict]:
         keep, last = _accept_with_cooldown(pdf[bar_no].tolist(), gap, st["last_trade"])
-        return pdf[pd.Series(keep, dtype=bool, index=pdf.index)], {"latched": False, "last_trade": last}
+        return keep, {"latched": False, "last_trade": last}
 
-    return chunked_state_scan(candidates, keys, bar_no, gap, False, run, candidates.schema, chunk_bars)
+    def accepted(pdf: pd.DataFrame, keep: list) -> pd.DataFrame:
+        return pdf[pd.Series(keep, dtype=bool, index=pdf.index)]
+
+    return chunked_state_scan(candidates, keys, bar_no, gap, False, run, accepted, candidates.schema, chunk_bars)
 
 
 BAND_REVERSAL_OUT = T.StructType([
@@ -192,14 +198,16 @@ def band_reversal_scan(candidates: DataFrame, keys: Sequence[str], gap: int = 3,
     schema = T.StructType(list(candidates.schema.fields) + list(BAND_REVERSAL_OUT.fields))
     names = schema.names
 
-    def run(pdf: pd.DataFrame, st: dict) -> tuple[pd.DataFrame, dict]:
-        trades, st = band_reversal_decisions(pdf, gap, st, reset_on_trade)
+    def run(pdf: pd.DataFrame, st: dict) -> tuple[list, dict]:
+        return band_reversal_decisions(pdf, gap, st, reset_on_trade)
+
+    def traded(pdf: pd.DataFrame, trades: list) -> pd.DataFrame:
         if not trades:
-            return pd.DataFrame({n: pd.Series(dtype="object") for n in names}), st
+            return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
         out = pdf.iloc[[t[0] for t in trades]].reset_index(drop=True)
         out["rule"] = [t[1] for t in trades]
         out["side"] = [t[2] for t in trades]
         out["volume"] = [t[3] for t in trades]
-        return out[names], st
+        return out[names]
 
-    return chunked_state_scan(candidates, keys, "bar_no", gap, True, run, schema, chunk_bars)
+    return chunked_state_scan(candidates, keys, "bar_no", gap, True, run, traded, schema, chunk_bars)
