@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.crossing import first_exits
-from marketlens.operators.quotes import quote_lookup
 from marketlens.plans.exits import is_auto
 from marketlens.plans.features import KEY
 from marketlens.plans.strategies import (BAND_REVERSAL_SQL, MACD_CONFLUENCE_SQL, band_reversal_intents,
@@ -98,16 +97,10 @@ def bracket_backtest(spark: SparkSession, folder: str) -> DataFrame:
     band = band_reversal_intents(inp).withColumn("strategy", F.lit("rsi_band_reversal_advisor"))
     entries = cut_lineage(with_bar_end(macd.unionByName(band)).select(*key, "bar_end", "side", "price", "sl", "tp"))
     # the MACD advisor is filled at the first tick from the bar's close on, the other at the last one before it
-    ticks = usable_quotes(spark, folder)
-    before = quote_lookup(entries, ticks, "bar_end", "backward", prefix="before_")
-    after = quote_lookup(entries, ticks, "bar_end", "forward", inclusive=True, prefix="after_")
-    at_after = F.col("strategy") == "macd_confluence_advisor"
-    filled = (entries.join(before, ["symbol", "bar_end"]).filter(F.col("before_ts").isNotNull())
-              .join(after, ["symbol", "bar_end"], "left")
-              .select(*key, "side", "price", "sl", "tp",
-                      F.when(at_after, F.col("after_ts")).otherwise(F.col("before_ts")).alias("entry_ts"),
-                      F.when(at_after, F.col("after_seq")).otherwise(F.col("before_seq")).alias("entry_seq")))
-    return follow_brackets(cut_lineage(filled), ticks, key).select(
+    filling = F.when(F.col("strategy") == "macd_confluence_advisor", F.col("after")).otherwise(F.col("before"))
+    filled = (entries.join(inp.ticks, ["symbol", "bar_end"]).filter(F.col("before").isNotNull())
+              .select(*key, "side", "price", "sl", "tp", filling["ts"].alias("entry_ts"), filling["seq"].alias("entry_seq")))
+    return follow_brackets(cut_lineage(filled), usable_quotes(spark, folder), key).select(
         *key, "side", "price", "sl", "tp", "outcome", "exit_ts", "exit_price", "move", "r_multiple")
 
 
