@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,10 @@ LEAF = 96
 SIGNATURE_BITS = 2048
 SIGNED_CELL = 4096  # signatures that one task compares with as many others
 HELD_DIGESTS = 500_000
+HELD_SHINGLES = 500_000  # that are compared together
+HELD_CELLS = 2_000_000  # of a table of sets and shingles
 BLOCK_BYTES = 40_000_000  # of text for each block of digests
+BATCH_BYTES = 8_000_000  # of packed digests that a Python worker gets at once
 DIGEST_BITS = 40  # kept within a block; digests that only agree so far cost a comparison, not a result
 MARK_WORDS = 1 << 18  # of 64 bits
 BUCKET_BITS = 20  # of a shingle's hash, by which shingles are counted
@@ -161,13 +165,22 @@ def set_key(found: np.ndarray) -> int:
     return int(mixed(mixed(found + ODD).sum(keepdims=True) + np.uint64(len(found)))[0].astype(np.int64))
 
 
-def linked_keys(digests: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
-    """Where new digests begin among sorted ones, and each key linked with the first of its digest."""
+def linked_owners(digests: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where new digests begin among sorted ones, and each owner linked with the first of its digest.
+
+    A link is one number, with the owner in its upper half and the first in its lower.
+    """
     new = np.append(True, digests[1:] != digests[:-1])[: len(digests)]
-    first = keys[np.flatnonzero(new)][np.cumsum(new) - 1]
-    pairs = np.unique(np.column_stack([keys, first])[keys != first], axis=0)
-    nothing = pa.nulls(len(pairs), pa.int64())
-    return new, pa.RecordBatch.from_arrays([nothing, nothing, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], FOUND)
+    again, shared = np.flatnonzero(~new), np.flatnonzero(new[:-1] & ~new[1:])
+    one, two = owners[again].astype(np.uint64), owners[shared[np.searchsorted(shared, again) - 1]].astype(np.uint64)
+    return new, np.unique((one << np.uint64(32) | two)[one != two])
+
+
+def link_rows(links: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Links between owners as rows that link their keys."""
+    one, two = keys[(links >> np.uint64(32)).astype(np.int64)], keys[(links & np.uint64(2**32 - 1)).astype(np.int64)]
+    nothing = pa.nulls(len(links), pa.int64())
+    return pa.RecordBatch.from_arrays([nothing, nothing, pa.array(one), pa.array(two)], FOUND)
 
 
 def pack_digests(digests: dict[int, np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
@@ -179,8 +192,8 @@ def pack_digests(digests: dict[int, np.ndarray], blocks: int) -> Iterator[pa.Rec
     order = np.argsort(values)
     values, owners = values[order], owners[order]
     del order
-    new, links = linked_keys(values, keys[owners])
-    yield with_blocks(links, blocks)
+    new, links = linked_owners(values, owners)
+    yield with_blocks(link_rows(links, keys), blocks)
     values, owners = values[new], owners[new]
     span = (2**64 - 1) // blocks + 1
     starts, unused = np.arange(blocks, dtype=np.uint64) * np.uint64(span), np.uint64(max(span.bit_length() - DIGEST_BITS, 0))
@@ -228,27 +241,61 @@ def describe_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, b
         yield from pack_digests(digests, blocks)
 
 
-def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by block to links between the sets that share a digest; other rows pass."""
+def link_block(held: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
+    """Links between the sets that share a digest of one block, whose packed rows are ``held``.
+
+    Empties ``held``. Each digest stands in one number with its owner, and these are sorted in
+    place, so the block takes little more memory than its digests.
+    """
+    keys, number = np.unique(np.concatenate([np.frombuffer(row[0], np.int64) for row in held]), return_inverse=True)
+    bits = len(keys).bit_length()
+    unused = np.uint64(max(DIGEST_BITS + bits - 64, 0))
+    values = np.empty(sum(len(row[1]) // 2 for row in held), np.uint64)
+    begin, used = len(values), len(number)
+    while held:
+        own, owners, planes = held.pop()
+        used -= len(own) // 8
+        digests = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel().cumsum(dtype=np.uint64)
+        begin -= len(digests)
+        values[begin : begin + len(digests)] = digests >> unused << np.uint64(bits) | number[used:][np.frombuffer(owners, np.uint16)].astype(np.uint64)
+    values.sort()
+    links, begin = [np.empty(0, np.uint64)], 0
+    while begin < len(values):
+        # whole runs of a digest, some at a time
+        last = values[min(begin + HELD_DIGESTS, len(values)) - 1] | np.uint64((1 << bits) - 1)
+        end = np.searchsorted(values, last, "right")
+        part = values[begin:end]
+        links.append(linked_owners(part >> np.uint64(bits), part & np.uint64((1 << bits) - 1))[1])
+        begin = end
+    return link_rows(np.unique(np.concatenate(links)), keys)
 
-    def link(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        digests, keys = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.argsort(digests)
-        return linked_keys(digests[order], keys[order])[1]
 
+def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by block to links between the sets that share a digest; other rows pass."""
     held, current = [], None
     for batch in batches:
         passing = batch.column("digests").is_null()
         yield batch.filter(passing).select(FOUND)
-        for row in batch.filter(batch.column("digests").is_valid()).select(["block", "keys", "owners", "digests"]).to_pylist():
-            if held and row["block"] != current:
-                yield link(held)
-                held = []
-            current = row["block"]
-            digests = np.frombuffer(row["digests"], np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel().cumsum(dtype=np.uint64)
-            held.append((digests, np.frombuffer(row["keys"], np.int64)[np.frombuffer(row["owners"], np.uint16)]))
+        for at in np.flatnonzero(~passing.to_numpy(zero_copy_only=False)):
+            block, *packed = (batch.column(name)[at].as_py() for name in ("block", "keys", "owners", "digests"))
+            if held and block != current:
+                yield link_block(held)  # which empties it
+            current = block
+            held.append(packed)
     if held:
-        yield link(held)
+        yield link_block(held)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let Python workers get at most ``BATCH_BYTES`` at once meanwhile: packed digests are long rows."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def shared_with(pivot: np.ndarray, values: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -273,6 +320,42 @@ def measure_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["set_key", "pivot", "shared", "in_either"])
 
 
+def shared_with_each(pivot: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of ``sets`` has in common with ``pivot``, for some sets at a time."""
+    ends = np.cumsum([len(s) for s in sets])
+    cuts = [0, *(np.flatnonzero(np.diff(ends // HELD_SHINGLES)) + 1), len(sets)]
+    pieces = [sets[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return np.concatenate([shared_with(pivot, np.concatenate(p), np.cumsum([0, *(len(s) for s in p[:-1])])) for p in pieces])
+
+
+def shared_by_pairs(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``sets`` have in common.
+
+    The hash space is gone through in parts, and the shingles of a part in blocks, so memory
+    grows neither with the length of the sets nor with the number of different shingles.
+    """
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    parts = sum(len(s) for s in sets) // HELD_SHINGLES + 1
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
+    width = max(HELD_CELLS // len(sets), 1)
+    for begin, end in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        values = np.concatenate([s[a:b] for s, a, b in zip(sets, begin, end, strict=True)])
+        owner = np.repeat(np.arange(len(sets)), end - begin)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        same = values[1:] == values[:-1]
+        common = np.append(same, False) | np.append(False, same) if len(values) else same  # a shingle of one set only adds nothing
+        values, owner = values[common], owner[common]
+        code = np.cumsum(np.append(False, values[1:] != values[:-1]))[: len(values)]
+        for low in range(0, code[-1] + 1 if len(code) else 0, width):
+            block = slice(*np.searchsorted(code, [low, low + width]))
+            has = np.zeros((len(sets), min(width, code[-1] + 1 - low)), np.float32)
+            has[owner[block], code[block] - low] = 1
+            shared += has @ has.T
+    return shared.astype(np.int64)
+
+
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of a set in its group, equal for all that links connect.
 
@@ -290,11 +373,9 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     def visit(rows: np.ndarray, depth: int) -> None:
         if (root[rows] == root[rows[0]]).all():
             return
-        values = np.concatenate([sets[i] for i in rows])
-        begins = np.cumsum(sizes[rows]) - sizes[rows]
         if len(rows) > LEAF and depth < 12:
             pivot = rows[depth * 7919 % len(rows)]
-            shared = shared_with(sets[pivot], values, begins)
+            shared = shared_with_each(sets[pivot], [sets[i] for i in rows])
             either = sizes[rows] + sizes[pivot] - shared
             unite(rows[100 * shared >= percent * either])
             away = 1 - shared / either
@@ -304,12 +385,7 @@ def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
                 visit(rows[near], depth + 1)
                 visit(rows[far], depth + 1)
                 return
-        _, code, count = np.unique(values, return_inverse=True, return_counts=True)
-        common = count[code] > 1  # a shingle of one set only adds nothing to any intersection
-        code = np.unique(code[common], return_inverse=True)[1]
-        has = np.zeros((len(rows), code.max(initial=-1) + 1), np.float32)
-        has[np.repeat(np.arange(len(rows)), sizes[rows])[common], code] = 1
-        for i, shared in enumerate(has @ has.T):
+        for i, shared in enumerate(shared_by_pairs([sets[i] for i in rows])):
             unite(np.append(rows[i], rows[100 * shared >= percent * (sizes[rows[i]] + sizes[rows] - shared)]))
 
     if sets:
@@ -462,7 +538,7 @@ def region_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
 
     def join_cell(table: pa.Table) -> pa.Table:
         hashes, sets = WordHashes(), {}
-        for key, text in zip(table["set_key"].to_pylist(), table["text"].to_pylist(), strict=True):
+        for key, text in zip(table["set_key"].to_pylist(), (text.as_py() for text in table["text"]), strict=True):
             # a repeated id may bring another text
             if key not in sets and set_key(found := shingles(text, width, hashes)) == key:
                 sets[key] = found
@@ -519,7 +595,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         "block int, doc_id long, n_shingles long, set_key long, pivot long, keys binary, owners binary, digests binary",
     )
     found = packed.repartition("block").sortWithinPartitions("block").mapInArrow(link_blocks, "doc_id long, n_shingles long, set_key long, pivot long")
-    found = cut_lineage(found)
+    with small_batches(docs.sparkSession):
+        found = cut_lineage(found)
     described = found.where("n_shingles is not null").drop("pivot")
     nodes = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     regions = components(found.where("pivot is not null").select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))).toDF("set_key", "pivot")

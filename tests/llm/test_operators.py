@@ -8,9 +8,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from marketlens.llm import exact_dedup, main_text, mixing, quality, repeats, secret_scan, segmentation, shingle_join, url_rules, vector_search
 from pyspark.sql import functions as F
@@ -97,6 +99,53 @@ def test_recursive_set_join_equals_all_pairs():
     assert (root == want).all()
 
 
+def most_memory(work):
+    """The result of ``work`` and the most bytes that were held meanwhile."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_linking_a_block_takes_little_more_memory_than_its_digests():
+    draw, packed, drawn = np.random.default_rng(6), [], 0
+    common = draw.integers(0, 2**64, 3, dtype=np.uint64)
+    for task in range(4):
+        digests = {task * 1000 + i: draw.integers(0, 2**64, 500, dtype=np.uint64) for i in range(500)}
+        for i in range(3):
+            digests[task * 1000 + i][0] = common[i]
+        drawn += 500 * 500
+        packed += [b for b in shingle_join.pack_digests(digests, 2) if b.column("digests").null_count == 0 and b.num_rows]
+    packed.sort(key=lambda b: b.column("block")[0].as_py())
+    links, most = most_memory(lambda: pa.Table.from_batches(shingle_join.link_blocks(iter(packed))))
+    assert most < 45 * drawn / 2
+    found = {(a, b) for a, b in zip(links["set_key"].to_pylist(), links["pivot"].to_pylist(), strict=True)}
+    # shortened digests may agree by chance, which only costs a comparison
+    assert {(task * 1000 + i, i) for task in range(1, 4) for i in range(3)} <= found and len(found) < 15
+
+
+def test_memory_of_a_set_join_does_not_grow_with_different_shingles():
+    draw, sets = np.random.default_rng(7), []
+    for _ in range(200):
+        both = draw.integers(0, 2**64, 600, dtype=np.uint64)
+        sets += [np.unique(both[:580]), np.unique(both[20:])]
+    root, most = most_memory(lambda: shingle_join.join_sets(sets, 85))
+    assert (root == np.arange(400) // 2 * 2).all() and most < 60_000_000
+
+
+def test_shared_shingles_are_the_same_in_parts(monkeypatch):
+    draw = np.random.default_rng(8)
+    known = draw.integers(0, 2**64, 60, dtype=np.uint64)
+    sets = [np.unique(draw.choice(known, size)) for size in draw.integers(1, 50, 30)]
+    want = [[len(np.intersect1d(one, two)) for two in sets] for one in sets]
+    monkeypatch.setattr(shingle_join, "HELD_SHINGLES", 70)
+    monkeypatch.setattr(shingle_join, "HELD_CELLS", 90)
+    pairs = ~np.eye(len(sets), dtype=bool)
+    assert (shingle_join.shared_by_pairs(sets)[pairs] == np.array(want)[pairs]).all()
+    assert (shingle_join.shared_with_each(sets[0], sets) == [len(np.intersect1d(sets[0], s)) for s in sets]).all()
+
+
 def test_repeated_strings_equal_brute_force(spark):
     rng = random.Random(4)
     shared, length = sentence(rng, 40), 64
